@@ -48,6 +48,11 @@ class Book:
         """One account record per live customer."""
         return clean_live(self.live_typed)
 
+    @cached_property
+    def live_delta(self) -> DataFrame:
+        """The later delivery of account records, cleaned by itself like `live`."""
+        return clean_live(type_live(self.raw(schemas.RAW_LIVE_DELTA), self.price_list))
+
     @cached_property
     def renewals_typed(self) -> DataFrame:
         """All renewal rows, typed, banded and priced."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from renewlens.functions.parsing import parse_date, parse_flag, parsed_columns
 from renewlens.operators.aggregates import summarize
-from renewlens.operators.skew import find_hot_keys, join_around
+from renewlens.operators.skew import find_hot_keys, salted_join
 
 PARSERS = {"registrationdate": parse_date, "ssipmember": parse_flag}
 
@@ -35,7 +35,7 @@ def with_attributes(
     join handles about one row per customer and not one per client.
     """
     keyed = supplemental.where(F.col("coref").isNotNull()).select("coref", *attributes)
-    return join_around(find_hot_keys(keyed, ["coref"]), keyed.distinct(), customers, "coref")
+    return salted_join(find_hot_keys(keyed, ["coref"]), keyed.distinct(), customers, "coref")
 
 
 def renewal_profiles(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Patterns among live accounts: what goes with a long tenure, and which accounts are alike."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.aggregates import summarize
-from renewlens.session import checkpoint
+from renewlens.session import checkpoint, run_concurrently
 
 SEGMENT_MEASURES = ("price", "tenure", "noofanchorings")
 
-# k-means may end with a centre that no point is nearest to; it is then started afresh.
-_KMEANS_STARTS = 5
+# One start can waste a segment on a lone outlier, so the best of several is kept.
+_KMEANS_STARTS = 4
 
 
 def tenure_anchoring_fit(live: DataFrame) -> DataFrame:
@@ -57,11 +58,17 @@ def customer_segments(
 
 
 def _fit_centres(weighted: DataFrame, k: int) -> list[list[float]]:
-    for seed in range(_KMEANS_STARTS):
-        model = KMeans(k=k, weightCol="weight", seed=seed, maxIter=100, tol=1e-2).fit(weighted)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    # KMeans fails unless its seeding finds k different points; each step adds at least one.
+    points = weighted.take(k + 1)
+    if len(points) <= k:
+        return sorted(point.features.toArray().tolist() for point in points)
+    starts = [
+        KMeans(k=k, weightCol="weight", initSteps=k, maxIter=100, seed=seed)
+        for seed in range(_KMEANS_STARTS)
+    ]
+    models = run_concurrently(weighted.sparkSession, [partial(s.fit, weighted) for s in starts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:

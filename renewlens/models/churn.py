@@ -4,22 +4,24 @@ The model sees only what is known before a renewal is discussed. Status and cate
 the outcome away, and the customer key serves only to hold out a test set.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewlens import rules
 from renewlens.functions.dates import completed_years
-from renewlens.functions.labels import bucketize
+from renewlens.functions.labels import bucketize, priority_rank
+from renewlens.functions.numbers import REVENUE
 from renewlens.operators.aggregates import summarize
 from renewlens.reports.segments import COMPANY_ATTRIBUTES
 from renewlens.reports.tally import has_outcome
 from renewlens.session import checkpoint
 
-# Labels are hashed into this many weights, so no vocabulary has to be gathered.
-_HASHED_FEATURES = 2**12
+# Free-text attributes are hashed to this many levels, so no vocabulary has to be gathered.
+_ATTRIBUTE_LEVELS = 256
 
 # Tenures are clipped to this, so that a mistyped year can't dominate the fit.
 _MAX_TENURE = 30
@@ -28,32 +30,23 @@ _MAX_TENURE = 30
 _ROC_STEPS = 10_000
 
 
-def score_renewals(renewals: DataFrame, supplemental: DataFrame, ridge: float = 0.01) -> DataFrame:
+def score_renewals(
+    renewals: DataFrame, supplemental: DataFrame, shrinkage: float = 10.0
+) -> DataFrame:
     """Fit the model and give every keyed renewal a `loss_probability`.
 
     Also returns `band`, `price`, `prospectoutcome`, the `label` (1 lost, 0 won, else null) and the
     `data_split`: 'open' without a label, 'test' if the key ends in 0 or 1, and otherwise 'train'.
+    `shrinkage` is a ridge penalty that keeps rarely seen levels close to the average.
     """
-    numbers, categories = _numeric_features(), _categorical_features()
+    numbers, levels = _numeric_features(), _level_features()
     outputs = ["coref", "band", "price", "prospectoutcome", "label", "data_split"]
+    features = [value.alias(name) for name, value in {**numbers, **levels}.items()]
     prospects = _labelled(renewals).join(_company_facts(supplemental), "coref", "left")
-    features = [value.alias(name) for name, value in {**numbers, **categories}.items()]
-    examples = FeatureHasher(
-        inputCols=[*numbers, *categories],
-        categoricalCols=list(categories),
-        outputCol="features",
-        numFeatures=_HASHED_FEATURES,
-    ).transform(checkpoint(prospects.select(*outputs, *features)))
-
+    examples = checkpoint(prospects.select(*outputs, *features))
     train = examples.where(F.col("data_split") == "train")
-    decided, lost = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if lost in (0, decided):
-        # With one outcome or none there is nothing to tell apart; use the smoothed loss rate.
-        return examples.select(*outputs, F.lit((lost + 1) / (decided + 2)).alias("loss_probability"))
-
-    model = LogisticRegression(regParam=ridge, maxIter=50, tol=1e-4).fit(train)
-    probability = vector_to_array(F.col("probability"))[1].alias("loss_probability")
-    return model.transform(examples).select(*outputs, probability)
+    probability = _fit(train, list(numbers), list(levels), shrinkage)
+    return examples.select(*outputs, probability.alias("loss_probability"))
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
@@ -81,6 +74,51 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def revenue_forecast(scores: DataFrame) -> DataFrame:
+    """Per band: the revenue already won, the revenue pending, and how much of that should be kept.
+
+    This takes pending customers to behave like decided ones of the same profile.
+    """
+    is_pending, price = has_outcome(rules.PENDING), F.zeroifnull("price")
+    kept = F.when(is_pending, 1 - F.col("loss_probability")).otherwise(0.0)
+    return summarize(
+        scores,
+        ["band"],
+        won_revenue=F.sum(F.when(has_outcome(rules.WON), price).otherwise(0)).cast(REVENUE),
+        pending_customers=F.count_if(is_pending),
+        pending_revenue=F.sum(F.when(is_pending, price).otherwise(0)).cast(REVENUE),
+        expected_renewals=F.sum(kept),
+        expected_kept_revenue=F.sum(kept * price).cast(REVENUE),
+    )
+
+
+def _fit(train: DataFrame, numbers: Sequence[str], levels: Sequence[str], ridge: float) -> Column:
+    """The fitted loss probability, as a plain expression of the feature columns.
+
+    The features are coarse, so many customers share them. The optimiser's passes go over the
+    weighted combinations, whose number levels off as the table grows.
+    """
+    cells = checkpoint(summarize(train, ["label", *numbers, *levels], weight=F.count("*")))
+    decided, lost = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    if not lost or lost == decided:
+        # With one outcome or none there is nothing to tell apart; use the smoothed loss rate.
+        return F.lit(((lost or 0) + 1) / ((decided or 0) + 2))
+
+    indicators = [f"{name}_indicators" for name in levels]
+    encoder = OneHotEncoder(inputCols=levels, outputCols=indicators, dropLast=False).fit(cells)
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+    model = LogisticRegression(
+        weightCol="weight", regParam=ridge / decided, standardization=False, tol=1e-4
+    ).fit(assembler.transform(encoder.transform(cells)))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [F.col(name) * next(weights) for name in numbers]
+    for name, size in zip(levels, encoder.categorySizes):
+        by_level = F.lit([next(weights) for _ in range(size)])
+        terms.append(F.coalesce(F.get(by_level, F.col(name)), F.lit(0.0)))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _labelled(renewals: DataFrame) -> DataFrame:
     label = F.when(has_outcome(rules.LOST), 1).when(has_outcome(rules.WON), 0)
     held_out = F.substring("coref", -1, 1).isin("0", "1")
@@ -90,33 +128,35 @@ def _labelled(renewals: DataFrame) -> DataFrame:
 
 
 def _company_facts(supplemental: DataFrame) -> DataFrame:
-    """One row per customer: its first registration, and a code for one value of each attribute.
+    """One row per customer: its first registration, and one level from 1 for each attribute.
 
     The minimum of a number, unlike that of text, is found without sorting the table.
     """
-    codes = {
-        name: F.min(F.when(F.col(name).isNotNull(), F.hash(name))) for name in COMPANY_ATTRIBUTES
+    levels = {
+        name: F.min(F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _ATTRIBUTE_LEVELS) + 1))
+        for name in COMPANY_ATTRIBUTES
     }
-    return summarize(supplemental, ["coref"], registered=F.min("registrationdate"), **codes)
+    return summarize(supplemental, ["coref"], registered=F.min("registrationdate"), **levels)
 
 
 def _numeric_features() -> dict[str, Column]:
-    """Null and out-of-range values move to the nearest usable one."""
-    logarithms = {
-        f"log_{name}": F.log(F.greatest(F.col(name).cast("double"), F.lit(1.0)))
+    """Sizes in half doublings, and tenure. Null and negative values count as the smallest."""
+    doublings = {
+        f"log_{name}": F.round(F.log2(F.greatest(F.col(name), F.lit(1))) * 2) / 2
         for name in ("clients", "employees", "price")
     }
-    return {**logarithms, "tenure": F.least(F.greatest(_tenure(), F.lit(0)), F.lit(_MAX_TENURE))}
+    return {**doublings, "tenure": F.least(F.greatest(_tenure(), F.lit(0)), F.lit(_MAX_TENURE))}
 
 
-def _categorical_features() -> dict[str, Column]:
+def _level_features() -> dict[str, Column]:
+    """Categories as small whole numbers, with a level of their own for missing values."""
+    period = bucketize(F.col("renewaldate"), rules.PERIODS)
     return {
-        **{name: F.col(name) for name in COMPANY_ATTRIBUTES},
-        "price_band": F.col("band"),
-        "period": bucketize(F.col("renewaldate"), rules.PERIODS, rules.PERIOD_DEFAULT),
-        "no_company_facts": F.col("companytype").isNull(),
-        "no_clients": F.col("clients").isNull(),
-        "no_tenure": _tenure().isNull(),
+        **{name: F.coalesce(name, F.lit(0)) for name in COMPANY_ATTRIBUTES},
+        "band_level": priority_rank(F.col("band"), list(rules.EMPLOYEE_BANDS)),
+        "period": priority_rank(period, list(rules.PERIODS)),
+        "no_clients": F.col("clients").isNull().cast("int"),
+        "no_tenure": _tenure().isNull().cast("int"),
     }
 
 

@@ -1,23 +1,26 @@
 """The models, each fitted to the staged tables in a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from renewlens.book import Book
 from renewlens.models import accounts, bands, churn
-
-log = logging.getLogger(__name__)
+from renewlens.plans.scoring import publish_churn_scores
+from renewlens.session import new_workspace
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prospect's probability of being lost. The quality on held-out rows is logged."""
+    """Every prospect's probability of being lost, stored with the quality on held-out rows."""
     book = Book(spark, data_dir)
-    scores = churn.score_renewals(book.renewals, book.supplemental)
-    log.info("Churn model on held-out rows: %s", churn.held_out_quality(scores).first().asDict())
+    scores = publish_churn_scores(book.renewals, book.supplemental, new_workspace(spark))
     return scores.select("coref", "data_split", "label", "loss_probability")
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each band's pending revenue the churn model expects to be kept."""
+    book = Book(spark, data_dir)
+    return churn.revenue_forecast(churn.score_renewals(book.renewals, book.supplemental))
+
+
 def band_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price band that best fits each employee count."""
     return bands.band_model(Book(spark, data_dir).renewals)

@@ -31,6 +31,11 @@ def value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return summarize(cells, ["column_name", "raw_value"], row_count=F.count("*"))
 
 
+def where_counted(counts: DataFrame, condition: Column) -> DataFrame:
+    """Filter groups on their keys once per group; Spark would move a plain filter to the rows."""
+    return counts.where(F.when(condition, F.col("row_count")) > 0)
+
+
 def frequent_values(rows: DataFrame, column: str, min_percent: float) -> DataFrame:
     """The non-null values that fill at least `min_percent` of the rows, with exact counts.
 
@@ -39,13 +44,11 @@ def frequent_values(rows: DataFrame, column: str, min_percent: float) -> DataFra
     """
     candidates = rows.freqItems([column], support=min_percent / 200).first()[0]
     candidate = F.when(F.col(column).isin(candidates), F.col(column)).alias(column)
+    counts = summarize_with_totals(rows, [candidate], row_count=F.count("*"))
     return (
-        summarize_with_totals(rows, [candidate], row_count=F.count("*"))
+        where_counted(counts, F.col(column).isNotNull())
         .select(column, "row_count", F.col("overall.row_count").alias("total_rows"))
-        .where(
-            F.when(F.col(column).isNotNull(), F.col("row_count") * 100)
-            >= F.col("total_rows") * min_percent
-        )
+        .where(F.col("row_count") * 100 >= F.col("total_rows") * min_percent)
     )
 
 

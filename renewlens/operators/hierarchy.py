@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewlens.operators.skew import find_hot_keys, hot_key_rows, join_around
+from renewlens.operators.skew import find_hot_keys, hot_key_rows, salted_join
 from renewlens.session import checkpoint
 
 
@@ -56,7 +56,7 @@ def _climb(nodes: DataFrame, parents: DataFrame, key: str, is_hot: Column | None
     steps = parents.select(
         F.col(key).alias("_ahead"), F.struct("root", "depth", "_ahead").alias("_step")
     )
-    moved = join_around(is_hot, _climbing(nodes), steps, "_ahead", "left").withColumns(
+    moved = salted_join(is_hot, _climbing(nodes), steps, "_ahead", "left").withColumns(
         {
             "root": F.coalesce("_step.root", "root"),
             "depth": F.col("depth") + F.coalesce(F.col("_step.depth") + 1, F.lit(0)),

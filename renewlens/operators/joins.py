@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
+    """A join in which a null key matches a null key. The key columns appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), same_key, how)
+    if how in ("full", "right"):
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())

@@ -14,7 +14,7 @@ class Lookup:
 
     A lookup key such as a price band has few values, so shuffling rows on it would be badly
     skewed. Up to `max_inline` entries are therefore written into the plan as an expression,
-    which needs no join. A longer table is joined, with its hot keys routed separately.
+    which needs no join. A longer table is joined, with its hot keys salted.
     """
 
     def __init__(

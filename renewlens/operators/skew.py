@@ -1,4 +1,4 @@
-"""Find keys too large for one task, and join around them.
+"""Find keys too large for one task, and salt them in joins.
 
 Aggregations need none of this, because partial aggregation shrinks a hot key before the shuffle.
 Joins and windows do: they send all rows of a key to one task, and adaptive execution can split
@@ -16,6 +16,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Any further key holds under 1/10,000 of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 10_000
 
+# The parts that a hot key is cut into. Adaptive execution splits any that is still too large.
+SALTS = 1024
+
 # How many rows of a key at the threshold the size estimate expects to see.
 _PROBES_PER_HOT_KEY = 100
 
@@ -51,19 +54,21 @@ def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inne
 
     `how` is inner, left, left_semi or left_anti.
     """
-    return join_around(find_hot_keys(many, [key]), many, one, key, how)
+    return salted_join(find_hot_keys(many, [key]), many, one, key, how)
 
 
-def join_around(
+def salted_join(
     is_hot: Column | None, many: DataFrame, one: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
     """`join_many_to_one` for hot keys that `find_hot_keys` has already found.
 
-    Rows of hot keys are not shuffled at all. They meet a broadcast of their partners in `one`,
-    which is at most MAX_HOT_KEYS rows.
+    The rows of a hot key are scattered over the salts, and its row in `one` is repeated for each
+    salt. The salt is not random, so a retried task sends every row where it went before.
     """
     if is_hot is None:
         return many.join(one, key, how)
-    ordinary = many.where(~is_hot).join(one, key, how)
-    hot = many.where(is_hot).join(F.broadcast(one.where(is_hot)), key, how)
-    return ordinary.unionByName(hot)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), F.lit(SALTS))
+    every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.lit([0]))
+    scattered = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    repeated = one.withColumn("_salt", F.explode(every_salt))
+    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewlens.book import Book
 from renewlens.cleaning.changes import latest_changes, revised_renewals
-from renewlens.cleaning.live import changed_accounts, clean_live, type_live
+from renewlens.cleaning.live import changed_accounts
 from renewlens.quality.goals import LIVE_GOALS, enforce
 from renewlens.session import checkpoint, run_concurrently
 from renewlens.sources.schemas import CLEAN_LIVE, RAW_LIVE_DELTA, RENEWAL_CHANGES, TRACKED_RENEWALS
@@ -23,8 +23,7 @@ def merge_live_delivery(spark: SparkSession, data_dir: str, clean_dir: str) -> D
     Returns the rows that were inserted or updated, with their `change_kind`.
     """
     check_columns(spark, data_dir, RAW_LIVE_DELTA)
-    book = Book(spark, data_dir)
-    delivery = clean_live(type_live(book.raw(RAW_LIVE_DELTA), book.price_list))
+    delivery = Book(spark, data_dir).live_delta
     with Store(spark, clean_dir).publish() as release:
         changed = release.upsert(CLEAN_LIVE, changed_accounts(release.read(CLEAN_LIVE), delivery))
         enforce(release.read(CLEAN_LIVE), LIVE_GOALS)

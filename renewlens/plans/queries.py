@@ -10,7 +10,6 @@ from renewlens.operators.aggregates import stack, summarize
 from renewlens.operators.joins import join_null_safe
 from renewlens.plans import clean_layer, merges, reporting, staging
 from renewlens.plans.refresh import refresh
-from renewlens.reports import segments
 from renewlens.session import new_workspace
 from renewlens.sources import schemas
 from renewlens.sources.store import Store
@@ -86,8 +85,7 @@ def refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store churn figures for every mix of band, company type, sector and scheme membership."""
     book = Book(spark, data_dir)
-    with Store(spark, new_workspace(spark)).publish() as release:
-        return release.write("churn_cube", segments.churn_cube(book.renewals, book.supplemental))
+    return reporting.publish_churn_cube(book.renewals, book.supplemental, new_workspace(spark))
 
 
 def upsert_live_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """The whole run, from CSV extracts to stored reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from renewlens.plans.clean_layer import build_clean_layer
-from renewlens.plans.reporting import publish_live_reports, publish_renewal_reports
+from renewlens.plans.reporting import publish_all_reports
 from renewlens.plans.staging import NAMESPACE, stage_delivery
-from renewlens.session import run_concurrently
 
 
 def refresh(
@@ -25,11 +22,4 @@ def refresh(
     staging = stage_delivery(spark, delivery, f"{warehouse}/staging", namespace, encoding)
     clean_dir = f"{warehouse}/clean"
     build_clean_layer(spark, staging.folder, clean_dir)
-    live, renewal = run_concurrently(
-        spark,
-        [
-            partial(publish_live_reports, spark, clean_dir, f"{warehouse}/live_reports"),
-            partial(publish_renewal_reports, spark, clean_dir, f"{warehouse}/renewal_reports"),
-        ],
-    )
-    return {**live, **renewal}
+    return publish_all_reports(spark, clean_dir, warehouse)

@@ -17,6 +17,18 @@ Report = Callable[..., DataFrame]
 LIVE_REPORTS = (lifetime.parent_revenue, lifetime.tenure_deciles, lifetime.customer_lifetime_value)
 
 
+def publish_all_reports(spark: SparkSession, clean_dir: str, warehouse: str) -> dict[str, DataFrame]:
+    """Publish the stores `live_reports` and `renewal_reports`; returns the reports by name."""
+    live, renewal = run_concurrently(
+        spark,
+        [
+            partial(publish_live_reports, spark, clean_dir, f"{warehouse}/live_reports"),
+            partial(publish_renewal_reports, spark, clean_dir, f"{warehouse}/renewal_reports"),
+        ],
+    )
+    return {**live, **renewal}
+
+
 def publish_live_reports(
     spark: SparkSession, clean_dir: str, report_dir: str
 ) -> dict[str, DataFrame]:
@@ -86,6 +98,12 @@ def publish_renewal_reports(
     return stored
 
 
+def publish_churn_cube(renewals: DataFrame, supplemental: DataFrame, cube_dir: str) -> DataFrame:
+    """Replace the dashboard table `churn_cube` in `cube_dir`; returns it as stored."""
+    with Store(renewals.sparkSession, cube_dir).publish() as release:
+        return release.write("churn_cube", segments.churn_cube(renewals, supplemental))
+
+
 def _write_reports(
     release: Release, inputs: Mapping[Report, list[DataFrame]]
 ) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from renewlens.functions.labels import first_match
 from renewlens.functions.parsing import Parser, is_unreadable, parse_date, stored_length
-from renewlens.operators.aggregates import summarize, value_counts
+from renewlens.operators.aggregates import summarize, value_counts, where_counted
 
 # The most characters that each staged column is declared to hold.
 DECLARED_WIDTHS = {
@@ -103,4 +103,4 @@ def unreadable_values(raw: DataFrame, parsers: Mapping[str, Parser]) -> DataFram
         (F.col("column_name") == name, is_unreadable(F.col("raw_value"), parse))
         for name, parse in parsers.items()
     )
-    return value_counts(raw, parsers).where(fails)
+    return where_counted(value_counts(raw, parsers), fails)

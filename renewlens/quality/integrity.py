@@ -1,12 +1,16 @@
 """Audits of whether the tables, and the columns within them, agree with each other."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewlens import rules
-from renewlens.operators.aggregates import stack
+from renewlens.functions.numbers import REVENUE
+from renewlens.operators.aggregates import stack, summarize
 from renewlens.operators.skew import join_many_to_one
 from renewlens.reports.lifetime import subsidiary_clv
+from renewlens.reports.tally import in_category
 
 
 def orphan_renewals(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
@@ -45,3 +49,54 @@ def subsidiary_count_check(live: DataFrame) -> DataFrame:
         .select("coref", problem.alias("problem"), "declared", observed.alias("observed"))
         .where((F.col("coref") != "") & F.col("problem").isNotNull())
     )
+
+
+def outcome_conflicts(renewals: DataFrame) -> DataFrame:
+    """Renewals whose outcome and status tell different stories, and so skew the reports.
+
+    The `problem` is 'unknown_outcome', 'won_despite_reason' if the status is a reason for leaving,
+    or 'lost_without_reason' if the status is categorised as renewed.
+    """
+    outcome, has_reason = F.col("prospectoutcome"), ~in_category(rules.RENEWED)
+    problem = (
+        F.when(outcome == rules.WON, F.when(has_reason, "won_despite_reason"))
+        .when(outcome == rules.LOST, F.when(~has_reason, "lost_without_reason"))
+        .when(~outcome.eqNullSafe(rules.PENDING), "unknown_outcome")
+    )
+    flagged = renewals.select("coref", "prospectstatus", outcome, "price", problem.alias("problem"))
+    return flagged.where(F.col("problem").isNotNull())
+
+
+def band_conflicts(renewals: DataFrame, live: DataFrame) -> DataFrame:
+    """Customers whose renewal is in another band than their account, per pair of bands.
+
+    `price_gap` sums the renewal price less the account price, so a negative one is undercharging.
+    """
+    due = renewals.select("coref", F.col("band").alias("renewal_band"), F.col("price").alias("due"))
+    accounts = live.select("coref", F.col("band").alias("live_band"), "price")
+    differing = due.join(accounts, "coref").where(~F.equal_null("live_band", "renewal_band"))
+    return summarize(
+        differing,
+        ["live_band", "renewal_band"],
+        customers=F.count("*"),
+        price_gap=F.sum(F.col("due") - F.col("price")).cast(REVENUE),
+    )
+
+
+def key_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Customer keys in lower case or with outer spaces, which exact joins take for strangers.
+
+    One row per table and key, with its `tidy_coref` and, as `rows_in_<table>`, how many rows of
+    each table have that tidy key and would be matched if the variant were repaired.
+    """
+    keys = stack({name: rows.select("coref") for name, rows in tables.items()}, "source_table")
+    tidy = F.upper(F.trim("coref"))
+    variants = summarize(
+        keys.where(F.col("coref") != tidy),
+        ["source_table", "coref", tidy.alias("tidy_coref")],
+        row_count=F.count("*"),
+    )
+    counts = {f"rows_in_{name}": F.count_if(F.col("source_table") == name) for name in tables}
+    known = summarize(keys, [F.col("coref").alias("tidy_coref")], **counts)
+    matched = variants.join(known, "tidy_coref", "left").fillna(0, list(counts))
+    return matched.select(*variants.columns, *counts)

@@ -168,6 +168,22 @@ def subsidiary_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.subsidiary_count_check(Book(spark, data_dir).live)
 
 
+def outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewals whose outcome is unknown or contradicts their status."""
+    return integrity.outcome_conflicts(Book(spark, data_dir).renewals)
+
+
+def band_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose renewal and live account disagree on the band, and the price gap."""
+    book = Book(spark, data_dir)
+    return integrity.band_conflicts(book.renewals, book.live)
+
+
+def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case and padded customer keys, with the rows that their tidy form would match."""
+    return integrity.key_variants(_read(spark, data_dir, RAW_LIVE, RAW_RENEWALS, RAW_SUPPLEMENTAL))
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break each cleaning goal, before and after; fails if an enforced goal is missed."""
     book = Book(spark, data_dir)

@@ -37,7 +37,7 @@ def spelling_variants(label_counts: DataFrame, dominance: int = 5) -> DataFrame:
     Labels are never compared in pairs. Each gets a signature per letter that could be left out;
     near-identical labels share a signature, and each signature keeps only its commonest label.
     """
-    labels = label_counts.withColumn("words", _words(F.col("raw_value"))).where(F.size("words") > 0)
+    labels = checkpoint(label_counts).withColumn("words", _words(F.col("raw_value")))
     signed = checkpoint(_with_signatures(labels))
     label = F.struct("row_count", "raw_value", "words")
     commonest = summarize(signed, ["signature"], best=F.max(label))

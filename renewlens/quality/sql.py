@@ -211,3 +211,31 @@ RULE_VIOLATIONS = union_all(
     for rule, offence in _OFFENCES.items()
     if rule.startswith(table)
 )
+
+OUTCOME_CONFLICTS = f"""
+SELECT coref, prospectstatus, prospectoutcome, price,
+    CASE WHEN ifnull(prospectoutcome, '') NOT IN ('Won', 'Lost', 'Pending') THEN 'unknown_outcome'
+         WHEN prospectstatus_category = 'Renewed'
+             THEN if(prospectoutcome = 'Lost', 'lost_without_reason', NULL)
+         WHEN prospectoutcome = 'Won' THEN 'won_despite_reason' END AS problem
+FROM ({clean.CLEAN_RENEWALS}) WHERE problem IS NOT NULL
+"""
+
+BAND_CONFLICTS = f"""
+SELECT l.band AS live_band, r.band AS renewal_band, count(*) AS customers,
+    sum(r.price - l.price)::DECIMAL(20, 2) AS price_gap
+FROM ({clean.CLEAN_LIVE}) l JOIN ({clean.CLEAN_RENEWALS}) r USING (coref)
+WHERE l.band IS DISTINCT FROM r.band GROUP BY 1, 2
+"""
+
+KEY_VARIANTS = union_all(
+    f"""
+    SELECT *, (SELECT count(*) FROM raw_live t WHERE t.coref = tidy_coref) AS rows_in_raw_live,
+        (SELECT count(*) FROM raw_renewals t WHERE t.coref = tidy_coref) AS rows_in_raw_renewals,
+        (SELECT count(*) FROM raw_supplemental t WHERE t.coref = tidy_coref)
+            AS rows_in_raw_supplemental
+    FROM (SELECT '{table}' AS source_table, coref, upper(trim(coref, ' ')) AS tidy_coref,
+              count(*) AS row_count
+          FROM {table} WHERE coref <> tidy_coref GROUP BY ALL)"""
+    for table in ("raw_live", "raw_renewals", "raw_supplemental")
+)

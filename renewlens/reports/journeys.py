@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from renewlens import rules
 from renewlens.cleaning.changes import usable_changes
-from renewlens.cleaning.statuses import categorize_status
-from renewlens.functions.dates import MICROS_PER_DAY, completed_years, micros_between
+from renewlens.cleaning.statuses import categorize_status, classify
+from renewlens.functions.dates import MICROS_PER_DAY, completed_years, micros_between, utc_date
+from renewlens.functions.numbers import REVENUE
 from renewlens.operators.aggregates import summarize
 from renewlens.operators.ordering import with_next
+from renewlens.operators.skew import join_many_to_one
 from renewlens.reports.tally import has_outcome
+from renewlens.session import checkpoint
 
 
 def retention_curve(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
@@ -48,6 +51,65 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     )
 
 
+def status_history(changes: DataFrame) -> DataFrame:
+    """The log as periods: each change is in force from `valid_from` until just before `valid_to`.
+
+    `valid_to` is null for a customer's current status. Filtering on the two columns gives every
+    customer's status as of any moment.
+    """
+    details = ["prospectstatus", "prospectstatus_category", "prospectoutcome"]
+    return _with_next_change(classify(usable_changes(changes)), *details).select(
+        "coref",
+        "change_id",
+        *details,
+        F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"),
+    )
+
+
+def pending_backlog(renewals: DataFrame, changes: DataFrame) -> DataFrame:
+    """The pending renewals and their revenue at the end of each UTC day on which any moved.
+
+    A first row with a null `change_date` holds those pending before the log begins. `entered` and
+    `resolved` count the day's moves into and out of pending; unknown customers are ignored.
+    """
+    is_pending = F.col("prospectoutcome").eqNullSafe(rules.PENDING).cast("int").alias("is_pending")
+    due = renewals.select("coref", F.zeroifnull("price").alias("price"), is_pending)
+    logged = classify(usable_changes(changes)).select("coref", "changed_at", "change_id", is_pending)
+    # Undated, a customer's renewal row sorts before its changes and serves as their starting point.
+    states = join_many_to_one(logged, due.drop("is_pending"), "coref").unionByName(
+        due, allowMissingColumns=True
+    )
+    steps = with_next(
+        checkpoint(states), ["coref"], ["changed_at", "change_id"], ["changed_at", "is_pending"]
+    )
+    opening = F.struct(
+        F.lit(None).cast("date").alias("change_date"),
+        F.when(F.col("changed_at").isNull(), F.col("is_pending")).alias("move"),
+    )
+    onward = F.struct(
+        utc_date(F.col("next.changed_at")).alias("change_date"),
+        (F.col("next.is_pending") - F.col("is_pending")).alias("move"),
+    )
+    move = F.col("move")
+    days = summarize(
+        steps.select("price", F.inline(F.array(opening, onward))).where(move != 0),
+        ["change_date"],
+        entered=F.count_if(move > 0),
+        resolved=F.count_if(move < 0),
+        net_revenue=F.sum(move * F.col("price")),
+    )
+    # One row per calendar day, so this window stays small.
+    so_far = Window.orderBy("change_date")
+    return days.select(
+        "change_date",
+        "entered",
+        "resolved",
+        F.sum(F.col("entered") - F.col("resolved")).over(so_far).alias("pending"),
+        F.sum("net_revenue").over(so_far).cast(REVENUE).alias("pending_revenue"),
+    )
+
+
 def _with_next_change(changes: DataFrame, *details: str) -> DataFrame:
     """Each distinct change with its customer's `next` one.
 

@@ -17,6 +17,9 @@ from renewlens.operators.ordering import equal_buckets
 
 TOTAL_CLV = "total_customer_lifetime_value"
 
+# Below this many pounds, an amount has at most the 15 digits that a double always preserves.
+_EXACT_AS_DOUBLE = 10**13
+
 
 def lifetime_value() -> Column:
     """An account's own lifetime value; null without a price or a tenure."""
@@ -117,8 +120,9 @@ def top_customers_by_clv(live: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most valuable customers, each set against one year's revenue from all customers."""
     order = [F.desc(TOTAL_CLV), F.asc_nulls_last("coref")]
     top = rolled_up_clv(live).where(F.col(TOTAL_CLV).isNotNull()).orderBy(*order).limit(k)
-    return top.withColumn("annual_revenue", live.agg(F.sum("price")).scalar()).select(
-        F.row_number().over(Window.orderBy(*order)).alias("clv_rank"),
+    ranked = top.withColumn("clv_rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.withColumn("annual_revenue", live.agg(F.sum("price")).scalar()).select(
+        "clv_rank",
         "coref",
         "number_of_subsidiaries",
         TOTAL_CLV,
@@ -126,19 +130,48 @@ def top_customers_by_clv(live: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def clv_concentration(live: DataFrame, slices: int = 100) -> DataFrame:
+    """The share of all lifetime value held by each equal slice of customers, most valuable first.
+
+    Customers count with their own value only, so `cumulative_pct` ends at 100.
+    """
+    valued = live.select(lifetime_value().alias("value"), "coref").where(F.col("value").isNotNull())
+    totals = summarize(
+        equal_buckets(valued, [F.desc("value"), "coref"], slices, "slice"),
+        ["slice"],
+        customers=F.count("*"),
+        lifetime_value=F.sum("value").cast(LIFETIME_VALUE),
+    )
+    value = F.sum("lifetime_value")
+    overall, so_far = value.over(Window.partitionBy()), value.over(Window.orderBy("slice"))
+    return totals.withColumns(
+        {"pct_of_value": percent("lifetime_value", overall), "cumulative_pct": percent(so_far, overall)}
+    )
+
+
 def approx_clv_percentiles(
     live: DataFrame, pctiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles of total lifetime value per account type, within 1/`accuracy` in rank."""
-    spreads = summarize(
-        rolled_up_clv(live).where(F.col(TOTAL_CLV).isNotNull()),
+    totals = rolled_up_clv(live).where(F.col(TOTAL_CLV).isNotNull())
+    sketched = summarize(
+        totals,
         ["subsidiarytype"],
         customers=F.count("*"),
-        values=F.percentile_approx(TOTAL_CLV, [pctile / 100 for pctile in pctiles], accuracy),
+        pctile=F.lit(list(pctiles)),
+        clv=F.percentile_approx(TOTAL_CLV, [pctile / 100 for pctile in pctiles], accuracy),
     )
-    pctile = F.lit(list(pctiles))[F.col("index")].alias("pctile")
-    listed = spreads.select("*", F.posexplode("values").alias("index", "clv"))
-    return listed.select("subsidiarytype", pctile, "customers", "clv")
+    listed = sketched.select("subsidiarytype", "customers", F.inline(F.arrays_zip("pctile", "clv")))
+    estimates = checkpoint(listed.select("subsidiarytype", "pctile", "customers", "clv"))
+    if estimates.where(F.abs("clv") >= _EXACT_AS_DOUBLE).isEmpty():
+        return estimates
+
+    # The sketch works in doubles, so trace each estimate back to the total that it stands for.
+    by = ["subsidiarytype", "rounded"]
+    totals = totals.withColumn("rounded", F.col(TOTAL_CLV).cast("double"))
+    rounded = estimates.withColumn("rounded", F.col("clv").cast("double")).drop("clv")
+    traced = join_null_safe(rounded, summarize(totals, by, clv=F.min(TOTAL_CLV)), by, "inner")
+    return traced.select(estimates.columns)
 
 
 def ultimate_parent(live: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Renewals set against the whole live customer base and the price list."""
+"""The live customer base set against renewals, the price list and later deliveries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from renewlens.cleaning.bands import band_from_employees
 from renewlens.functions.labels import Ranges
 from renewlens.functions.numbers import REVENUE, percent
 from renewlens.operators.aggregates import stack, summarize, summarize_with_totals
+from renewlens.operators.joins import join_null_safe
 from renewlens.operators.lookup import Lookup
 from renewlens.reports.lifetime import total_lifetime_value
 from renewlens.reports.tally import customers, has_outcome
@@ -83,3 +84,34 @@ def rebanding_impact(
         adjusted.alias("adjusted_revenue"),
         (adjusted - current).cast(REVENUE).alias("revenue_change"),
     )
+
+
+def revenue_bridge(live: DataFrame, delivery: DataFrame) -> DataFrame:
+    """How a cleaned later delivery takes yearly revenue from its opening to its closing figure.
+
+    One row per closing band and `movement`: 'new', 'expansion', 'contraction', 'newly_priced',
+    'no_longer_priced' or 'unchanged'. A missing price counts as 0, so the columns add up.
+    """
+    before = live.select("coref", F.struct("band", "price").alias("before"))
+    after = delivery.select("coref", F.struct("band", "price").alias("after"))
+    accounts = join_null_safe(before, after, ["coref"], "full").withColumn(
+        "after", F.coalesce("after", "before")
+    )
+    opening, closing = F.col("before.price"), F.col("after.price")
+    movement = (
+        F.when(F.col("before").isNull(), "new")
+        .when(opening.eqNullSafe(closing), "unchanged")
+        .when(opening.isNull(), "newly_priced")
+        .when(closing.isNull(), "no_longer_priced")
+        .when(closing > opening, "expansion")
+        .otherwise("contraction")
+    )
+    opening_total, closing_total = F.zeroifnull(F.sum(opening)), F.zeroifnull(F.sum(closing))
+    return summarize(
+        accounts,
+        [F.col("after.band").alias("band"), movement.alias("movement")],
+        customers=F.count("*"),
+        opening_revenue=opening_total,
+        closing_revenue=closing_total,
+        revenue_change=(closing_total - opening_total).cast(REVENUE),
+    )

@@ -183,6 +183,11 @@ def top_customers_by_clv(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     return lifetime.top_customers_by_clv(Book(spark, data_dir).live, k)
 
 
+def clv_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all lifetime value that each hundredth of the customers holds."""
+    return lifetime.clv_concentration(Book(spark, data_dir).live)
+
+
 def approx_clv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of lifetime value per account type."""
     return lifetime.approx_clv_percentiles(Book(spark, data_dir).live)
@@ -222,6 +227,12 @@ def rebanding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.rebanding_impact(book.renewals, book.price_list)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, expanded and contracted yearly revenue between the live table and the later delivery."""
+    book = Book(spark, data_dir)
+    return portfolio.revenue_bridge(book.live, book.live_delta)
+
+
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss rate at each year of tenure, and the share of customers that stays so long."""
     book = Book(spark, data_dir)
@@ -233,6 +244,17 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.status_transitions(read_table(spark, data_dir, RENEWAL_CHANGES))
 
 
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged status with the period in which it was in force."""
+    return journeys.status_history(read_table(spark, data_dir, RENEWAL_CHANGES))
+
+
+def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and revenue of pending renewals, day by day."""
+    book = Book(spark, data_dir)
+    return journeys.pending_backlog(book.renewals, book.raw(RENEWAL_CHANGES))
+
+
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally_renewals(Book(spark, data_dir).renewals)
 

@@ -12,8 +12,11 @@ from renewlens.cleaning.supplemental import with_attributes
 from renewlens.functions.dates import completed_years
 from renewlens.functions.numbers import percent
 from renewlens.operators.aggregates import summarize, summarize_with_totals
+from renewlens.operators.dedup import repeated_keys
 from renewlens.operators.distribution import histogram, mean, quantile
+from renewlens.operators.skew import join_many_to_one
 from renewlens.reports.tally import customers, has_outcome, has_status, revenue, tally_renewals
+from renewlens.session import checkpoint
 
 COMPANY_ATTRIBUTES = ("companytype", "industrysector", "ssipmember")
 
@@ -135,15 +138,26 @@ def churn_cube(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     `rolled_up` adds 8, 4, 2 and 1 for those that a row sums over. A customer counts once in a
     row however many of its profiles fall there, so rows need not add up to their totals.
     """
-    customer = ["coref", "band", "prospectoutcome", "price"]
-    segments = with_attributes(renewals.select(*customer), supplemental, COMPANY_ATTRIBUTES)
-    bits = dict(zip(COMPANY_ATTRIBUTES, (4, 2, 1)))
-    cells = _roll_up(segments.withColumn("rolled_up", F.lit(0)), bits).distinct()
+    facts = ["band", "prospectoutcome", "price", *COMPANY_ATTRIBUTES]
+    profiles = checkpoint(
+        with_attributes(renewals, supplemental, COMPANY_ATTRIBUTES).select("coref", *facts)
+    )
+    # Only a customer with several profiles could be counted twice. All others lose their key and
+    # are pooled before the rows are multiplied.
+    marked = join_many_to_one(profiles, repeated_keys(profiles, ["coref"]), "coref", "left")
+    key = F.when(F.col("row_count").isNotNull(), F.col("coref")).alias("key")
+    pooled = summarize(marked, [key, *facts], profiles=F.count("*"), rolled_up=F.lit(0))
+    counted_once = F.when(F.col("key").isNull(), F.sum("profiles")).otherwise(1)
+    cells = summarize(
+        _roll_up(pooled, dict(zip(COMPANY_ATTRIBUTES, (4, 2, 1)))),
+        ["key", "rolled_up", *facts],
+        customers=counted_once,
+        revenue=counted_once * F.col("price"),
+    )
     # A customer has a single band, so bands can be rolled up after customers are counted.
-    by = ["rolled_up", "band", *COMPANY_ATTRIBUTES]
     return summarize(
-        _roll_up(tally_renewals(cells, [*by, "prospectoutcome"]), {"band": 8}),
-        by,
+        _roll_up(cells, {"band": 8}),
+        ["rolled_up", "band", *COMPANY_ATTRIBUTES],
         customers=customers(),
         won=customers(has_outcome(rules.WON)),
         lost=customers(has_outcome(rules.LOST)),

@@ -339,3 +339,53 @@ FROM (SELECT *, lag(prospectstatus_category) OVER history AS from_category,
       WINDOW history AS (PARTITION BY coref ORDER BY changed_at, change_id))
 WHERE from_category IS NOT NULL GROUP BY 1, 2
 """
+
+STATUS_HISTORY = f"""
+SELECT coref, change_id, prospectstatus, prospectstatus_category, prospectoutcome,
+    changed_at AS valid_from,
+    lead(changed_at) OVER (PARTITION BY coref ORDER BY changed_at, change_id) AS valid_to
+FROM ({clean.USABLE_CHANGES})
+"""
+
+PENDING_BACKLOG = f"""{_RENEWALS},
+states AS (
+    SELECT coref, price, NULL AS changed_at, NULL AS change_id, prospectoutcome FROM renewals
+    UNION ALL SELECT coref, price, changed_at, change_id, c.prospectoutcome
+    FROM renewals JOIN ({clean.USABLE_CHANGES}) c USING (coref)),
+moves AS (
+    SELECT make_timestamp(epoch_us(changed_at))::DATE AS change_date, ifnull(price, 0) AS price,
+        waiting - lag(waiting, 1, 0) OVER (
+            PARTITION BY coref ORDER BY changed_at NULLS FIRST, change_id) AS move
+    FROM (SELECT *, if({PENDING}, 1, 0) AS waiting FROM states))
+SELECT change_date, {count("move = 1")} AS entered, {count("move = -1")} AS resolved,
+    (sum(sum(move)) OVER so_far)::BIGINT AS pending,
+    (sum(sum(move * price)) OVER so_far)::DECIMAL(20, 2) AS pending_revenue
+FROM moves WHERE move <> 0 GROUP BY 1 WINDOW so_far AS (ORDER BY change_date NULLS FIRST)
+"""
+
+CLV_CONCENTRATION = f"""{_LIVE}
+SELECT slice::INTEGER AS slice, count(*) AS customers, sum(own)::DECIMAL(30, 2) AS lifetime_value,
+    {percent("sum(own)", "sum(sum(own)) OVER ()")} AS pct_of_value,
+    {percent("sum(sum(own)) OVER (ORDER BY slice)", "sum(sum(own)) OVER ()")} AS cumulative_pct
+FROM (SELECT {_VALUE} AS own, ntile(100) OVER (ORDER BY own DESC) AS slice
+      FROM live WHERE own IS NOT NULL) sliced
+GROUP BY sliced.slice
+"""
+
+REVENUE_BRIDGE = f"""{_LIVE}, delivered AS ({clean.CLEAN_LIVE_DELTA}),
+accounts AS (
+    SELECT arg_max_null(band, later) AS band, bool_and(later) AS is_new,
+        max(price) FILTER (NOT later) AS opening, arg_max_null(price, later) AS closing
+    FROM (SELECT *, false AS later FROM live UNION ALL SELECT *, true FROM delivered)
+    GROUP BY coref)
+SELECT band,
+    CASE WHEN is_new THEN 'new'
+         WHEN closing > opening THEN 'expansion' WHEN closing < opening THEN 'contraction'
+         WHEN opening IS NULL AND closing IS NOT NULL THEN 'newly_priced'
+         WHEN closing IS NULL AND opening IS NOT NULL THEN 'no_longer_priced'
+         ELSE 'unchanged' END AS movement,
+    count(*) AS customers, sum(ifnull(opening, 0))::DECIMAL(20, 2) AS opening_revenue,
+    sum(ifnull(closing, 0))::DECIMAL(20, 2) AS closing_revenue,
+    (closing_revenue - opening_revenue)::DECIMAL(20, 2) AS revenue_change
+FROM accounts GROUP BY 1, 2
+"""

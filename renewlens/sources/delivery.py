@@ -56,9 +56,8 @@ def is_loadable() -> Column:
 
 def records(lines: DataFrame, extract: str) -> DataFrame:
     """The loadable lines of one extract, as rows of its staging table."""
-    schema = EXTRACTS[extract].schema
     loadable = lines.where((F.col("extract_name") == extract) & ~is_skipped() & _fits(extract))
-    return loadable.select(_parse(F.col("line_text"), schema).alias("record")).select("record.*")
+    return _parse(loadable, EXTRACTS[extract].schema)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
@@ -96,14 +95,22 @@ def _fits(extract: str) -> Column:
     return F.col("line_text").rlike(rf"^{_FIELD}(?:,{_FIELD}){{{separators}}}\z")
 
 
-def _parse(line: Column, schema: StructType) -> Column:
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     # from_csv reserves two characters: it drops U+0000, and U+FFFF spills into the next line it
     # parses. The rare line with either is cut up by pattern instead.
-    has_reserved = line.contains("\x00") | line.contains("\uffff")
+    line = F.col("line_text")
+    has_reserved = line.contains(chr(0)) | line.contains(chr(0xFFFF))
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    by_pattern = F.struct(*(_unquote(fields[i]).alias(name) for i, name in enumerate(schema.names)))
-    by_parser = F.from_csv(line, schema.simpleString(), _CSV_OPTIONS)
-    return F.when(has_reserved, by_pattern).otherwise(by_parser)
+    parsed = lines.select(
+        F.from_csv(F.when(~has_reserved, line), schema.simpleString(), _CSV_OPTIONS).alias("record"),
+        F.when(has_reserved, F.transform(fields, _unquote)).alias("fields"),
+    )
+    return parsed.select(
+        [
+            F.coalesce(F.col("record")[name], F.col("fields")[position]).alias(name)
+            for position, name in enumerate(schema.names)
+        ]
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -13,6 +13,7 @@ writer at a time.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +34,9 @@ log = logging.getLogger(__name__)
 # After this many upserts a table is written whole again, which keeps reads cheap.
 MAX_UPSERTS = 16
 
+_UPSERTS = "_upserts"
+_RELEASE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
+
 
 class Snapshot:
     """The tables of a store as of one release; later releases don't affect it."""
@@ -135,6 +139,23 @@ class Store:
         files.create_marker(self.spark, f"{self.root}/_published/{name}")
         log.info("Published %s", release.folder)
 
+    def obsolete_folders(self) -> list[str]:
+        """The releases that current tables no longer draw on, abandoned attempts included.
+
+        The library deletes nothing; remove these once no query on an older snapshot is running.
+        """
+        published = self._published()
+        needed, written_whole = set(), set()
+        for release in reversed(published):
+            entries = files.list_names(self.spark, f"{self.root}/{release}")
+            tables = {name.removesuffix(".parquet") for name in entries if name.endswith(".parquet")}
+            if {name.removesuffix(_UPSERTS) for name in tables} - written_whole:
+                needed.add(release)
+            written_whole |= tables
+        releases = filter(_RELEASE_NAME.fullmatch, files.list_names(self.spark, self.root))
+        finished = (name for name in releases if _number(name) <= _last_number(published))
+        return self._paths([name for name in finished if name not in needed])
+
     def _published(self) -> list[str]:
         return files.list_names(self.spark, f"{self.root}/_published")
 
@@ -142,8 +163,12 @@ class Store:
         return [f"{self.root}/{name}" for name in names]
 
 
+def _number(release: str) -> int:
+    return int(release.partition("-")[0])
+
+
 def _last_number(published: list[str]) -> int:
-    return int(published[-1].partition("-")[0]) if published else 0
+    return _number(published[-1]) if published else 0
 
 
 def _declared(table: Table | str) -> Table:
@@ -151,4 +176,4 @@ def _declared(table: Table | str) -> Table:
 
 
 def _upserts(table: Table) -> Table:
-    return replace(table, name=f"{table.name}_upserts")
+    return replace(table, name=table.name + _UPSERTS)

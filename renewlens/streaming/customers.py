@@ -31,22 +31,24 @@ def start_clean_renewals(
     """Maintain `clean_renewals` from the arriving files of `raw_renewals`.
 
     The state is each customer's best typed row so far. Prices are read at each start. Clients are
-    counted once, with the first batch, so later batches don't read the supplemental table.
+    counted at the first start only, so that no batch has to read the supplemental table.
     """
     book = Book(spark, data_dir)
-    arrivals = stream_table(spark, data_dir, schemas.RAW_RENEWALS, pace.files_per_batch)
-    candidates = drop_duplicate_entries(type_renewals(arrivals, book.price_list))
+    fixed = Store(spark, f"{output_dir}/fixed")
+    if not fixed.last_number():
+        with fixed.publish() as release:
+            release.write(CLIENT_COUNTS, _with_tier(book.client_counts))
+    counts = fixed.read(CLIENT_COUNTS).select("coref", "clients")
 
     def apply(release: Release, batch: DataFrame) -> None:
         # Stored, the batch is computed once and its size is known when the joins are planned.
         survivors = release.write("survivors", batch)
-        if not release.has(CLIENT_COUNTS):
-            release.write(CLIENT_COUNTS, _with_tier(book.client_counts))
-        counts = release.read(CLIENT_COUNTS).select("coref", "clients")
         # A small batch is broadcast here, which spares the counts a shuffle.
         wanted = counts.join(survivors, "coref", "left_semi")
         release.upsert(schemas.CLEAN_RENEWALS, complete_renewals(survivors, wanted))
 
+    arrivals = stream_table(spark, data_dir, schemas.RAW_RENEWALS, pace.files_per_batch)
+    candidates = drop_duplicate_entries(type_renewals(arrivals, book.price_list))
     best = keep_lowest(candidates, ["coref"], survivor_criteria())
     return publish_batches(best, Store(spark, output_dir), apply, pace)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from renewlens.sources import files
 from renewlens.sources.schemas import Table
 from renewlens.sources.store import Release, Store
 
@@ -39,6 +40,9 @@ def publish_batches(
     The stream must be the store's only writer: batch n becomes release n + 1, which is how a batch
     that Spark replays after a stop is recognised as already published.
     """
+    progress_dir = f"{store.root}/_progress"
+    if store.last_number() and not files.exists(store.spark, progress_dir):
+        raise RuntimeError(f"{store.root} has tables but no saved progress; use a new folder.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         published = store.last_number()
@@ -51,8 +55,7 @@ def publish_batches(
         else:
             raise RuntimeError(f"The saved progress doesn't belong to the tables in {store.root}.")
 
-    writer = pace.writer(updates, f"{store.root}/_progress")
-    return writer.outputMode("update").foreachBatch(publish).start()
+    return pace.writer(updates, progress_dir).outputMode("update").foreachBatch(publish).start()
 
 
 def upsert_batches(updates: DataFrame, store: Store, table: Table, pace: Pace) -> StreamingQuery:

@@ -106,6 +106,15 @@ def write_book(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, lines: list[dict]) -> str:
+    """Write the rows of a line table as the CSV files that they stand for."""
+    folder.mkdir()
+    for line in lines:
+        with open(folder / line["file_name"], "a", encoding="utf-8") as file:
+            print(line["line_text"], file=file)
+    return str(folder)
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of edge cases, with exact copies and one key that holds a third of the rows."""
     pick = random.Random(seed)

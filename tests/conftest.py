@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from renewlens import build_session
+from renewlens import Book, build_session
 from renewlens.operators.skew import HOT_KEY_ROWS_SETTING
 from tests import books
 from tests.support import setting
@@ -22,7 +22,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,11 @@ def empty_dir(tmp_path_factory) -> str:
     return books.write_book(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def make_book(spark, tmp_path_factory):
+    return lambda **tables: Book(spark, books.write_book(tmp_path_factory.mktemp("book"), **tables))
+
+
 @pytest.fixture
 def small_keys_are_hot(spark):
     """Sends keys of 20 rows down the hot-key routes, spread over several partitions."""

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
+
+from renewlens.sources.schemas import Table
 
 
 @contextmanager
@@ -23,19 +26,30 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
-def tuples(frame):
-    return [tuple(row) for row in frame.collect()]
+def frame(spark, ddl: str, rows):
+    """A DataFrame from tuples."""
+    schema = StructType.fromDDL(ddl)
+    return table_frame(spark, Table("rows", schema), [dict(zip(schema.names, row)) for row in rows])
+
+
+def table_frame(spark, table: Table, rows: list[dict]):
+    """A DataFrame with a table's schema; columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)))
+
+
+def tuples(rows):
+    return [tuple(row) for row in rows.collect()]
 
 
-def bag(frame):
-    return Counter(tuples(frame))
+def bag(rows):
+    return Counter(tuples(rows))
 
 
-def final_plan(frame) -> str:
+def final_plan(rows) -> str:
     """The physical plan that actually ran, without the plans that adaptive execution replaced."""
-    frame.collect()
+    rows.collect()
     kept, skip_from = [], None
-    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
         indent = len(line) - len(line.lstrip(" :"))
         if "== Initial Plan ==" in line:
             skip_from = indent if skip_from is None else min(skip_from, indent)
@@ -53,8 +67,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(rows, sql: str, data_dir: str) -> None:
+    actual, expected = rows.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
