@@ -10,7 +10,8 @@ CATEGORY = "CASE {} ELSE 'Renewed' END".format(
     )
 )
 OUTCOME = f"if(prospectstatus IN ({quoted(*PENDING_STATUSES)}), 'Pending', prospectoutcome)"
-CLIENT_TIER = "if(clients IN (2, 3, 4), 'Few Clients', if(clients = 1, 'Signle Client', 'Many Clients'))"
+CLIENT_TIER = """if(clients IN (2, 3, 4), 'Few Clients',
+    if(clients = 1, 'Signle Client', 'Many Clients'))"""
 BAND_TEXT = "regexp_replace(product, '^[^ ]* ', '')"
 ADJUSTED_BAND = """'Band ' || CASE
     WHEN employees > 250 THEN 'G' WHEN employees > 50 THEN 'F' WHEN employees > 30 THEN 'E'

@@ -23,7 +23,8 @@ def clean_supplemental(raw_supplemental: DataFrame, default_type: str = "Other")
 
 def client_counts(supplemental: DataFrame) -> DataFrame:
     """Each customer's number of hiring `clients`, from a raw or clean table or a stream."""
-    return summarize(supplemental.where(F.col("coref").isNotNull()), ["coref"], clients=F.count("*"))
+    keyed = supplemental.where(F.col("coref").isNotNull())
+    return summarize(keyed, ["coref"], clients=F.count("*"))
 
 
 def with_attributes(

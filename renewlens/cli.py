@@ -72,7 +72,8 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = add("refresh", _refresh, "delivery", "output_dir")
     stage = add("stage", _stage, "delivery", "output_dir")
-    add("clean", _clean, "data_dir", "clean_dir")
+    clean = add("clean", _clean, "data_dir", "clean_dir")
+    clean.add_argument("--strict", action="store_true", help="fail on any unreadable value")
     add("merge-live", _merge_live, "data_dir", "clean_dir")
     add("merge-changes", _merge_changes, "data_dir", "clean_dir")
     add("report", _report, "clean_dir", "output_dir")
@@ -88,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--encoding", default="UTF-8", help="of the CSV files")
     for command in (stream_stage, stream):
         command.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     return parser
 
 
@@ -120,7 +121,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, verify and publish the four clean tables."""
-    clean_layer.build_clean_layer(spark, args.data_dir, args.clean_dir)
+    clean_layer.build_clean_layer(spark, args.data_dir, args.clean_dir, strict=args.strict)
 
 
 def _merge_live(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -23,14 +23,18 @@ def tenure_anchoring_fit(live: DataFrame) -> DataFrame:
     A figure is null where a constant column leaves it undefined.
     """
     x, y = F.col("noofanchorings"), F.col("tenure")
-    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
+    # Rounding can leave a constant column with a tiny variance, so ask its extremes instead.
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    covariance = F.when(y_varies, F.covar_pop(x, y)).otherwise(0.0)
+    slope = F.when(x_varies, F.try_divide(covariance, F.var_pop(x)))
+    correlation = F.try_divide(covariance, F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return summarize(
         live.where(x.isNotNull() & y.isNotNull()),
         ["band"],
         customers=F.count("*"),
         slope=slope,
         intercept=F.avg(y) - slope * F.avg(x),
-        correlation=F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))),
+        correlation=F.when(x_varies & y_varies, correlation),
     )
 
 

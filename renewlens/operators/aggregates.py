@@ -26,7 +26,7 @@ def summarize_with_totals(
 
 
 def value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """`row_count` per `column_name` and `raw_value` (null included) of text columns, in one scan."""
+    """`row_count` per `column_name` and `raw_value` (null too) of text columns, in one scan."""
     cells = rows.unpivot([], list(columns), "column_name", "raw_value")
     return summarize(cells, ["column_name", "raw_value"], row_count=F.count("*"))
 

@@ -20,7 +20,8 @@ def histogram(rows: DataFrame, by: Sequence[str], column: str, **measures: Colum
 
     `reached` counts the group's non-null values up to this one and `population` all of them.
     """
-    counts = summarize(rows, [*by, F.col(column).alias("value")], frequency=F.count("*"), **measures)
+    value = F.col(column).alias("value")
+    counts = summarize(rows, [*by, value], frequency=F.count("*"), **measures)
     known = F.sum(F.when(F.col("value").isNotNull(), F.col("frequency")))
     group = Window.partitionBy(*by)
     return counts.withColumns(

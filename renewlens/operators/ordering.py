@@ -86,7 +86,8 @@ def with_next(
         return rows.withColumn("next", by_window)
 
     hot, _ = with_position(rows.where(is_hot), [*keys, *order], "_position")
-    followers = hot.select(*keys, (F.col("_position") - 1).alias("_position"), carried.alias("next"))
+    position_before = (F.col("_position") - 1).alias("_position")
+    followers = hot.select(*keys, position_before, carried.alias("next"))
     paired = join_null_safe(hot, followers, [*keys, "_position"], "left").drop("_position")
     return rows.where(~is_hot).withColumn("next", by_window).unionByName(paired)
 

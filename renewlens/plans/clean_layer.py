@@ -12,7 +12,14 @@ from renewlens.cleaning import live, prices, renewals, supplemental
 from renewlens.functions.parsing import Parser
 from renewlens.operators.aggregates import stack, summarize
 from renewlens.quality.columns import unreadable_values
-from renewlens.quality.goals import LIVE_GOALS, RENEWAL_GOALS, SUPPLEMENTAL_GOALS, Goal, enforce
+from renewlens.quality.goals import (
+    LIVE_GOALS,
+    RENEWAL_GOALS,
+    SUPPLEMENTAL_GOALS,
+    DataQualityError,
+    Goal,
+    enforce,
+)
 from renewlens.quality.integrity import orphan_renewals
 from renewlens.session import run_concurrently
 from renewlens.sources import schemas
@@ -55,15 +62,21 @@ ALL_STEPS = (PRICES, LIVE, RENEWALS, SUPPLEMENTAL)
 
 
 def build_clean_layer(
-    spark: SparkSession, data_dir: str, clean_dir: str, steps: Sequence[Step] = ALL_STEPS
+    spark: SparkSession,
+    data_dir: str,
+    clean_dir: str,
+    steps: Sequence[Step] = ALL_STEPS,
+    strict: bool = False,
 ) -> Snapshot:
     """Replace the clean tables in `clean_dir`, all of them or none.
 
     Beside them go `unreadable_values`, which lists what cleaning turned into null, and
     `orphan_renewals`. If a staged table lacks a declared column or a clean one breaks an enforced
-    goal, the job fails and the earlier tables stay in place.
+    goal, the job fails and the earlier tables stay in place. With `strict`, any unreadable value
+    fails it too.
     """
-    run_concurrently(spark, [partial(check_columns, spark, data_dir, step.source) for step in steps])
+    for step in steps:
+        check_columns(spark, data_dir, step.source)
     book = Book(spark, data_dir)
     with Store(spark, clean_dir).publish() as release:
         tasks = [partial(_write_and_verify, release, step, step.rows(book)) for step in steps]
@@ -71,6 +84,8 @@ def build_clean_layer(
         if RENEWALS in steps:
             tasks.append(partial(_report_orphans, release, book))
         run_concurrently(spark, tasks)
+        if strict and (example := release.read(UNREADABLE_VALUES).first()):
+            raise DataQualityError(f"Some values cannot be read, such as {example.asDict()}")
     return release
 
 

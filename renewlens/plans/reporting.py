@@ -17,7 +17,9 @@ Report = Callable[..., DataFrame]
 LIVE_REPORTS = (lifetime.parent_revenue, lifetime.tenure_deciles, lifetime.customer_lifetime_value)
 
 
-def publish_all_reports(spark: SparkSession, clean_dir: str, warehouse: str) -> dict[str, DataFrame]:
+def publish_all_reports(
+    spark: SparkSession, clean_dir: str, warehouse: str
+) -> dict[str, DataFrame]:
     """Publish the stores `live_reports` and `renewal_reports`; returns the reports by name."""
     live, renewal = run_concurrently(
         spark,

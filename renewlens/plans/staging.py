@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from renewlens.operators.aggregates import stack
 from renewlens.session import run_concurrently
 from renewlens.sources.catalog import recreate_namespace
-from renewlens.sources.delivery import read_lines, records, rejects
+from renewlens.sources.delivery import read_lines, staging_tables
 from renewlens.sources.schemas import EXTRACTS, REJECTED_LINES
 from renewlens.sources.store import Snapshot, Store
 
@@ -27,9 +27,7 @@ def stage_delivery(
     Malformed lines go to `rejected_lines`. All five tables are then registered in `namespace`,
     and the returned snapshot's `folder` is a data folder for the cleaning job and the queries.
     """
-    lines = read_lines(spark, delivery, encoding)
-    contents = [(table, records(lines, extract)) for extract, table in EXTRACTS.items()]
-    contents.append((REJECTED_LINES, rejects(lines)))
+    contents = staging_tables(read_lines(spark, delivery, encoding))
     with Store(spark, staging_dir).publish() as release:
         run_concurrently(spark, [partial(release.write, table, rows) for table, rows in contents])
     recreate_namespace(spark, namespace, release.folder, [table for table, _ in contents])

@@ -64,7 +64,7 @@ def enforce(clean: DataFrame, goals: Sequence[Goal]) -> None:
 
 
 def rule_violations(raw: DataFrame, clean: DataFrame, goals: Sequence[Goal]) -> DataFrame:
-    """Offending rows per goal before and after cleaning. Fails when run if an enforced one stays."""
+    """Offending rows per goal before and after cleaning; fails if an enforced goal is missed."""
     counts = {goal.name: goal.violations() for goal in goals}
     stages = {"before": summarize(raw, [], **counts), "after": summarize(clean, [], **counts)}
     found = stack(stages, "stage").unpivot("stage", list(counts), "rule_name", "rows")

@@ -56,7 +56,7 @@ def number_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged counts and prices that cannot be converted."""
     findings = {}
     for name, raw in _read(spark, data_dir, RAW_PRICES, RAW_LIVE, RAW_RENEWALS).items():
-        numbers = {column: parse for column, parse in _PARSERS[name].items() if not _is_date(column)}
+        numbers = {c: parse for c, parse in _PARSERS[name].items() if not _is_date(c)}
         findings[name] = columns.unreadable_values(raw, numbers)
     return stack(findings, "source_table")
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.aggregates import summarize
+from renewlens.operators.dedup import repeated_keys
 from renewlens.operators.skew import join_many_to_one
 from renewlens.session import checkpoint
 
@@ -21,9 +22,11 @@ LABEL_COLUMNS = {
     "raw_supplemental": ("ssipmember", "companytype", "industrysector"),
 }
 
-# Only such words can hold a typo. In codes and numbers, as in 'Band C1' or '30 days', one other
-# character is another meaning.
-_SPELLABLE_WORD = r"^\p{L}{4,}\z"
+# Only an ordinary word can hold a typo. In codes and numbers, as in 'Band C1' or '30 days', one
+# other character is another meaning, so those must match exactly.
+_ORDINARY_WORD = r"^\p{L}{4,64}\z"
+
+_COLUMN = ("source_table", "column_name")
 
 
 def spelling_variants(label_counts: DataFrame, dominance: int = 5) -> DataFrame:
@@ -36,42 +39,68 @@ def spelling_variants(label_counts: DataFrame, dominance: int = 5) -> DataFrame:
 
     Labels are never compared in pairs. Each gets a signature per letter that could be left out;
     near-identical labels share a signature, and each signature keeps only its commonest label.
+    The work is linear in the length of the labels, pasted notes included.
     """
-    labels = checkpoint(label_counts).withColumn("words", _words(F.col("raw_value")))
-    signed = checkpoint(_with_signatures(labels))
-    label = F.struct("row_count", "raw_value", "words")
-    commonest = summarize(signed, ["signature"], best=F.max(label))
-
-    same_words = F.col("words") == F.col("best.words")
-    outnumbered = F.when(same_words, F.col("best.row_count") > F.col("row_count")).otherwise(
-        F.col("best.row_count") >= F.col("row_count") * dominance
+    labels = checkpoint(label_counts).withColumns(
+        {
+            "label": F.xxhash64(*_COLUMN, "raw_value"),
+            "words": F.regexp_extract_all(F.lower("raw_value"), F.lit(r"[\p{L}\p{N}]+"), 0),
+        }
+    )
+    signed = checkpoint(_signatures(_with_a_lookalike(labels)))
+    commonest = summarize(
+        signed, ["signature"], best=F.max(F.struct("row_count", "label", "wording"))
+    )
+
+    same_wording = F.col("wording") == F.col("best.wording")
+    enough = F.when(same_wording, F.col("row_count") + 1).otherwise(F.col("row_count") * dominance)
+    matches = join_many_to_one(signed, commonest, "signature")
+    proposals = summarize(
+        matches.where(F.col("best.row_count") >= enough), ["label", "wording"], best=F.max("best")
     )
-    matches = join_many_to_one(signed, commonest, "signature").where(outnumbered)
-    return summarize(matches, labels.columns, best=F.max("best")).select(
-        *label_counts.columns,
-        F.col("best.raw_value").alias("proposed_value"),
-        F.col("best.row_count").alias("proposed_row_count"),
-        F.when(same_words, "formatting").otherwise("spelling").alias("kind"),
+    texts = labels.select("label", "raw_value").toDF("proposed_label", "proposed_value")
+    return (
+        labels.join(proposals, "label")
+        .join(texts, F.col("best.label") == F.col("proposed_label"))
+        .select(
+            *label_counts.columns,
+            "proposed_value",
+            F.col("best.row_count").alias("proposed_row_count"),
+            F.when(same_wording, "formatting").otherwise("spelling").alias("kind"),
+        )
     )
 
 
-def _words(label: Column) -> Column:
-    return F.regexp_extract_all(F.lower(label), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _with_a_lookalike(labels: DataFrame) -> DataFrame:
+    """The labels that share all their odd or all their even words with another label.
 
+    Any two that differ in one word do, so this loses no match but rules out most free text.
+    """
 
-def _with_signatures(labels: DataFrame) -> DataFrame:
+    def alternate_words(parity: int) -> Column:
+        words = F.filter("words", lambda _, index: index % 2 == parity)
+        return F.xxhash64(*_COLUMN, F.size("words"), F.lit(parity), words)
+
+    both = F.array(alternate_words(0), alternate_words(1))
+    halves = labels.select("label", F.explode(both).alias("half"))
+    shared = join_many_to_one(halves, repeated_keys(halves, ["half"]), "half", "left_semi")
+    return labels.join(shared, "label", "left_semi")
+
+
+def _signatures(labels: DataFrame) -> DataFrame:
     """A row per label, word and way to write that word in full or with one letter left out."""
+    # `wording` combines the words' hashes by XOR, so XOR also takes any one of them out again.
+    hashes = F.transform("words", lambda word, index: F.xxhash64(index, word))
+    wording = F.aggregate(hashes, F.xxhash64(*_COLUMN), lambda total, one: total.bitwiseXOR(one))
     word, index = F.col("word"), F.col("index")
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, 1)
-    )
-    spellings = F.when(word.rlike(_SPELLABLE_WORD), F.array_append(shortened, word)).otherwise(
-        F.array(word)
-    )
-    other_words = F.filter("words", lambda _, at: at != index)
+    other_words = F.col("wording").bitwiseXOR(F.xxhash64(index, word))
+    # Leaving out the position after the last letter gives the word in full.
+    first_position = F.when(word.rlike(_ORDINARY_WORD), 1).otherwise(F.length(word) + 1)
+    signature = F.xxhash64(other_words, index, F.overlay(word, F.lit(""), "position", 1))
+    kept = ["label", "row_count", "wording"]
     return (
-        labels.select("*", F.posexplode("words").alias("index", "word"))
-        .withColumn("context", F.xxhash64("source_table", "column_name", index, other_words))
-        .withColumn("spelling", F.explode(spellings))
-        .select(*labels.columns, F.xxhash64("context", "spelling").alias("signature"))
+        labels.withColumn("wording", wording)
+        .select(*kept, F.posexplode("words").alias("index", "word"))
+        .withColumn("position", F.explode(F.sequence(first_position, F.length(word) + 1)))
+        .select(*kept, signature.alias("signature"))
     )

@@ -14,6 +14,8 @@ from renewlens.operators.skew import join_many_to_one
 from renewlens.reports.tally import has_outcome
 from renewlens.session import checkpoint
 
+_LOG_ORDER = ("changed_at", "change_id")
+
 
 def retention_curve(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     """The loss rate of decided renewals per year of tenure, and the share that lasts so long."""
@@ -74,15 +76,13 @@ def pending_backlog(renewals: DataFrame, changes: DataFrame) -> DataFrame:
     `resolved` count the day's moves into and out of pending; unknown customers are ignored.
     """
     is_pending = F.col("prospectoutcome").eqNullSafe(rules.PENDING).cast("int").alias("is_pending")
-    due = renewals.select("coref", F.zeroifnull("price").alias("price"), is_pending)
-    logged = classify(usable_changes(changes)).select("coref", "changed_at", "change_id", is_pending)
+    due = checkpoint(renewals.select("coref", F.zeroifnull("price").alias("price"), is_pending))
+    logged = classify(usable_changes(changes)).select("coref", *_LOG_ORDER, is_pending)
     # Undated, a customer's renewal row sorts before its changes and serves as their starting point.
     states = join_many_to_one(logged, due.drop("is_pending"), "coref").unionByName(
         due, allowMissingColumns=True
     )
-    steps = with_next(
-        checkpoint(states), ["coref"], ["changed_at", "change_id"], ["changed_at", "is_pending"]
-    )
+    steps = with_next(checkpoint(states), ["coref"], _LOG_ORDER, ["changed_at", "is_pending"])
     opening = F.struct(
         F.lit(None).cast("date").alias("change_date"),
         F.when(F.col("changed_at").isNull(), F.col("is_pending")).alias("move"),
@@ -116,7 +116,6 @@ def _with_next_change(changes: DataFrame, *details: str) -> DataFrame:
     Copies of a change sort side by side, so keeping the last of them removes the repeats without
     a shuffle of its own.
     """
-    order = ["changed_at", "change_id"]
-    fields = [*order, *details]
-    steps = with_next(changes.select("coref", *fields), ["coref"], order, fields)
+    fields = [*_LOG_ORDER, *details]
+    steps = with_next(changes.select("coref", *fields), ["coref"], _LOG_ORDER, fields)
     return steps.where(~F.col("next.change_id").eqNullSafe(F.col("change_id")))

@@ -145,9 +145,12 @@ def clv_concentration(live: DataFrame, slices: int = 100) -> DataFrame:
         lifetime_value=F.sum("value").cast(LIFETIME_VALUE),
     )
     value = F.sum("lifetime_value")
+    # These windows see one row per slice.
     overall, so_far = value.over(Window.partitionBy()), value.over(Window.orderBy("slice"))
-    return totals.withColumns(
-        {"pct_of_value": percent("lifetime_value", overall), "cumulative_pct": percent(so_far, overall)}
+    return totals.select(
+        "*",
+        percent("lifetime_value", overall).alias("pct_of_value"),
+        percent(so_far, overall).alias("cumulative_pct"),
     )
 
 

@@ -65,9 +65,10 @@ def rebanding_impact(
 
     Revenue covers the `comparable` customers only: those with a price both before and after.
     """
+    implied = band_from_employees(F.col("employees"), bands)
     moves = summarize(
         renewals,
-        [F.col("band").alias("current"), band_from_employees(F.col("employees"), bands).alias("band")],
+        [F.col("band").alias("current"), implied.alias("band")],
         customers=F.count("*"),
         priced=F.count("price"),
         revenue=F.sum("price"),

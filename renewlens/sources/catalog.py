@@ -37,9 +37,10 @@ def recreate_namespace(
 
 def _require_own(spark: SparkSession, namespace: str, tables: Sequence[Table]) -> None:
     expected = {(table.name, "EXTERNAL") for table in tables}
-    found = {(t.name, t.tableType) for t in spark.catalog.listTables(namespace) if not t.isTemporary}
+    listed = spark.catalog.listTables(namespace)
+    found = {(table.name, table.tableType) for table in listed if not table.isTemporary}
     if spark.catalog.getDatabase(namespace).description != _OWNERSHIP_NOTE or found - expected:
-        raise ValueError(f"The namespace {namespace} is used for more than staging; choose another.")
+        raise ValueError(f"The namespace {namespace} has other uses; choose another for staging.")
 
 
 def _new_home(data_dir: str) -> str:

@@ -12,15 +12,19 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from renewlens.functions.labels import first_match
-from renewlens.sources.schemas import EXTRACT_LINES, EXTRACTS
+from renewlens.sources.schemas import EXTRACT_LINES, EXTRACTS, REJECTED_LINES, Table
 from renewlens.sources.tables import stream_path, stream_reader
 
 # A quoted field with its inner quotes doubled, or a field without quotes. Possessive repeats keep
 # matching linear and off the stack, however long the line.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# No line holds a line end, so only an unquoted empty field becomes null and "" stays empty text.
-_CSV_OPTIONS = {"escape": '"', "nullValue": "\n"}
+# from_csv drops the first of these characters, and lets the second spill into the next line that
+# it parses. The rare line with either is cut up by pattern instead.
+_RESERVED = (chr(0), chr(0xFFFF))
+
+# With a null marker that the parser never meets, "" stays empty text and only nothing is null.
+_CSV_OPTIONS = {"escape": '"', "nullValue": _RESERVED[0]}
 
 
 def read_lines(spark: SparkSession, delivery: str, encoding: str = "UTF-8") -> DataFrame:
@@ -65,6 +69,12 @@ def rejects(lines: DataFrame) -> DataFrame:
     return lines.where(~is_skipped() & ~is_loadable())
 
 
+def staging_tables(lines: DataFrame) -> list[tuple[Table, DataFrame]]:
+    """Each staging table, `rejected_lines` included, with the rows that the lines give it."""
+    loaded = [(table, records(lines, extract)) for extract, table in EXTRACTS.items()]
+    return [*loaded, (REJECTED_LINES, rejects(lines))]
+
+
 def _is_line_table(delivery: str) -> bool:
     return delivery.rstrip("/").endswith(".parquet")
 
@@ -96,13 +106,12 @@ def _fits(extract: str) -> Column:
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    # from_csv reserves two characters: it drops U+0000, and U+FFFF spills into the next line it
-    # parses. The rare line with either is cut up by pattern instead.
     line = F.col("line_text")
-    has_reserved = line.contains(chr(0)) | line.contains(chr(0xFFFF))
+    has_reserved = line.contains(_RESERVED[0]) | line.contains(_RESERVED[1])
+    record = F.from_csv(F.when(~has_reserved, line), schema.simpleString(), _CSV_OPTIONS)
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     parsed = lines.select(
-        F.from_csv(F.when(~has_reserved, line), schema.simpleString(), _CSV_OPTIONS).alias("record"),
+        record.alias("record"),
         F.when(has_reserved, F.transform(fields, _unquote)).alias("fields"),
     )
     return parsed.select(

@@ -147,17 +147,20 @@ class Store:
         published = self._published()
         needed, written_whole = set(), set()
         for release in reversed(published):
-            entries = files.list_names(self.spark, f"{self.root}/{release}")
-            tables = {name.removesuffix(".parquet") for name in entries if name.endswith(".parquet")}
+            names = files.list_names(self.spark, f"{self.root}/{release}")
+            tables = {name.removesuffix(".parquet") for name in names if name.endswith(".parquet")}
             if {name.removesuffix(_UPSERTS) for name in tables} - written_whole:
                 needed.add(release)
             written_whole |= tables
-        releases = filter(_RELEASE_NAME.fullmatch, files.list_names(self.spark, self.root))
-        finished = (name for name in releases if _number(name) <= _last_number(published))
+        newest = _last_number(published)
+        finished = (name for name in self._releases_in(self.root) if _number(name) <= newest)
         return self._paths([name for name in finished if name not in needed])
 
     def _published(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/_published")
+        return self._releases_in(f"{self.root}/_published")
+
+    def _releases_in(self, folder: str) -> list[str]:
+        return list(filter(_RELEASE_NAME.fullmatch, files.list_names(self.spark, folder)))
 
     def _paths(self, names: list[str]) -> list[str]:
         return [f"{self.root}/{name}" for name in names]

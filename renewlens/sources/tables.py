@@ -33,7 +33,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes `files_per_batch` new files at a time, or all of them."""
-    reader = spark.readStream
+    # By default Spark ignores a file that is dated a week or more before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -96,7 +96,8 @@ def start_revenue_at_risk(
         if release.has(_LEDGER):
             ledger = release.read(_LEDGER)
         else:
-            ledger = _post(release.write(TRACKED_RENEWALS, Book(spark, data_dir).renewals), _entry(1))
+            opening = release.write(TRACKED_RENEWALS, Book(spark, data_dir).renewals)
+            ledger = _post(opening, _entry(1))
         revised = revised_renewals(release.read(TRACKED_RENEWALS), latest_changes(changes))
         moves = _post(
             release.upsert(TRACKED_RENEWALS, revised),

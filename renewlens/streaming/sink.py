@@ -17,11 +17,11 @@ class Pace:
 
     It looks for new files `every` interval, such as "5 minutes". Without one it catches up with
     the files already there and stops, which suits a scheduler. Either way it resumes where it
-    left off.
+    left off. `files_per_batch` cuts a large backlog into steps that are each saved.
     """
 
     every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
     def writer(self, rows: DataFrame, progress_dir: str) -> DataStreamWriter:
         """A writer at this pace that saves its progress in `progress_dir`."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from renewlens.operators.aggregates import summarize
-from renewlens.sources.delivery import is_loadable, is_skipped, records, rejects, stream_lines
-from renewlens.sources.schemas import EXTRACTS, LONG, REJECTED_LINES, TEXT, Table, columns
+from renewlens.sources.delivery import is_loadable, is_skipped, staging_tables, stream_lines
+from renewlens.sources.schemas import LONG, TEXT, Table, columns
 from renewlens.sources.store import Store
 from renewlens.streaming.sink import CATCH_UP, Pace, upsert_batches
 
@@ -44,12 +44,10 @@ def start_staging(
     other streams and the batch jobs can read. It is also a store with the table `file_loads`.
     """
     lines = stream_lines(spark, delivery, pace.files_per_batch, encoding)
-    contents = [(table, records(lines, extract)) for extract, table in EXTRACTS.items()]
-    contents.append((REJECTED_LINES, rejects(lines)))
     appends = [
         pace.writer(rows, f"{output_dir}/_progress_{table.name}").start(
             table.path_in(output_dir), "parquet"
         )
-        for table, rows in contents
+        for table, rows in staging_tables(lines)
     ]
     return [*appends, upsert_batches(file_loads(lines), Store(spark, output_dir), FILE_LOADS, pace)]

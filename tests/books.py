@@ -162,7 +162,8 @@ def _delivery(tables) -> list[dict]:
 
 def _changes(pick: random.Random) -> list[dict]:
     start = datetime(2021, 1, 1, tzinfo=timezone.utc)
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=20)]
+    day = timedelta(days=1)
+    delays = [timedelta(0), day, day + timedelta(microseconds=1), 20 * day]
     changes = []
     for change_id in pick.sample(range(-50, 950), 300):
         moment = start + timedelta(hours=12 * pick.randrange(9), microseconds=-pick.randrange(2))

@@ -9,7 +9,8 @@ from tests.support import frame, table_frame, tuples
 
 
 def by_customer(rows, *columns):
-    return {row[0]: row[1] if len(row) == 2 else row[1:] for row in tuples(rows.select("coref", *columns))}
+    found = tuples(rows.select("coref", *columns))
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
 
 
 def test_clean_tables_have_their_declared_schemas(make_book):
@@ -51,7 +52,8 @@ def test_each_live_preference_outranks_the_next(make_book):
         for coref, pair in contests.items()
         for package, values in zip(("winner", "loser"), pair)
     ]
-    assert by_customer(make_book(raw_live=rows).live, "package") == dict.fromkeys(contests, "winner")
+    survivors = make_book(raw_live=rows).live
+    assert by_customer(survivors, "package") == dict.fromkeys(contests, "winner")
 
 
 def test_tenure_and_renewal_date_are_filled_from_the_whole_extract(make_book):
@@ -71,7 +73,8 @@ def test_tenure_and_renewal_date_are_filled_from_the_whole_extract(make_book):
 
 
 def test_bands_come_from_the_product_and_band_c_is_split(make_book):
-    expected = {("Plan Bond B", "3"): "Band B", ("Plan Band C2", "1"): "Band C2", ("Solo", "1"): "Solo"}
+    expected = {("Plan Bond B", "3"): "Band B", ("Plan Band C2", "1"): "Band C2"}
+    expected |= {("Solo", "1"): "Solo"}
     expected |= {("Plan Band C", size): "Band C1" for size in ("4", "10", "16", "many")}
     expected |= {("Plan Band C", size): "Band C2" for size in ("11", "15")}
     rows = [{"coref": repr(key), "product": key[0], "employees": key[1]} for key in expected]

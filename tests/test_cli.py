@@ -16,10 +16,11 @@ def test_list_describes_every_query_in_one_line(capsys):
 
 
 def test_a_query_takes_parameters_and_can_be_written(spark, awkward_dir, tmp_path):
-    main(["query", "top_customers_by_clv", awkward_dir, "--set", "k=3", "--output", f"{tmp_path}/top"])
+    query = ["query", "top_customers_by_clv", awkward_dir]
+    main([*query, "--set", "k=3", "--output", f"{tmp_path}/top"])
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
     with pytest.raises(SystemExit, match="are: k"):
-        main(["query", "top_customers_by_clv", awkward_dir, "--set", "band=A"])
+        main([*query, "--set", "band=A"])
 
 
 def test_the_jobs_chain_from_csv_files_to_scores(spark, awkward_dir, tmp_path, capsys):

@@ -57,8 +57,8 @@ def test_money_drops_the_prefix_and_commas(spark):
 
 
 def test_flags_narrow_to_one_character(spark):
-    cases = {"Y": "Y", "y  ": "y", "": " ", "  ": " ", "😀": "😀", "Yes": None, " Y": None, None: None}
-    check(spark, parse_flag, "text string", cases)
+    cases = {"Y": "Y", "y  ": "y", "": " ", "  ": " ", "😀": "😀"}
+    check(spark, parse_flag, "text string", cases | dict.fromkeys(["Yes", " Y", None]))
 
 
 def test_blank_text_is_missing_rather_than_unreadable(spark):

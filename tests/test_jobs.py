@@ -18,6 +18,8 @@ from renewlens.sources.tables import SchemaMismatch
 from tests import books
 from tests.support import assert_matches_sql, bag, frame, tuples
 
+PRICES_ONLY = [clean_layer.PRICES]
+
 
 def test_every_stored_table_and_report_matches_its_sql(spark, awkward_dir, tmp_path):
     clean = clean_layer.build_clean_layer(spark, awkward_dir, f"{tmp_path}/clean")
@@ -50,10 +52,21 @@ def test_cleaning_reports_what_it_could_not_read_or_match(spark, make_book, tmp_
     assert tuples(clean.read(clean_layer.ORPHAN_RENEWALS)) == [("b", None)]
 
 
+def test_strict_cleaning_accepts_blanks_but_no_unreadable_value(spark, make_book, tmp_path):
+    def clean(price):
+        data_dir = make_book(raw_prices=[{"band": "Band H", "price": price}]).data_dir
+        clean_layer.build_clean_layer(spark, data_dir, str(tmp_path), PRICES_ONLY, strict=True)
+
+    clean(" ")
+    with pytest.raises(DataQualityError, match="On request"):
+        clean("On request")
+    assert Store(spark, str(tmp_path)).last_number() == 1
+
+
 def test_a_staged_table_without_its_columns_stops_the_job(spark, tmp_path):
     frame(spark, "band string, cost string", []).write.parquet(f"{tmp_path}/raw_prices.parquet")
     with pytest.raises(SchemaMismatch, match="cost"):
-        clean_layer.build_clean_layer(spark, str(tmp_path), f"{tmp_path}/clean", [clean_layer.PRICES])
+        clean_layer.build_clean_layer(spark, str(tmp_path), f"{tmp_path}/clean", PRICES_ONLY)
 
 
 def test_no_table_is_published_if_one_fails_verification(spark, awkward_dir, tmp_path):

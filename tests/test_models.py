@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from renewlens import Book
 from renewlens.models import churn, queries
-from renewlens.models.accounts import SEGMENT_MEASURES, customer_segments
+from renewlens.models.accounts import SEGMENT_MEASURES, customer_segments, tenure_anchoring_fit
 from renewlens.models.bands import BANDS, band_model
 from renewlens.sources.schemas import CLEAN_LIVE, CLEAN_RENEWALS, CLEAN_SUPPLEMENTAL
 from tests.support import table_frame, tuples
@@ -63,7 +63,8 @@ def test_forecast_weighs_pending_revenue_by_the_chance_of_keeping_it(scores):
     for row in scores.where("prospectoutcome = 'Pending'").collect():
         expected[row.band] += float(row.price or 0) * (1 - row.loss_probability)
     for row in churn.revenue_forecast(scores).collect():
-        assert float(row.expected_kept_revenue) == pytest.approx(expected.pop(row.band, 0), abs=0.01)
+        kept = expected.pop(row.band, 0)
+        assert float(row.expected_kept_revenue) == pytest.approx(kept, abs=0.01)
     assert not expected
 
 
@@ -107,15 +108,24 @@ def test_band_model_is_the_best_of_all_rising_assignments(spark, seed):
 def test_band_model_loses_little_when_it_must_pool_counts(spark):
     n = F.col("id")
     index = F.when(n % 5 == 0, n % 8).otherwise(F.floor(n / 2501)).cast("int")
-    renewals = spark.range(20_000).select((n + 1).alias("employees"), F.lit(list(BANDS))[index].alias("band"))
+    rows = spark.range(20_000).select(n + 1, F.lit(list(BANDS))[index]).toDF("employees", "band")
     exact, pooled = (
-        band_model(renewals, max_candidates=limit).agg(F.count("*"), F.sum("agreeing")).first()
+        band_model(rows, max_candidates=limit).agg(F.count("*"), F.sum("agreeing")).first()
         for limit in (20_000, 2_000)
     )
     assert pooled[0] == exact[0] == 20_000
     assert 0.99 * exact[1] <= pooled[1] <= exact[1]
 
 
+def test_a_constant_column_leaves_the_fit_undefined_however_rows_are_spread(spark):
+    n = F.col("id")
+    rows = spark.range(49 * 8, numPartitions=8).select(F.lit("b"), F.sign(n + 1).cast("int"), n)
+    flat_x = tenure_anchoring_fit(rows.toDF("band", "noofanchorings", "tenure"))
+    flat_y = tenure_anchoring_fit(rows.toDF("band", "tenure", "noofanchorings"))
+    assert tuples(flat_x) == [("b", 392, None, None, None)]
+    assert tuples(flat_y) == [("b", 392, 0.0, 1.0, None)]
+
+
 def test_segments_are_tight_and_all_used(book):
     rows = customer_segments(book.live).toPandas().merge(book.live.toPandas())
     complete = rows[list(SEGMENT_MEASURES)].notna().all(axis="columns")

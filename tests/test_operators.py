@@ -43,7 +43,8 @@ def test_modest_keys_are_not_hot(lopsided):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, lopsided, small_keys_are_hot, how):
     one = spark.range(0, 500, 2).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
-    assert bag(skew.join_many_to_one(lopsided, one, "key", how)) == bag(lopsided.join(one, "key", how))
+    salted = skew.join_many_to_one(lopsided, one, "key", how)
+    assert bag(salted) == bag(lopsided.join(one, "key", how))
 
 
 def test_salted_join_spreads_hot_keys(spark, lopsided, small_keys_are_hot):
@@ -71,7 +72,8 @@ def test_numbering_and_sorting_spread_even_exact_copies(spark, small_keys_are_ho
 
 def test_next_row_equals_lead(lopsided, small_keys_are_hot):
     lead = F.lead(F.struct("value")).over(Window.partitionBy("key").orderBy("value"))
-    assert bag(with_next(lopsided, ["key"], ["value"], ["value"])) == bag(lopsided.select("*", lead))
+    paired = with_next(lopsided, ["key"], ["value"], ["value"])
+    assert bag(paired) == bag(lopsided.select("*", lead))
 
 
 @pytest.mark.parametrize("size", [0, 3, 10, 23, 1004])

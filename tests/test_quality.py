@@ -50,13 +50,14 @@ def test_labels_that_merely_look_alike_are_left_alone(spark):
 
 
 def test_a_slip_at_the_end_of_a_long_note_is_found(spark):
-    note = "awaiting résumé copy " * 100
+    note = "awaiting résumé copy " * 10_000
     found = proposals(spark, audit={note + "signed": 50, note + "singed": 1, note + "lost": 1})
     assert found == {note + "singed": (note + "signed", "spelling")}
 
 
 def test_the_known_slips_in_the_sample_are_found(spark, sample_dir):
-    found = dict(tuples(queries.spelling_variants(spark, sample_dir).select("raw_value", "proposed_value")))
+    variants = queries.spelling_variants(spark, sample_dir)
+    found = dict(tuples(variants.select("raw_value", "proposed_value")))
     assert found["Bond B"] == "Band B"
     assert found["vetting"] == "Vetting"
     assert not found.keys() & {"Band H", "Band C", "Need time to consider - 45 days"}

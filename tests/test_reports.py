@@ -91,18 +91,17 @@ def test_a_band_without_value_objections_has_a_zero_count_and_null_revenue(spark
 
 
 def test_circumstantial_shares_count_won_cases_in_the_divisor(spark):
-    case = {"prospectstatus": "Outside UK", "prospectstatus_category": "Circumstantial", "price": 80}
-    rows = [{**case, "prospectoutcome": outcome} for outcome in ("Won", "Lost")]
+    case = {"prospectstatus": "Outside UK", "prospectstatus_category": "Circumstantial"}
+    rows = [{**case, "prospectoutcome": outcome, "price": 80} for outcome in ("Won", "Lost")]
     tally = tally_renewals(table_frame(spark, CLEAN_RENEWALS, rows))
     assert tuples(reasons.circumstantial_by_status(tally)) == [("Outside UK", 1, 50.0, 80, 50.0)]
 
 
 def test_renewal_rate_is_null_without_any_renewal(spark):
-    outcome = {"a": "Won", "b": "Lost", "c": "Lost"}
-    flag = {"a": "Y", "b": "Y", "c": "N"}
+    cases = [("a", "Won", "Y"), ("b", "Lost", "Y"), ("c", "Lost", "N")]
+    rows = [dict(zip(("coref", "prospectoutcome", "ssipmember"), case)) for case in cases]
     tally = segments.tally_segments(
-        table_frame(spark, CLEAN_RENEWALS, [{"coref": c, "prospectoutcome": outcome[c]} for c in flag]),
-        table_frame(spark, CLEAN_SUPPLEMENTAL, [{"coref": c, "ssipmember": flag[c]} for c in flag]),
+        table_frame(spark, CLEAN_RENEWALS, rows), table_frame(spark, CLEAN_SUPPLEMENTAL, rows)
     )
     assert set(tuples(segments.ssip_renewal_rate(tally))) == {("Y", 2, 50.0), ("N", 1, None)}
     assert ("Y", "Won", 1, 100.0) in tuples(segments.ssip_renewal_rate(tally, by_outcome=True))
@@ -111,11 +110,12 @@ def test_renewal_rate_is_null_without_any_renewal(spark):
 def test_the_cube_counts_a_customer_in_two_sectors_once_in_their_total(spark):
     lost = [{"coref": coref, "prospectoutcome": "Lost", "price": 10} for coref in "abc"]
     sectors = [("a", "Roofing"), ("a", "Joinery"), ("b", "Roofing"), ("c", "Roofing")]
+    clients = [{"coref": coref, "industrysector": sector} for coref, sector in sectors]
     cube = segments.churn_cube(
-        table_frame(spark, CLEAN_RENEWALS, lost),
-        table_frame(spark, CLEAN_SUPPLEMENTAL, [{"coref": c, "industrysector": s} for c, s in sectors]),
+        table_frame(spark, CLEAN_RENEWALS, lost), table_frame(spark, CLEAN_SUPPLEMENTAL, clients)
     )
-    cells = cube.where("rolled_up IN (13, 15)").select("industrysector", "customers", "lost_revenue")
+    by_sector_or_overall = cube.where("rolled_up IN (13, 15)")
+    cells = by_sector_or_overall.select("industrysector", "customers", "lost_revenue")
     assert set(tuples(cells)) == {("Roofing", 3, 30), ("Joinery", 1, 10), (None, 3, 30)}
 
 
@@ -180,8 +180,8 @@ def test_customer_estimates_are_within_five_percent(spark, sample_dir, awkward_d
     large = spark.range(600_000).select((F.col("id") % 200_000).cast("string").alias("coref"))
     rows = Book(spark, sample_dir).supplemental.union(Book(spark, awkward_dir).supplemental)
     rows = rows.unionByName(large, allowMissingColumns=True)
-    by = ["industrysector", "companytype"]
-    exact = {r[:2]: r[2:] for r in tuples(rows.groupBy(by).agg(F.count("*"), F.count_distinct("coref")))}
+    groups = rows.groupBy("industrysector", "companytype")
+    exact = {r[:2]: r[2:] for r in tuples(groups.agg(F.count("*"), F.count_distinct("coref")))}
     estimates = {r[:2]: r[2:] for r in tuples(segments.approx_customers_by_segment(rows))}
     assert estimates.keys() == exact.keys()
     for segment, (client_rows, customers) in exact.items():
@@ -191,13 +191,14 @@ def test_customer_estimates_are_within_five_percent(spark, sample_dir, awkward_d
 def test_percentile_estimates_are_real_totals_of_nearly_the_right_rank(
     spark, test_data, awkward_dir
 ):
-    vast = {"coref": "v", "subsidiarytype": "V", "price": Decimal("99999999.99"), "tenure": 2**31 - 1}
+    vast = {"subsidiarytype": "Vast", "price": Decimal("99999999.99"), "tenure": 2**31 - 1}
     for live in (
         Book(spark, str(test_data / "sf0.1")).live,
         Book(spark, awkward_dir).live.union(table_frame(spark, CLEAN_LIVE, [vast])),
     ):
         totals = defaultdict(list)
-        for kind, total in tuples(lifetime.rolled_up_clv(live).select("subsidiarytype", lifetime.TOTAL_CLV)):
+        valued = lifetime.rolled_up_clv(live).select("subsidiarytype", lifetime.TOTAL_CLV)
+        for kind, total in tuples(valued):
             if total is not None:
                 totals[kind].append(total)
         estimates = tuples(lifetime.approx_clv_percentiles(live))

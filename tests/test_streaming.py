@@ -107,7 +107,8 @@ def test_staging_takes_each_line_once_across_restarts(spark, tmp_path, monkeypat
     crash_while_publishing(monkeypatch, start, after_marker=True)
     await_all(*start())
 
-    assert_matches_sql(Store(spark, output_dir).read(FILE_LOADS), sql.STREAM_STAGE_EXTRACTS, data_dir)
+    loads = Store(spark, output_dir).read(FILE_LOADS)
+    assert_matches_sql(loads, sql.STREAM_STAGE_EXTRACTS, data_dir)
     delivered = read_lines(spark, delivery)
     assert bag(read_table(spark, output_dir, schemas.REJECTED_LINES)) == bag(rejects(delivered))
     for extract, table in schemas.EXTRACTS.items():
