@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.aggregates import summarize
-from renewlens.session import checkpoint, run_concurrently
+from renewlens.session import materialize, run_concurrently
 
 SEGMENT_MEASURES = ("price", "tenure", "noofanchorings")
 
@@ -47,7 +47,7 @@ def customer_segments(
     measure gets none. Accounts with equal measures enter the fit as one weighted point, so the
     iterations run over far fewer rows than the table has.
     """
-    accounts = checkpoint(live.select("coref", *(F.col(m).cast("double") for m in measures)))
+    accounts = materialize(live.select("coref", *(F.col(m).cast("double") for m in measures)))
     complete = accounts.dropna(subset=list(measures))
     scales = complete.agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in measures)).first()
     if scales[0][0] is None:
@@ -57,7 +57,7 @@ def customer_segments(
     weighted = summarize(complete, measures, weight=F.count("*")).select(
         array_to_vector(F.array(*point)).alias("features"), "weight"
     )
-    centres = _fit_centres(checkpoint(weighted), k)
+    centres = _fit_centres(materialize(weighted), k)
     return accounts.select("coref", _nearest(point, centres).alias("segment"))
 
 
@@ -67,7 +67,7 @@ def _fit_centres(weighted: DataFrame, k: int) -> list[list[float]]:
     if len(points) <= k:
         return sorted(point.features.toArray().tolist() for point in points)
     starts = [
-        KMeans(k=k, weightCol="weight", initSteps=k, maxIter=100, seed=seed)
+        KMeans(k=k, weightCol="weight", initSteps=k, maxIter=100, tol=0.01, seed=seed)
         for seed in range(_KMEANS_STARTS)
     ]
     models = run_concurrently(weighted.sparkSession, [partial(s.fit, weighted) for s in starts])

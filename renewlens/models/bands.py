@@ -10,7 +10,7 @@ from renewlens import rules
 from renewlens.functions.labels import Ranges, bucketize, first_match
 from renewlens.operators.aggregates import summarize
 from renewlens.operators.ordering import equal_buckets
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 BANDS = tuple(rules.EMPLOYEE_BANDS)
 
@@ -29,7 +29,7 @@ def band_model(
     """
     sized = renewals.where((F.col("employees") >= 1) & F.col("band").isin(*bands))
     tallies = {f"in_band_{i}": F.count_if(F.col("band") == band) for i, band in enumerate(bands)}
-    sizes = checkpoint(summarize(sized, ["employees"], customers=F.count("*"), **tallies))
+    sizes = materialize(summarize(sized, ["employees"], customers=F.count("*"), **tallies))
 
     candidates = sizes.drop("customers").take(max_candidates + 1)
     if len(candidates) > max_candidates:

@@ -18,7 +18,7 @@ from renewlens.functions.numbers import REVENUE
 from renewlens.operators.aggregates import summarize
 from renewlens.reports.segments import COMPANY_ATTRIBUTES
 from renewlens.reports.tally import has_outcome
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 # Free-text attributes are hashed to this many levels, so no vocabulary has to be gathered.
 _ATTRIBUTE_LEVELS = 256
@@ -43,7 +43,7 @@ def score_renewals(
     outputs = ["coref", "band", "price", "prospectoutcome", "label", "data_split"]
     features = [value.alias(name) for name, value in {**numbers, **levels}.items()]
     prospects = _labelled(renewals).join(_company_facts(supplemental), "coref", "left")
-    examples = checkpoint(prospects.select(*outputs, *features))
+    examples = materialize(prospects.select(*outputs, *features))
     train = examples.where(F.col("data_split") == "train")
     probability = _fit(train, list(numbers), list(levels), shrinkage)
     return examples.select(*outputs, probability.alias("loss_probability"))
@@ -98,7 +98,7 @@ def _fit(train: DataFrame, numbers: Sequence[str], levels: Sequence[str], ridge:
     The features are coarse, so many customers share them. The optimiser's passes go over the
     weighted combinations, whose number levels off as the table grows.
     """
-    cells = checkpoint(summarize(train, ["label", *numbers, *levels], weight=F.count("*")))
+    cells = materialize(summarize(train, ["label", *numbers, *levels], weight=F.count("*")))
     decided, lost = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if not lost or lost == decided:
         # With one outcome or none there is nothing to tell apart; use the smoothed loss rate.

@@ -27,6 +27,17 @@ def keep_lowest(rows: DataFrame, keys: Sequence[str], criteria: Sequence[Column]
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first delivers it; for update mode.
+
+    A streaming `dropDuplicates` would shuffle all copies of a row to one task. An aggregation
+    merges them before the shuffle, and a row is new if all its copies share one batch time.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their `row_count`."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)

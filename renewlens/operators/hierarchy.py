@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.skew import find_hot_keys, hot_key_rows, salted_join
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 
 def with_roots(nodes: DataFrame, key: str, parent: Column) -> DataFrame:
@@ -17,7 +17,7 @@ def with_roots(nodes: DataFrame, key: str, parent: Column) -> DataFrame:
     over that parent's progress doubles the distance covered, so a chain of n links takes about
     log2(n) passes. Only parents take part in the passes; one last step serves all the leaves.
     """
-    start = checkpoint(
+    start = materialize(
         nodes.withColumns({"root": F.col(key), "depth": F.lit(0).cast("long"), "_ahead": parent})
     )
     named = start.select(F.col("_ahead").alias(key)).distinct()
@@ -42,7 +42,7 @@ def _climb_to_the_top(nodes: DataFrame, key: str) -> DataFrame:
     """
     climbing_before = None
     while True:
-        nodes = checkpoint(nodes)
+        nodes = materialize(nodes)
         climbing = _climbing(nodes).count()
         if climbing in (0, climbing_before):
             return nodes

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from renewlens.operators.joins import join_null_safe
 from renewlens.operators.skew import find_hot_keys
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 Order = Sequence[Column | str]
 
@@ -25,10 +25,10 @@ def with_position(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame,
     """Number all rows from 0 in the given order; also returns how many there are.
 
     Rows are range-partitioned and numbered within each partition, then shifted by the sizes of
-    the partitions before theirs. Only those sizes are collected. The checkpoint pins the range
+    the partitions before theirs. Only those sizes are collected. Storing the rows pins the range
     boundaries, which Spark would otherwise draw anew for each use.
     """
-    indexed = checkpoint(
+    indexed = materialize(
         _with_origin(rows)
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)

@@ -9,7 +9,7 @@ from renewlens.book import Book
 from renewlens.cleaning.changes import latest_changes, revised_renewals
 from renewlens.cleaning.live import changed_accounts
 from renewlens.quality.goals import LIVE_GOALS, enforce
-from renewlens.session import checkpoint, run_concurrently
+from renewlens.session import materialize, run_concurrently
 from renewlens.sources.schemas import CLEAN_LIVE, RAW_LIVE_DELTA, RENEWAL_CHANGES, TRACKED_RENEWALS
 from renewlens.sources.store import Store
 from renewlens.sources.tables import check_columns, read_table
@@ -36,7 +36,7 @@ def merge_status_changes(spark: SparkSession, data_dir: str, clean_dir: str) ->
     The latest changes of customers who aren't in that table go to `unknown_customer_changes`.
     Returns the renewals that were updated.
     """
-    latest = checkpoint(latest_changes(read_table(spark, data_dir, RENEWAL_CHANGES)))
+    latest = materialize(latest_changes(read_table(spark, data_dir, RENEWAL_CHANGES)))
     with Store(spark, clean_dir).publish() as release:
         renewals = release.read(TRACKED_RENEWALS)
         unknown = latest.join(renewals, "coref", "left_anti")

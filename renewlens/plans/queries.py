@@ -1,4 +1,7 @@
-"""The batch jobs as one-off queries: each runs in a new workspace and returns what it stored."""
+"""The batch jobs as one-off queries: each runs in a new workspace and returns what it stored.
+
+Those that stage a delivery use a namespace of their own, so as to leave the regular one alone.
+"""
 
 from collections.abc import Mapping
 
@@ -25,7 +28,8 @@ _CONTROL_COLUMNS = {
 def stage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivery in `extract_lines`; one row per loaded record or rejected line."""
     delivery = schemas.EXTRACT_LINES.path_in(data_dir)
-    return staging.staged_lines(staging.stage_delivery(spark, delivery, new_workspace(spark)))
+    staged = staging.stage_delivery(spark, delivery, new_workspace(spark), "renewlens_trial_stage")
+    return staging.staged_lines(staged)
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,8 @@ def renewal_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything on the delivery in `extract_lines`; returns the revenue lost per band."""
     delivery = schemas.EXTRACT_LINES.path_in(data_dir)
-    return refresh(spark, delivery, new_workspace(spark))["lost_revenue_by_band"]
+    reports = refresh(spark, delivery, new_workspace(spark), "renewlens_trial_refresh")
+    return reports["lost_revenue_by_band"]
 
 
 def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from renewlens.operators.aggregates import summarize
 from renewlens.operators.dedup import repeated_keys
 from renewlens.operators.skew import join_many_to_one
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 # The staged columns that hold labels from a fixed vocabulary.
 LABEL_COLUMNS = {
@@ -41,13 +41,13 @@ def spelling_variants(label_counts: DataFrame, dominance: int = 5) -> DataFrame:
     near-identical labels share a signature, and each signature keeps only its commonest label.
     The work is linear in the length of the labels, pasted notes included.
     """
-    labels = checkpoint(label_counts).withColumns(
+    labels = materialize(label_counts).withColumns(
         {
             "label": F.xxhash64(*_COLUMN, "raw_value"),
             "words": F.regexp_extract_all(F.lower("raw_value"), F.lit(r"[\p{L}\p{N}]+"), 0),
         }
     )
-    signed = checkpoint(_signatures(_with_a_lookalike(labels)))
+    signed = materialize(_signatures(_with_a_lookalike(labels)))
     commonest = summarize(
         signed, ["signature"], best=F.max(F.struct("row_count", "label", "wording"))
     )

@@ -12,7 +12,7 @@ from renewlens.operators.aggregates import summarize
 from renewlens.operators.ordering import with_next
 from renewlens.operators.skew import join_many_to_one
 from renewlens.reports.tally import has_outcome
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 _LOG_ORDER = ("changed_at", "change_id")
 
@@ -76,13 +76,13 @@ def pending_backlog(renewals: DataFrame, changes: DataFrame) -> DataFrame:
     `resolved` count the day's moves into and out of pending; unknown customers are ignored.
     """
     is_pending = F.col("prospectoutcome").eqNullSafe(rules.PENDING).cast("int").alias("is_pending")
-    due = checkpoint(renewals.select("coref", F.zeroifnull("price").alias("price"), is_pending))
+    due = materialize(renewals.select("coref", F.zeroifnull("price").alias("price"), is_pending))
     logged = classify(usable_changes(changes)).select("coref", *_LOG_ORDER, is_pending)
     # Undated, a customer's renewal row sorts before its changes and serves as their starting point.
     states = join_many_to_one(logged, due.drop("is_pending"), "coref").unionByName(
         due, allowMissingColumns=True
     )
-    steps = with_next(checkpoint(states), ["coref"], _LOG_ORDER, ["changed_at", "is_pending"])
+    steps = with_next(materialize(states), ["coref"], _LOG_ORDER, ["changed_at", "is_pending"])
     opening = F.struct(
         F.lit(None).cast("date").alias("change_date"),
         F.when(F.col("changed_at").isNull(), F.col("is_pending")).alias("move"),

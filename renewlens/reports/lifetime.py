@@ -15,7 +15,7 @@ from renewlens.operators.distribution import histogram, mean, quantile
 from renewlens.operators.hierarchy import with_roots
 from renewlens.operators.joins import join_null_safe
 from renewlens.operators.ordering import equal_buckets
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 TOTAL_CLV = "total_customer_lifetime_value"
 
@@ -167,7 +167,7 @@ def approx_clv_percentiles(
         clv=F.percentile_approx(TOTAL_CLV, [pctile / 100 for pctile in pctiles], accuracy),
     )
     listed = sketched.select("subsidiarytype", "customers", F.inline(F.arrays_zip("pctile", "clv")))
-    estimates = checkpoint(listed.select("subsidiarytype", "pctile", "customers", "clv"))
+    estimates = materialize(listed.select("subsidiarytype", "pctile", "customers", "clv"))
     if estimates.where(F.abs("clv") >= _EXACT_AS_DOUBLE).isEmpty():
         return estimates
 

@@ -16,7 +16,7 @@ from renewlens.operators.dedup import repeated_keys
 from renewlens.operators.distribution import histogram, mean, quantile
 from renewlens.operators.skew import join_many_to_one
 from renewlens.reports.tally import customers, has_outcome, has_status, revenue, tally_renewals
-from renewlens.session import checkpoint
+from renewlens.session import materialize
 
 COMPANY_ATTRIBUTES = ("companytype", "industrysector", "ssipmember")
 
@@ -139,7 +139,7 @@ def churn_cube(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     row however many of its profiles fall there, so rows need not add up to their totals.
     """
     facts = ["band", "prospectoutcome", "price", *COMPANY_ATTRIBUTES]
-    profiles = checkpoint(
+    profiles = materialize(
         with_attributes(renewals, supplemental, COMPANY_ATTRIBUTES).select("coref", *facts)
     )
     # Only a customer with several profiles could be counted twice. All others lose their key and

@@ -15,7 +15,6 @@ T = TypeVar("T")
 # Tuning only: no result depends on these.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +23,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -48,20 +48,24 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="renewlens-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/renewlens-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, as a table in the shared folder that is safe from executor loss.
+
+    `DataFrame.checkpoint` would carry over the plan's size estimate, which squares with every
+    self-join in a loop. A written table has a true size, which Spark checks before broadcasting.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

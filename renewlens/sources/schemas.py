@@ -123,3 +123,37 @@ RENEWAL_CHANGES = Table(
         prospectoutcome=TEXT,
     ),
 )
+
+# Tables that the streams maintain.
+FILE_LOADS = Table(
+    "file_loads",
+    columns(
+        extract_name=TEXT, file_name=TEXT, loaded_rows=LONG, rejected_rows=LONG, skipped_lines=LONG
+    ),
+    key=("extract_name", "file_name"),
+)
+CLIENT_COUNTS = Table(
+    "client_counts", columns(coref=TEXT, clients=LONG, client_tier=TEXT), key=("coref",)
+)
+CURRENT_STATUSES = Table(
+    "current_statuses",
+    columns(
+        coref=TEXT,
+        change_id=LONG,
+        changed_at=TIMESTAMP,
+        prospectstatus=TEXT,
+        prospectstatus_category=TEXT,
+        prospectoutcome=TEXT,
+    ),
+    key=("coref",),
+)
+DAILY_OUTCOMES = Table(
+    "daily_outcomes",
+    columns(change_date=DATE, total=LONG, won=LONG, lost=LONG, pending=LONG, late=LONG),
+)
+
+# The tables that take upserts, by name.
+KEYED_TABLES = {
+    table.name: table
+    for table in (CLEAN_LIVE, CLEAN_RENEWALS, FILE_LOADS, CLIENT_COUNTS, CURRENT_STATUSES)
+}

@@ -26,7 +26,7 @@ from renewlens.operators.aggregates import stack
 from renewlens.operators.dedup import keep_best
 from renewlens.operators.joins import join_null_safe
 from renewlens.sources import files
-from renewlens.sources.schemas import Table
+from renewlens.sources.schemas import KEYED_TABLES, Table
 from renewlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,8 @@ class Snapshot:
             raise FileNotFoundError(f"No release up to {self.folder} holds {table.name}.")
         if not upserts:
             return read_table(self.spark, base, table)
+        if not table.key:
+            raise ValueError(f"{table.name} has upserts, so it must be read as a Table with a key.")
 
         parts = {folder: read_table(self.spark, folder, _upserts(table)) for folder in upserts}
         changed = stack(parts, "_release")
@@ -175,7 +177,7 @@ def _last_number(published: list[str]) -> int:
 
 
 def _declared(table: Table | str) -> Table:
-    return Table(table) if isinstance(table, str) else table
+    return KEYED_TABLES.get(table, Table(table)) if isinstance(table, str) else table
 
 
 def _upserts(table: Table) -> Table:

@@ -15,38 +15,18 @@ from renewlens.cleaning.statuses import classify, mark_pending
 from renewlens.functions.dates import MICROS_PER_DAY, micros_between, utc_date
 from renewlens.functions.numbers import REVENUE
 from renewlens.operators.aggregates import summarize
+from renewlens.operators.dedup import first_deliveries
 from renewlens.reports.tally import customers, has_outcome, in_category, revenue
 from renewlens.sources.schemas import (
-    DATE,
-    LONG,
+    CURRENT_STATUSES,
+    DAILY_OUTCOMES,
     RENEWAL_CHANGES,
-    TEXT,
-    TIMESTAMP,
     TRACKED_RENEWALS,
-    Table,
-    columns,
 )
 from renewlens.sources.store import Release, Store
 from renewlens.sources.tables import stream_table
 from renewlens.streaming.sink import CATCH_UP, Pace, publish_batches, upsert_batches
 
-CURRENT_STATUSES = Table(
-    "current_statuses",
-    columns(
-        coref=TEXT,
-        change_id=LONG,
-        changed_at=TIMESTAMP,
-        prospectstatus=TEXT,
-        prospectstatus_category=TEXT,
-        prospectoutcome=TEXT,
-    ),
-    key=("coref",),
-)
-DAILY_OUTCOMES = Table(
-    "daily_outcomes",
-    columns(change_date=DATE, total=LONG, won=LONG, lost=LONG, pending=LONG, late=LONG),
-    key=("change_date",),
-)
 REVENUE_AT_RISK = "revenue_at_risk"
 _LEDGER = "revenue_ledger"
 
@@ -60,27 +40,40 @@ def start_current_statuses(
     return upsert_batches(current, Store(spark, output_dir), CURRENT_STATUSES, pace)
 
 
-def daily_outcomes(changes: DataFrame) -> DataFrame:
-    """Distinct changes per UTC day and outcome, and how many were logged over a day `late`."""
-    distinct = mark_pending(usable_changes(changes)).dropDuplicates(["change_id"])
-    delay = micros_between(F.col("changed_at"), F.col("logged_at"))
-    return summarize(
-        distinct,
-        [utc_date(F.col("changed_at")).alias("change_date")],
-        total=F.count("*"),
-        won=F.count_if(has_outcome(rules.WON)),
-        lost=F.count_if(has_outcome(rules.LOST)),
-        pending=F.count_if(has_outcome(rules.PENDING)),
-        late=F.count_if(delay > MICROS_PER_DAY),
-    )
-
-
 def start_daily_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Maintain `daily_outcomes`. The state holds one id per change and one row per day."""
-    changes = stream_table(spark, data_dir, RENEWAL_CHANGES, pace.files_per_batch)
-    return upsert_batches(daily_outcomes(changes), Store(spark, output_dir), DAILY_OUTCOMES, pace)
+    """Maintain `daily_outcomes`: distinct changes per UTC day and outcome.
+
+    A change is `late` if it was logged more than 24 hours after it happened. The state holds one
+    entry per change, and each batch adds the counts of those it sees for the first time.
+    """
+
+    def apply(release: Release, new_changes: DataFrame) -> None:
+        days = summarize(
+            new_changes,
+            ["change_date"],
+            total=F.count("*"),
+            won=F.count_if(has_outcome(rules.WON)),
+            lost=F.count_if(has_outcome(rules.LOST)),
+            pending=F.count_if(has_outcome(rules.PENDING)),
+            late=F.count_if("is_late"),
+        )
+        if release.has(DAILY_OUTCOMES):
+            sums = {name: F.sum(name) for name in days.columns if name != "change_date"}
+            earlier = release.read(DAILY_OUTCOMES)
+            days = summarize(earlier.unionByName(days), ["change_date"], **sums)
+        release.write(DAILY_OUTCOMES, days)
+
+    log = stream_table(spark, data_dir, RENEWAL_CHANGES, pace.files_per_batch)
+    delay = micros_between(F.col("changed_at"), F.col("logged_at"))
+    changes = mark_pending(usable_changes(log)).select(
+        "change_id",
+        utc_date(F.col("changed_at")).alias("change_date"),
+        "prospectoutcome",
+        (delay > MICROS_PER_DAY).alias("is_late"),
+    )
+    return publish_batches(first_deliveries(changes), Store(spark, output_dir), apply, pace)
 
 
 def start_revenue_at_risk(

@@ -14,16 +14,11 @@ from renewlens.cleaning.renewals import complete_renewals, survivor_criteria, ty
 from renewlens.cleaning.statuses import drop_duplicate_entries
 from renewlens.cleaning.supplemental import client_counts
 from renewlens.operators.dedup import keep_lowest
-from renewlens.sources import schemas
-from renewlens.sources.schemas import LONG, TEXT, Table, columns
+from renewlens.sources.schemas import CLEAN_RENEWALS, CLIENT_COUNTS, RAW_RENEWALS, RAW_SUPPLEMENTAL
 from renewlens.sources.store import Release, Store
 from renewlens.sources.tables import stream_table
 from renewlens.streaming.sink import CATCH_UP, Pace, publish_batches, upsert_batches
 
-CLIENT_COUNTS = Table(
-    "client_counts", columns(coref=TEXT, clients=LONG, client_tier=TEXT), key=("coref",)
-)
-
 
 def start_clean_renewals(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
@@ -45,9 +40,9 @@ def start_clean_renewals(
         survivors = release.write("survivors", batch)
         # A small batch is broadcast here, which spares the counts a shuffle.
         wanted = counts.join(survivors, "coref", "left_semi")
-        release.upsert(schemas.CLEAN_RENEWALS, complete_renewals(survivors, wanted))
+        release.upsert(CLEAN_RENEWALS, complete_renewals(survivors, wanted))
 
-    arrivals = stream_table(spark, data_dir, schemas.RAW_RENEWALS, pace.files_per_batch)
+    arrivals = stream_table(spark, data_dir, RAW_RENEWALS, pace.files_per_batch)
     candidates = drop_duplicate_entries(type_renewals(arrivals, book.price_list))
     best = keep_lowest(candidates, ["coref"], survivor_criteria())
     return publish_batches(best, Store(spark, output_dir), apply, pace)
@@ -57,7 +52,7 @@ def start_client_counts(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Maintain `client_counts` from the arriving files of `raw_supplemental`."""
-    arrivals = stream_table(spark, data_dir, schemas.RAW_SUPPLEMENTAL, pace.files_per_batch)
+    arrivals = stream_table(spark, data_dir, RAW_SUPPLEMENTAL, pace.files_per_batch)
     counts = _with_tier(client_counts(arrivals))
     return upsert_batches(counts, Store(spark, output_dir), CLIENT_COUNTS, pace)
 

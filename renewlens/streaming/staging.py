@@ -6,18 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from renewlens.operators.aggregates import summarize
 from renewlens.sources.delivery import is_loadable, is_skipped, staging_tables, stream_lines
-from renewlens.sources.schemas import LONG, TEXT, Table, columns
+from renewlens.sources.schemas import FILE_LOADS
 from renewlens.sources.store import Store
 from renewlens.streaming.sink import CATCH_UP, Pace, upsert_batches
 
-FILE_LOADS = Table(
-    "file_loads",
-    columns(
-        extract_name=TEXT, file_name=TEXT, loaded_rows=LONG, rejected_rows=LONG, skipped_lines=LONG
-    ),
-    key=("extract_name", "file_name"),
-)
-
 
 def file_loads(lines: DataFrame) -> DataFrame:
     """How many lines of each delivered file were loaded, rejected and skipped."""

@@ -6,7 +6,7 @@ from renewlens import Store
 from renewlens.cli import main
 from renewlens.plans.scoring import CHURN_MODEL_QUALITY
 from renewlens.registry import QUERIES
-from renewlens.streaming.changes import DAILY_OUTCOMES
+from renewlens.sources.schemas import DAILY_OUTCOMES
 from tests.support import tuples
 
 

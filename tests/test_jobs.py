@@ -109,7 +109,7 @@ def test_merging_a_delivery_twice_changes_nothing_more(spark, awkward_dir, tmp_p
     assert merges.merge_live_delivery(spark, awkward_dir, clean_dir).count() > 0
     merged = bag(Store(spark, clean_dir).read(schemas.CLEAN_LIVE))
     assert merges.merge_live_delivery(spark, awkward_dir, clean_dir).count() == 0
-    assert bag(Store(spark, clean_dir).read(schemas.CLEAN_LIVE)) == merged
+    assert bag(Store(spark, clean_dir).read("clean_live")) == merged
 
 
 def test_the_log_can_be_merged_in_overlapping_parts_and_any_order(spark, awkward_dir, tmp_path):

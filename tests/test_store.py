@@ -79,6 +79,13 @@ def test_upserts_apply_in_order_across_rewrites(store, monkeypatch):
     assert tuples(store.read(SCORES)) == [("z", 9)]
 
 
+def test_upserts_are_never_applied_without_their_key(store):
+    write(store, {"a": 1, "b": 1})
+    upsert(store, {"a": 2})
+    with pytest.raises(ValueError, match="with a key"):
+        store.read(SCORES.name)
+
+
 def test_only_unneeded_folders_are_called_obsolete(spark, store):
     write(store, {"x": 1}, "other")
     replaced = [write(store, {"a": 1}), upsert(store, {"a": 2})]

@@ -11,7 +11,7 @@ from renewlens.sources.delivery import read_lines, records, rejects
 from renewlens.sources.tables import read_table
 from renewlens.streaming import changes, customers, sql
 from renewlens.streaming.sink import Pace, await_all
-from renewlens.streaming.staging import FILE_LOADS, start_staging
+from renewlens.streaming.staging import start_staging
 from tests import books
 from tests.support import assert_matches_sql, bag, setting, tuples
 
@@ -27,19 +27,19 @@ STREAMS = {
     "client_counts": (
         customers.start_client_counts,
         "raw_supplemental",
-        customers.CLIENT_COUNTS,
+        schemas.CLIENT_COUNTS,
         sql.STREAM_CLIENT_COUNTS,
     ),
     "current_statuses": (
         changes.start_current_statuses,
         "renewal_changes",
-        changes.CURRENT_STATUSES,
+        schemas.CURRENT_STATUSES,
         sql.STREAM_RENEWAL_STATUS,
     ),
     "daily_outcomes": (
         changes.start_daily_outcomes,
         "renewal_changes",
-        changes.DAILY_OUTCOMES,
+        schemas.DAILY_OUTCOMES,
         sql.STREAM_DAILY_OUTCOMES,
     ),
     "revenue_at_risk": (
@@ -107,7 +107,7 @@ def test_staging_takes_each_line_once_across_restarts(spark, tmp_path, monkeypat
     crash_while_publishing(monkeypatch, start, after_marker=True)
     await_all(*start())
 
-    loads = Store(spark, output_dir).read(FILE_LOADS)
+    loads = Store(spark, output_dir).read(schemas.FILE_LOADS)
     assert_matches_sql(loads, sql.STREAM_STAGE_EXTRACTS, data_dir)
     delivered = read_lines(spark, delivery)
     assert bag(read_table(spark, output_dir, schemas.REJECTED_LINES)) == bag(rejects(delivered))
@@ -130,7 +130,7 @@ def test_csv_files_flow_through_staging_into_a_running_stream(spark, tmp_path):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    counts = Store(spark, counted).read(customers.CLIENT_COUNTS)
+    counts = Store(spark, counted).read(schemas.CLIENT_COUNTS)
     assert sorted(tuples(counts)) == [("a", 2, "Few Clients"), ("b", 1, "Signle Client")]
 
 
