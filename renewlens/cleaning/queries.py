@@ -25,8 +25,9 @@ def renewals_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewals with their company attributes, also published as a view of the same name."""
-    Book(spark, data_dir).profiles.createOrReplaceTempView(PROFILES_VIEW)
-    return spark.table(PROFILES_VIEW)
+    profiles = Book(spark, data_dir).profiles
+    profiles.createOrReplaceTempView(PROFILES_VIEW)
+    return profiles
 
 
 def categorize_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Make stored tables available to SQL users under a catalog namespace."""
 
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -9,6 +10,8 @@ from renewlens.sources.schemas import Table
 
 _OWNERSHIP_NOTE = "Recreated by every renewlens staging run"
 
+_one_at_a_time = threading.Lock()
+
 
 def recreate_namespace(
     spark: SparkSession, namespace: str, data_dir: str, tables: Sequence[Table]
@@ -19,20 +22,18 @@ def recreate_namespace(
     or that holds anyone else's table, is refused.
     """
     name = {"name": namespace}
-    if spark.catalog.databaseExists(namespace):
-        _require_own(spark, namespace, tables)
-        # Dropping a namespace deletes its folder, so point it at a new and empty one first.
-        spark.sql(f"ALTER DATABASE IDENTIFIER(:name) SET LOCATION {_new_home(data_dir)}", name)
-        spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", name)
-    spark.sql(
-        f"CREATE DATABASE IDENTIFIER(:name) COMMENT '{_OWNERSHIP_NOTE}' "
-        f"LOCATION {_new_home(data_dir)}",
-        name,
-    )
-    for table in tables:
-        spark.catalog.createTable(
-            f"{namespace}.{table.name}", table.path_in(data_dir), "parquet", table.schema
-        )
+    with _one_at_a_time:
+        if spark.catalog.databaseExists(namespace):
+            _require_own(spark, namespace, tables)
+            # Dropping a namespace deletes its folder, so point it at a new and empty one first.
+            spark.sql(f"ALTER DATABASE IDENTIFIER(:name) SET LOCATION {_new_home(data_dir)}", name)
+            spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", name)
+        properties = f"COMMENT '{_OWNERSHIP_NOTE}' LOCATION {_new_home(data_dir)}"
+        spark.sql(f"CREATE DATABASE IDENTIFIER(:name) {properties}", name)
+        for table in tables:
+            spark.catalog.createTable(
+                f"{namespace}.{table.name}", table.path_in(data_dir), "parquet", table.schema
+            )
 
 
 def _require_own(spark: SparkSession, namespace: str, tables: Sequence[Table]) -> None:

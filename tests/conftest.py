@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from renewlens import Book, build_session
-from renewlens.operators.skew import HOT_KEY_ROWS_SETTING
 from tests import books
-from tests.support import setting
+from tests.support import SMALL_KEYS_ARE_HOT, settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
+            # The tests are many tiny queries, for which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,8 +55,5 @@ def make_book(spark, tmp_path_factory):
 @pytest.fixture
 def small_keys_are_hot(spark):
     """Sends keys of 20 rows down the hot-key routes, spread over several partitions."""
-    with (
-        setting(spark, HOT_KEY_ROWS_SETTING, "20"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    with settings(spark, SMALL_KEYS_ARE_HOT):
         yield

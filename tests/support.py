@@ -10,20 +10,30 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from renewlens.operators.skew import HOT_KEY_ROWS_SETTING
 from renewlens.sources.schemas import Table
 
+SMALL_KEYS_ARE_HOT = {
+    HOT_KEY_ROWS_SETTING: "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
-def setting(spark, key, value):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def frame(spark, ddl: str, rows):
@@ -72,8 +82,8 @@ def assert_matches_sql(rows, sql: str, data_dir: str) -> None:
     assert _columns(actual) == _columns(expected)
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        assert got == wanted or all(map(_same, got, wanted)), (got, wanted, data_dir)
+    assert len(actual) == len(expected), data_dir
 
 
 def _columns(table: pa.Table):

@@ -14,7 +14,7 @@ from renewlens.operators.hierarchy import with_roots
 from renewlens.operators.joins import join_null_safe
 from renewlens.operators.lookup import Lookup
 from renewlens.operators.ordering import equal_buckets, number_rows, sort_evenly, with_next
-from tests.support import bag, frame, setting, tuples
+from tests.support import NO_BROADCAST, bag, frame, settings, tuples
 
 
 @pytest.fixture
@@ -49,7 +49,7 @@ def test_salted_join_equals_a_plain_join(spark, lopsided, small_keys_are_hot, ho
 
 def test_salted_join_spreads_hot_keys(spark, lopsided, small_keys_are_hot):
     one = spark.range(500).toDF("key")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with settings(spark, NO_BROADCAST):
         assert largest_partition_share(lopsided.join(one, "key", "left")) > 1 / 3
         assert largest_partition_share(skew.join_many_to_one(lopsided, one, "key", "left")) < 0.2
 

@@ -6,16 +6,13 @@ import pytest
 
 from renewlens import Book
 from renewlens.registry import QUERIES
-from tests.support import final_plan, setting
+from tests.support import NO_BROADCAST, final_plan, settings
 
 
 @pytest.fixture
 def plan_of(spark, awkward_dir):
     """The plan that a query runs with when no table is small enough to broadcast."""
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.maxMetadataStringLength", "1000"),
-    ):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
         yield lambda name: final_plan(QUERIES[name](spark, awkward_dir))
 
 

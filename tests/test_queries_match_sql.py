@@ -1,5 +1,7 @@
 """Every query with an exact result, against its DuckDB statement on three kinds of data."""
 
+from functools import partial
+
 import pytest
 
 from renewlens.cleaning import sql as cleaning
@@ -8,8 +10,9 @@ from renewlens.plans import sql as plans
 from renewlens.quality import sql as quality
 from renewlens.registry import QUERIES
 from renewlens.reports import sql as reports
+from renewlens.session import run_concurrently
 from renewlens.streaming import sql as streaming
-from tests.support import assert_matches_sql
+from tests.support import SMALL_KEYS_ARE_HOT, assert_matches_sql
 
 STATEMENTS = {
     name: statement
@@ -31,16 +34,18 @@ def test_only_estimates_and_fitted_models_go_without_sql():
     }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, awkward_dir, empty_dir):
+    """A session per data folder. The awkward data takes the hot-key routes, in many partitions."""
+    by_folder = {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+    for key, value in SMALL_KEYS_ARE_HOT.items():
+        by_folder[awkward_dir].conf.set(key, value)
+    return by_folder
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_with_a_hot_key(spark, awkward_dir, small_keys_are_hot, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_on_sample_awkward_and_empty_data(spark, sessions, name):
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](sessions[data_dir], data_dir), STATEMENTS[name], data_dir)
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+    run_concurrently(spark, [partial(compare, data_dir) for data_dir in sessions])

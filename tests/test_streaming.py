@@ -13,7 +13,7 @@ from renewlens.streaming import changes, customers, sql
 from renewlens.streaming.sink import Pace, await_all
 from renewlens.streaming.staging import start_staging
 from tests import books
-from tests.support import assert_matches_sql, bag, setting, tuples
+from tests.support import assert_matches_sql, bag, settings, tuples
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -53,7 +53,7 @@ STREAMS = {
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
