@@ -33,6 +33,14 @@ _PATHS = {
     "output_dir": "where to publish the output",
 }
 
+# An option that can be repeated, each time with one name and value.
+_PAIRS = {
+    "action": "append",
+    "default": [],
+    "metavar": "NAME=VALUE",
+    "type": lambda pair: pair.partition("=")[::2],
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A session that was already active is used and left running."""
@@ -47,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if active := SparkSession.getActiveSession():
         args.run(active, args)
     else:
-        with build_session() as spark:
+        with build_session(settings=dict(args.conf)) as spark:
             args.run(spark, args)
 
 
@@ -58,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name, run, *paths, choices=None):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        command.add_argument("--conf", help="a Spark setting", **_PAIRS)
         if choices:
             command.add_argument("name", choices=choices, metavar="name", help="%(choices)s")
         for path in paths:
@@ -68,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "data_dir", choices=QUERIES)
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    query.add_argument("--set", help="a parameter of the query", **_PAIRS)
 
     whole = add("refresh", _refresh, "delivery", "output_dir")
     stage = add("stage", _stage, "delivery", "output_dir")
@@ -98,7 +107,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     _, _, *options = inspect.signature(query).parameters.values()
     readers = {option.name: option.annotation for option in options}
-    given = {name: text for name, _, text in (pair.partition("=") for pair in args.set)}
+    given = dict(args.set)
     if not given.keys() <= readers.keys():
         raise SystemExit(f"The parameters of {args.name} are: {', '.join(readers) or 'none'}")
     result = query(spark, args.data_dir, **{name: readers[name](given[name]) for name in given})

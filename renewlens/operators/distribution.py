@@ -1,7 +1,8 @@
 """Exact means and quantiles of whole numbers, for groups of any size.
 
 Spark's exact `percentile` holds a group's values in one task's memory. Here rows are first
-counted per value, and quantiles are read off the running totals of those counts:
+counted per value. Quantiles are read off the running totals of those counts, for which a task
+sorts one row per distinct value and can spill:
 
     summarize(histogram(rows, ["band"], "clients"), ["band"], median=quantile(0.5))
 """

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.renewlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # Any further key holds under 1/10,000 of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 10_000
@@ -24,29 +24,32 @@ _PROBES_PER_HOT_KEY = 100
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot in this session."""
+    """The fewest rows with which a key can count as hot in this session."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A never-null predicate on `keys` that is true for the hot ones; None if there are none.
 
-    Runs one job that estimates key sizes from the key columns alone. The estimate only chooses
-    between two exact routes, so an error in it costs time and never changes a result.
+    A key is hot if it has more rows than an average shuffle partition, and enough to matter. One
+    job estimates that from the key columns alone. The estimate only chooses between two exact
+    routes for all the rows, so an error in it costs time and never changes a result.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
+    spark = rows.sparkSession
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_key_rows(spark))
     fingerprint = F.xxhash64(*keys)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+    probes = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
+    # The rollup adds the count of all probes, under a null fingerprint.
+    largest = dict(
+        probes.rollup("fingerprint")
         .count()
-        .where(F.col("count") >= threshold * fraction)
+        .where(F.col("count") >= hot_key_rows(spark) * fraction)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    return fingerprint.isin([key.fingerprint for key in largest]) if largest else None
+    average_partition = largest.pop(None, 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = [key for key, size in largest.items() if size > average_partition]
+    return fingerprint.isin(hot) if hot else None
 
 
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -70,14 +70,8 @@ def tenure_deciles(live: DataFrame, groups: int = 10) -> DataFrame:
 
 def individual_clv(live: DataFrame) -> DataFrame:
     """Each customer's own lifetime value, with the figures it comes from."""
-    return live.select(
-        "coref",
-        "subsidiarytype",
-        "holdingcoref",
-        F.col("price").alias("annual_price"),
-        F.col("tenure").alias("tenure_years"),
-        lifetime_value().alias("individual_lifetime_value"),
-    )
+    value = lifetime_value().alias("individual_lifetime_value")
+    return live.select("coref", "subsidiarytype", "holdingcoref", "price", "tenure", value)
 
 
 def subsidiary_clv(live: DataFrame) -> DataFrame:
@@ -96,10 +90,10 @@ def rolled_up_clv(live: DataFrame) -> DataFrame:
     Subsidiaries keep their own rows, so summing the totals counts them twice; use
     `group_lifetime_value` for figures that add up.
     """
-    is_holder = (F.col("coref") == F.col("parent_coref")) & (
-        F.col("subsidiarytype") == rules.PARENT
-    )
-    own = individual_clv(live)
+    is_parent = F.col("subsidiarytype") == rules.PARENT
+    is_holder = is_parent & (F.col("coref") == F.col("parent_coref"))
+    names = {"price": "annual_price", "tenure": "tenure_years"}
+    own = individual_clv(live).withColumnsRenamed(names)
     contribution = F.coalesce("total_subsidiary_clv", F.lit(0).cast(LIFETIME_VALUE))
     totals = own.join(subsidiary_clv(live), is_holder, "left").select(
         *own.columns,

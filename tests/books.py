@@ -121,7 +121,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def draw(table, size):
         rows = [{c: pick.choice(_POOLS[c]) for c in table.schema.names} for _ in range(size)]
-        return rows + rows[:10] + rows[:1] * 25
+        return rows + rows[:10] + rows[:1] * (size // 4)
 
     tables = {
         "raw_prices": [{"dummy": None, "band": band, "price": price} for band, price in _PRICES],

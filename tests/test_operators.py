@@ -36,10 +36,17 @@ def test_hot_keys_are_found(lopsided, small_keys_are_hot):
     assert set(tuples(hot.select("key"))) == {(0,), (None,)}
 
 
-def test_modest_keys_are_not_hot(lopsided):
+def test_keys_of_a_small_table_are_not_hot(lopsided):
     assert skew.find_hot_keys(lopsided, ["key"]) is None
 
 
+def test_a_large_key_is_hot_only_if_it_outweighs_a_partition(spark):
+    even = F.col("id") % 30
+    rows = spark.range(900_000).select(even.alias("even"), F.least(even, F.lit(20)).alias("key"))
+    assert skew.find_hot_keys(rows, ["even"]) is None
+    assert tuples(rows.where(skew.find_hot_keys(rows, ["key"])).select("key").distinct()) == [(20,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, lopsided, small_keys_are_hot, how):
     one = spark.range(0, 500, 2).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
