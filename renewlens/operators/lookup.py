@@ -30,10 +30,10 @@ class Lookup:
         """Add each row's looked-up value, and whether its key has an entry at all."""
         if self._inline is not None:
             key = F.col(self.key)
-            value = first_match((key == listed, value) for listed, value in self._inline.items())
-            typed = value.cast(self.entries.schema[self.value].dataType)
+            cases = [(key == listed, value) for listed, value in self._inline.items()]
+            looked_up = first_match(cases).cast(self.entries.schema[self.value].dataType)
             found = key.isNotNull() & key.isin(list(self._inline))
-            return rows.withColumns({value_as: typed, found_as: found})
+            return rows.withColumns({value_as: looked_up, found_as: found})
 
         entries = self.entries.toDF(self.key, value_as).withColumn(found_as, F.lit(True))
         if rows.isStreaming:

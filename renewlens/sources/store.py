@@ -52,16 +52,18 @@ class Snapshot:
 
     def has(self, table: Table | str) -> bool:
         """Whether the table has been written."""
-        return any(self._locate(_declared(table)))
+        base, _ = self._locate(_declared(table))
+        return base is not None
 
     def read(self, table: Table | str) -> DataFrame:
         """The table as last written whole, with every later upsert applied."""
         table = _declared(table)
         base, upserts = self._locate(table)
-        if base is None and not upserts:
+        if base is None:
             raise FileNotFoundError(f"No release up to {self.folder} holds {table.name}.")
+        stored = read_table(self.spark, base, table)
         if not upserts:
-            return read_table(self.spark, base, table)
+            return stored
         if not table.key:
             raise ValueError(f"{table.name} has upserts, so it must be read as a Table with a key.")
 
@@ -70,9 +72,6 @@ class Snapshot:
         if len(upserts) > 1:
             changed = keep_best(changed, table.key, [F.desc("_release")])
         changed = changed.drop("_release")
-        if base is None:
-            return changed
-        stored = read_table(self.spark, base, table)
         return join_null_safe(stored, changed, table.key, "left_anti").unionByName(changed)
 
     def _locate(self, table: Table) -> tuple[str | None, list[str]]:
@@ -100,6 +99,8 @@ class Release(Snapshot):
 
         Only these rows are written, so the cost follows the change and not the table.
         """
+        if not self.has(table):
+            return self.write(table, rows)
         stored = self.write(_upserts(table), rows)
         _, upserts = self._locate(table)
         if len(upserts) >= MAX_UPSERTS:

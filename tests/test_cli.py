@@ -1,5 +1,8 @@
 """The command line, run in the test session."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from renewlens import Store
@@ -15,6 +18,11 @@ def test_list_describes_every_query_in_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_query_takes_parameters_and_can_be_written(spark, awkward_dir, tmp_path):
     query = ["query", "top_customers_by_clv", awkward_dir]
     main([*query, "--set", "k=3", "--output", f"{tmp_path}/top"])

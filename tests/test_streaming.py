@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 
 import pytest
@@ -73,6 +74,7 @@ def crash_while_publishing(monkeypatch, start, after_marker: bool):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_crashes_and_shuffled_arrivals(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("renewlens.sources.store.MAX_UPSERTS", 2)
     start_stream, source, table, statement = STREAMS[name]
     tables = books.awkward_tables()
     rows = random.Random(5).sample(tables[source], len(tables[source]))
@@ -82,14 +84,14 @@ def test_a_stream_survives_crashes_and_shuffled_arrivals(spark, tmp_path, monkey
         return [start_stream(spark, data_dir, f"{tmp_path}/out", FILE_BY_FILE)]
 
     await_all(*start())
-    for part in (rows[3:150], rows[150:]):
+    for part in (rows[3:100], rows[100:200], rows[200:]):
         books.write_part(data_dir, source, part)
     crash_while_publishing(monkeypatch, start, after_marker=False)
     crash_while_publishing(monkeypatch, start, after_marker=True)
     await_all(*start())
 
     store = Store(spark, f"{tmp_path}/out")
-    assert store.last_number() == 3
+    assert store.last_number() == 4
     assert_matches_sql(store.read(table), statement, data_dir)
 
 
@@ -134,6 +136,27 @@ def test_csv_files_flow_through_staging_into_a_running_stream(spark, tmp_path):
     assert sorted(tuples(counts)) == [("a", 2, "Few Clients"), ("b", 1, "Signle Client")]
 
 
+def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "data", f"{tmp_path}/out"
+    books.write_part(data_dir, "raw_supplemental", [{"coref": "a"}])
+    await_all(customers.start_client_counts(spark, str(data_dir), output_dir))
+    books.write_part(data_dir, "raw_supplemental", [{"coref": "a"}])
+    os.utime(max(data_dir.rglob("part-*")), (86_400, 86_400))
+    await_all(customers.start_client_counts(spark, str(data_dir), output_dir))
+    assert tuples(Store(spark, output_dir).read("client_counts")) == [("a", 2, "Few Clients")]
+
+
+def test_streamed_renewals_are_priced_from_a_long_list_too(spark, make_book, tmp_path):
+    book = make_book(
+        raw_prices=[{"band": f"Band {n}", "price": f"£{n}"} for n in range(200)],
+        raw_renewals=[{"coref": "a", "product": "Plan Band 150"}, {"coref": "b", "price": "7"}],
+    )
+    await_all(customers.start_clean_renewals(spark, book.data_dir, str(tmp_path)))
+    stored = Store(spark, str(tmp_path)).read(schemas.CLEAN_RENEWALS)
+    assert bag(stored) == bag(book.renewals)
+    assert sorted(tuples(stored.select("coref", "price"))) == [("a", 150), ("b", 7)]
+
+
 def test_a_stream_refuses_a_store_that_another_job_filled(spark, awkward_dir, tmp_path):
     with Store(spark, str(tmp_path)).publish():
         pass
