@@ -20,7 +20,8 @@ UNKNOWN_CUSTOMER_CHANGES = "unknown_customer_changes"
 def merge_live_delivery(spark: SparkSession, data_dir: str, clean_dir: str) -> DataFrame:
     """Clean `raw_live_delta` and upsert it into the clean live table. Nothing is deleted.
 
-    Returns the rows that were inserted or updated, with their `change_kind`.
+    The delivery is priced from the `raw_prices` beside it. Returns the rows that were inserted or
+    updated, with their `change_kind`.
     """
     check_columns(spark, data_dir, RAW_LIVE_DELTA)
     delivery = Book(spark, data_dir).live_delta
