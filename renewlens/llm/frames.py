@@ -4,7 +4,8 @@ import json
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -41,6 +42,16 @@ def in_slices(
     return F.arrow_udf(apply, return_type)
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors may lack."""
+
+    class WithClass:
+        def __reduce__(self):
+            return cloudpickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array that is one node of the plan, whatever its length."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
