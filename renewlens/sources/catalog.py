@@ -36,6 +36,11 @@ def recreate_namespace(
             )
 
 
+def sql_text(text: str) -> str:
+    """A string literal, for the clauses that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _require_own(spark: SparkSession, namespace: str, tables: Sequence[Table]) -> None:
     expected = {(table.name, "EXTERNAL") for table in tables}
     listed = spark.catalog.listTables(namespace)
@@ -45,5 +50,4 @@ def _require_own(spark: SparkSession, namespace: str, tables: Sequence[Table]) -
 
 
 def _new_home(data_dir: str) -> str:
-    path = f"{data_dir}/_namespace-{uuid.uuid4().hex[:8]}"
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return sql_text(f"{data_dir}/_namespace-{uuid.uuid4().hex[:8]}")
