@@ -35,7 +35,7 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
 
 def merge_roots(roots: DataFrame, later: DataFrame) -> DataFrame:
     """The roots of all nodes, once `later` has joined some of the earlier roots."""
-    return with_root(roots, later, "root", "root").unionByName(later)
+    return later.unionByName(with_root(roots, later, "root", "root"))
 
 
 def _flatten(hooks: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """Exact deduplication against a lasting index of text digests, in DataFrame operations only."""
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from renewlens.llm.frames import stored, text_hash
 from renewlens.operators.skew import join_many_to_one
-from renewlens.sources import files
+from renewlens.sources.buckets import BucketedFolder
 
 _WHITESPACE = " \t\n\v\f\r"
-_BUCKETS_MARKER = "_buckets-"
 
 
 def text_digest(text: Column) -> Column:
@@ -29,21 +28,12 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = files.absolute(spark, str(path))
-        self.buckets = self._settle_buckets(buckets)
-        self.table = f"digest_index_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
-            f" LOCATION '{location}'"
-        )
+        self.folder = BucketedFolder(spark, str(path), ["digest"])
+        self.folder.create(buckets)
 
     def read(self) -> DataFrame:
         """The entries as they are now."""
-        self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.table)
+        return self.folder.read(StructType.fromDDL("digest binary, keep_id long"))
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose `digest` is not in the index."""
@@ -72,8 +62,7 @@ class DigestIndex:
         groups = stored(
             rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
         )
-        new = self.unseen(groups.select("digest", "best.doc_id"))
-        new.repartition(self.buckets, "digest").write.insertInto(self.table)
+        self.folder.append(self.unseen(groups.select("digest", F.col("best.doc_id").alias("keep_id"))))
 
         entries = stored(groups.join(self.read().hint("merge"), "digest"))
         kept = (F.col("row") == F.col("best.row")) & F.equal_null("doc_id", "keep_id")
@@ -85,12 +74,3 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
             "text_hash",
         )
-
-    def _settle_buckets(self, wanted: int | None) -> int:
-        """The number of buckets that the folder records, which is written if it has none yet."""
-        for name in files.list_names(self.spark, self.path):
-            if name.startswith(_BUCKETS_MARKER):
-                return int(name.removeprefix(_BUCKETS_MARKER))
-        buckets = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        files.create_marker(self.spark, f"{self.path}/{_BUCKETS_MARKER}{buckets}")
-        return buckets

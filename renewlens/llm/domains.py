@@ -13,8 +13,9 @@ from renewlens.llm.frames import stored, text_hash
 
 MAX_DOMAINS = 64
 
-# The feature that every document has, whose weights are the priors. No word holds a space.
+# The feature that every document has, whose weights are the priors. No token holds a space.
 _ALWAYS = "any document"
+_TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class DomainClassifier:
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `text_hash`, `tokens` and `posterior`, in the order of `domains`, for each row.
 
-        Tokens are the words between white space. A null text counts as empty.
+        Tokens are runs of letters and digits, and runs of other marks. A null text counts as empty.
         """
         features = _features(docs, "doc_id", text_hash())
         scored = features.join(F.broadcast(self.weights), "feature")
@@ -43,13 +44,19 @@ class DomainClassifier:
 
 
 def fit_domains(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_features: int = 300
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples: int = 10_000,
+    max_features: int = 2_000,
+    min_effect: float = 0.02,
 ) -> DomainClassifier:
     """Learn from the documents to which `labels`, rows of `doc_id` and `domain`, gives a domain.
 
     At most `max_examples` labels are used, chosen by hash. A document's features are its distinct
-    lower-cased words, its length class and how repetitive it is. The `max_features` that tell the
-    domains apart best, by chi-square, are kept. Without any example there are no domains.
+    lower-cased tokens, its length class and how repetitive it is. Many weak features would outvote
+    the strong ones, so a feature needs a chi-square of `min_effect` per example, and a place among
+    the best `max_features`. Without any example there are no domains.
     """
     labelled = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
@@ -71,26 +78,23 @@ def fit_domains(
         for count, size in zip(seen, sizes.values())
     )
     # Smoothing towards the overall rate keeps a rare feature from favouring the small domains.
-    rates = [(count + overall) / (size + 1) for count, size in zip(seen, sizes.values())]
-    chosen = stored(
+    weights = [
+        F.when(is_prior, math.log(size / total)).otherwise(F.log((count + overall) / (size + 1)))
+        for count, size in zip(seen, sizes.values())
+    ]
+    chosen = (
         counts.groupBy("feature")
-        .agg(chi_square.alias("chi_square"), F.array(*rates).alias("rates"))
+        .agg(chi_square.alias("chi_square"), F.array(*weights).alias("weights"))
+        .where(is_prior | (F.col("chi_square") >= min_effect * total))
         .orderBy(is_prior.desc(), F.desc("chi_square"), "feature")
         .limit(max_features + 1)
     )
-    features = [row.rates for row in chosen.where(~is_prior).collect()]
-    all_absent = [
-        math.log(size / total) + math.fsum(math.log1p(-rates[number]) for rates in features)
-        for number, size in enumerate(sizes.values())
-    ]
-    log_odds = F.transform("rates", lambda rate: F.log(rate / (1 - rate)))
-    weights = F.when(is_prior, F.lit(all_absent)).otherwise(log_odds).alias("weights")
-    return DomainClassifier(tuple(sizes), chosen.select("feature", weights))
+    return DomainClassifier(tuple(sizes), stored(chosen.drop("chi_square")))
 
 
 def _features(docs: DataFrame, *kept: Column | str) -> DataFrame:
     """A row for each `feature` of each document, with the document's `tokens`."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s"), "")
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TOKEN), 0)
     sized = docs.select(*kept, words.alias("words")).withColumns(
         {"tokens": F.size("words").cast("long"), "words": F.array_distinct("words")}
     )
