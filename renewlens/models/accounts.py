@@ -16,6 +16,9 @@ SEGMENT_MEASURES = ("price", "tenure", "noofanchorings")
 # One start can waste a segment on a lone outlier, so the best of several is kept.
 _KMEANS_STARTS = 4
 
+# Centres that move less than this have only rounding left to change, not their points.
+_SETTLED = 1e-12
+
 
 def tenure_anchoring_fit(live: DataFrame) -> DataFrame:
     """Per band: the least-squares line from anchorings to tenure, and their correlation.
@@ -67,7 +70,7 @@ def _fit_centres(weighted: DataFrame, k: int) -> list[list[float]]:
     if len(points) <= k:
         return sorted(point.features.toArray().tolist() for point in points)
     starts = [
-        KMeans(k=k, weightCol="weight", initSteps=k, maxIter=100, tol=0.01, seed=seed)
+        KMeans(k=k, weightCol="weight", initSteps=k, maxIter=500, tol=_SETTLED, seed=seed)
         for seed in range(_KMEANS_STARTS)
     ]
     models = run_concurrently(weighted.sparkSession, [partial(s.fit, weighted) for s in starts])

@@ -1,77 +1,88 @@
 """Learn from the renewals at which employee count each price band begins."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from renewlens import rules
-from renewlens.functions.labels import Ranges, bucketize, first_match
+from renewlens.functions.labels import bucketize, first_match
 from renewlens.operators.aggregates import summarize
-from renewlens.operators.ordering import equal_buckets
 from renewlens.session import materialize
 
 BANDS = tuple(rules.EMPLOYEE_BANDS)
 
-# The most candidate starting points that the search for band limits is given.
-MAX_CANDIDATES = 50_000
-
 
 def band_model(
-    renewals: DataFrame, bands: Sequence[str] = BANDS, max_candidates: int = MAX_CANDIDATES
+    renewals: DataFrame, bands: Sequence[str] = BANDS, block_width: int = 1 << 18
 ) -> DataFrame:
     """Per employee count: its `customers`, the `predicted_band`, and how many have that band.
 
     The prediction never falls as companies grow, and agrees with as many recorded bands as any
-    such rule can. With more distinct counts than `max_candidates`, neighbouring rare counts are
-    pooled first; at the default that costs at most a quarter percent of the agreement.
+    such rule can. Each block of `block_width` consecutive counts is solved by itself, for every
+    band that it could begin and end in. Counts have 31 bits, so by default there are at most 8,192
+    blocks to chain together.
     """
     sized = renewals.where((F.col("employees") >= 1) & F.col("band").isin(*bands))
-    tallies = {f"in_band_{i}": F.count_if(F.col("band") == band) for i, band in enumerate(bands)}
-    sizes = materialize(summarize(sized, ["employees"], customers=F.count("*"), **tallies))
-
-    candidates = sizes.drop("customers").take(max_candidates + 1)
-    if len(candidates) > max_candidates:
-        candidates = _pooled(sized, tallies, max_candidates // 2).collect()
-    predicted = bucketize(F.col("employees"), _best_ranges(sorted(candidates), bands), bands[0])
+    tallies = F.array(*(F.count_if(F.col("band") == band) for band in bands))
+    sizes = materialize(summarize(sized, ["employees"], customers=F.count("*"), tallies=tallies))
 
+    starts = _chain(_solve_blocks(sizes, len(bands), block_width).collect())
+    ranges = {band: (start, None) for band, start in reversed(list(zip(bands[1:], starts)))}
     agreeing = first_match(
-        (F.col("predicted_band") == band, F.col(tally)) for band, tally in zip(bands, tallies)
-    )
-    return sizes.withColumn("predicted_band", predicted).select(
-        "employees", "customers", "predicted_band", agreeing.alias("agreeing")
+        (F.col("predicted_band") == band, F.col("tallies")[i]) for i, band in enumerate(bands)
     )
+    return sizes.withColumn(
+        "predicted_band", bucketize(F.col("employees"), ranges, bands[0])
+    ).select("employees", "customers", "predicted_band", agreeing.alias("agreeing"))
 
 
-def _pooled(sized: DataFrame, tallies: dict, pools: int) -> DataFrame:
-    """Tallies for under 2 * `pools` runs of counts: single counts, or at most 1/`pools` of all."""
-    ranked = equal_buckets(sized.select("employees", "band"), ["employees"], pools, "pool")
-    spans = summarize(ranked, ["employees"], first=F.min("pool"), last=F.max("pool"), **tallies)
-    sums = {name: F.sum(name) for name in tallies}
-    runs = summarize(spans, ["first", "last"], employees=F.min("employees"), **sums)
-    return runs.drop("first", "last")
+def _solve_blocks(sizes: DataFrame, bands: int, width: int) -> DataFrame:
+    """Per `block` and `entry` band: the best way to each later band, and each band's `totals`.
 
+    A way lists where the bands after the entry start. Its `lead` is how many more customers it
+    agrees with than its last band would alone.
+    """
+    rows = sizes.withColumns(
+        {
+            "block": F.floor(F.col("employees") / width),
+            "entry": F.explode(F.lit(list(range(bands)))),
+        }
+    )
+    so_far = Window.partitionBy("block", "entry").orderBy("employees")
+    tallies = [F.col("tallies")[band] for band in range(bands)]
+    rows = rows.withColumn("before", F.array(*(F.sum(n).over(so_far) - n for n in tallies)))
+    before, staying = F.col("before"), _way(F.lit(0), F.lit([]))
+    for band in range(bands):
+        way = F.when(F.col("entry") == band, staying)
+        if band:
+            lower = F.col(f"way_{band - 1}")
+            lead = lower["lead"] + before[band - 1] - before[band]
+            rising = _way(lead, F.array_append(lower["starts"], F.col("employees")))
+            way = way.when(F.col("entry") < band, F.max(rising).over(so_far))
+        rows = rows.withColumn(f"way_{band}", way)
+    return summarize(
+        rows,
+        ["block", "entry"],
+        ways=F.array(*(F.max(f"way_{band}") for band in range(bands))),
+        totals=F.array(*map(F.sum, tallies)),
+    )
 
-def _best_ranges(candidates: Sequence[Row], bands: Sequence[str]) -> Ranges:
-    """Choose where each band starts, by dynamic programming over the sorted candidates.
 
-    Each candidate is an employee count followed by its customers in each band. The result lists
-    the highest band first and leaves out bands that get no count.
-    """
-    table = np.array(candidates, dtype=np.int64).reshape(-1, len(bands) + 1)
-    before = np.vstack([np.zeros(len(bands), np.int64), table[:, 1:].cumsum(axis=0)])
+def _way(lead: Column, starts: Column) -> Column:
+    return F.struct(lead.cast("long").alias("lead"), starts.cast("array<long>").alias("starts"))
 
-    # `best[i]` is the most agreement that the bands so far reach on the first i candidates.
-    best, gains = before[:, 0], {}
-    for index, band in enumerate(bands[1:], start=1):
-        gains[band] = best - before[:, index]
-        best = np.maximum.accumulate(gains[band]) + before[:, index]
 
-    ranges, end = {}, len(table)
-    for band in reversed(bands[1:]):
-        start = int(gains[band][: end + 1].argmax())
-        if start < end:
-            ranges[band] = (int(table[start, 0]), None)
-        end = start
-    return ranges
+def _chain(solutions: Iterable[Row]) -> list[int]:
+    """Where the second and later bands start, on the best way through all the blocks."""
+    reached = {0: (0, [])}
+    for _, block in groupby(sorted(solutions, key=lambda row: row.block), lambda row: row.block):
+        entered, reached = reached, {}
+        for row in (row for row in block if row.entry in entered):
+            agreement, starts = entered[row.entry]
+            for band in range(row.entry, len(row.ways)):
+                lead, own_starts = row.ways[band]
+                way = (agreement + row.totals[band] + lead, starts + own_starts)
+                reached[band] = max(reached.get(band, way), way)
+    return max(reached.values())[1]

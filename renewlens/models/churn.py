@@ -6,71 +6,75 @@ the outcome away, and the customer key serves only to hold out a test set.
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens import rules
 from renewlens.functions.dates import completed_years
-from renewlens.functions.labels import bucketize, priority_rank
+from renewlens.functions.labels import bucketize
 from renewlens.functions.numbers import REVENUE
 from renewlens.operators.aggregates import summarize
+from renewlens.operators.ordering import with_position
 from renewlens.reports.segments import COMPANY_ATTRIBUTES
 from renewlens.reports.tally import has_outcome
 from renewlens.session import materialize
 
-# Free-text attributes are hashed to this many levels, so no vocabulary has to be gathered.
-_ATTRIBUTE_LEVELS = 256
-
-# Tenures are clipped to this, so that a mistyped year can't dominate the fit.
-_MAX_TENURE = 30
-
-# The ROC curve is traced at this many probability steps.
-_ROC_STEPS = 10_000
+_MISSING = "(missing)"
 
 
 def score_renewals(
-    renewals: DataFrame, supplemental: DataFrame, shrinkage: float = 10.0
+    renewals: DataFrame,
+    supplemental: DataFrame,
+    shrinkage: float = 10.0,
+    min_level_share: float = 1e-5,
 ) -> DataFrame:
-    """Fit the model and give every keyed renewal a `loss_probability`.
+    """Fit the model and give every renewal a `loss_probability`.
 
     Also returns `band`, `price`, `prospectoutcome`, the `label` (1 lost, 0 won, else null) and the
-    `data_split`: 'open' without a label, 'test' if the key ends in 0 or 1, and otherwise 'train'.
-    `shrinkage` is a ridge penalty that keeps rarely seen levels close to the average.
+    `data_split`: 'open' without a label or a key, 'test' if the key ends in 0 or 1, and otherwise
+    'train'. Each value of a category gets a weight of its own if at least `min_level_share` of the
+    train rows have it; rarer ones, such as pasted notes, count as average. `shrinkage` is a ridge
+    penalty that keeps rarely seen values close to the average.
     """
     numbers, levels = _numeric_features(), _level_features()
     outputs = ["coref", "band", "price", "prospectoutcome", "label", "data_split"]
     features = [value.alias(name) for name, value in {**numbers, **levels}.items()]
     prospects = _labelled(renewals).join(_company_facts(supplemental), "coref", "left")
     examples = materialize(prospects.select(*outputs, *features))
-    train = examples.where(F.col("data_split") == "train")
-    probability = _fit(train, list(numbers), list(levels), shrinkage)
-    return examples.select(*outputs, probability.alias("loss_probability"))
+    scored = _fit_and_score(examples, list(numbers), list(levels), shrinkage, min_level_share)
+    return scored.select(*outputs, "loss_probability")
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
-    """One row on the test split: its size, loss rate, mean prediction, Brier score and ROC area."""
+    """One row on the test split: its size, loss rate, mean prediction, Brier score and ROC area.
+
+    The area is exact. It comes from the ranks of the lost customers, with ties sharing theirs.
+    """
     label, probability = F.col("label"), F.col("loss_probability")
-    steps = summarize(
-        scores.where(F.col("data_split") == "test"),
-        [F.floor(probability * _ROC_STEPS).alias("step")],
+    test = scores.where(F.col("data_split") == "test").select(label, probability)
+    ranked, rows = with_position(test, [probability], "rank")
+    ties = summarize(
+        ranked,
+        [probability],
+        rank=F.avg("rank"),
         lost=F.sum(label),
-        won=F.sum(1 - label),
         predicted=F.sum(probability),
         squared_error=F.sum((probability - label) ** 2),
     )
-    # Won customers that score below this step, with ties counting half.
-    won_below = F.sum("won").over(Window.orderBy("step")) - F.col("won") / 2
-    lost, won = F.sum("lost").cast("double"), F.sum("won")
+    lost = F.sum("lost").cast("double")
+    won_below_lost = F.sum(F.col("lost") * F.col("rank")) - lost * (lost - 1) / 2
     return summarize(
-        steps.withColumn("won_below", won_below),
+        ties,
         [],
-        test_rows=F.coalesce(F.sum("lost") + won, F.lit(0)),
-        loss_rate=lost / (lost + won),
-        mean_probability=F.sum("predicted") / (lost + won),
-        brier_score=F.sum("squared_error") / (lost + won),
-        area_under_roc=F.try_divide(F.sum(F.col("lost") * F.col("won_below")), lost * won),
+        test_rows=F.lit(rows).cast("long"),
+        loss_rate=F.try_divide(lost, F.lit(rows)),
+        mean_probability=F.try_divide(F.sum("predicted"), F.lit(rows)),
+        brier_score=F.try_divide(F.sum("squared_error"), F.lit(rows)),
+        area_under_roc=F.try_divide(won_below_lost, lost * (rows - lost)),
     )
 
 
@@ -92,71 +96,94 @@ def revenue_forecast(scores: DataFrame) -> DataFrame:
     )
 
 
-def _fit(train: DataFrame, numbers: Sequence[str], levels: Sequence[str], ridge: float) -> Column:
-    """The fitted loss probability, as a plain expression of the feature columns.
+def _fit_and_score(
+    examples: DataFrame, numbers: Sequence[str], levels: Sequence[str], ridge: float, share: float
+) -> DataFrame:
+    """Add `loss_probability`, fitted to the train rows.
 
     The features are coarse, so many customers share them. The optimiser's passes go over the
     weighted combinations, whose number levels off as the table grows.
     """
+    train = examples.where(F.col("data_split") == "train")
     cells = materialize(summarize(train, ["label", *numbers, *levels], weight=F.count("*")))
     decided, lost = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if not lost or lost == decided:
         # With one outcome or none there is nothing to tell apart; use the smoothed loss rate.
-        return F.lit(((lost or 0) + 1) / ((decided or 0) + 2))
-
-    indicators = [f"{name}_indicators" for name in levels]
-    encoder = OneHotEncoder(inputCols=levels, outputCols=indicators, dropLast=False).fit(cells)
+        rate = ((lost or 0) + 1) / ((decided or 0) + 2)
+        return examples.withColumn("loss_probability", F.lit(rate))
+
+    indexes, indicators = [f"{name}_index" for name in levels], [f"{name}_is" for name in levels]
+    indexers = [
+        StringIndexerModel.from_labels(values, name, f"{name}_index", handleInvalid="keep")
+        for name, values in _vocabularies(cells, levels, share * decided).items()
+    ]
+    # The last index, which gets no indicator, is that of all values outside the vocabulary.
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True)
     assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-    model = LogisticRegression(
+    regression = LogisticRegression(
         weightCol="weight", regParam=ridge / decided, standardization=False, tol=1e-4
-    ).fit(assembler.transform(encoder.transform(cells)))
+    )
+    model = Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(cells)
+    probability = vector_to_array("probability")[1]
+    return model.transform(examples).withColumn("loss_probability", probability)
 
-    weights = iter(model.coefficients.toArray().tolist())
-    terms = [F.col(name) * next(weights) for name in numbers]
-    for name, size in zip(levels, encoder.categorySizes):
-        by_level = F.lit([next(weights) for _ in range(size)])
-        terms.append(F.coalesce(F.get(by_level, F.col(name)), F.lit(0.0)))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+def _vocabularies(cells: DataFrame, levels: Sequence[str], fewest: float) -> dict[str, list[str]]:
+    """Each category's missing value, and its values that at least `fewest` customers have."""
+    counts = summarize(
+        cells.unpivot("weight", levels, "name", "value"), ["name", "value"], rows=F.sum("weight")
+    )
+    vocabularies = {name: {_MISSING} for name in levels}
+    for name, value, _ in counts.where(F.col("rows") >= fewest).collect():
+        vocabularies[name].add(value)
+    return {name: sorted(values) for name, values in vocabularies.items()}
 
 
 def _labelled(renewals: DataFrame) -> DataFrame:
     label = F.when(has_outcome(rules.LOST), 1).when(has_outcome(rules.WON), 0)
     held_out = F.substring("coref", -1, 1).isin("0", "1")
-    split = F.when(label.isNull(), "open").when(held_out, "test").otherwise("train")
-    keyed = renewals.where(F.col("coref").isNotNull())
-    return keyed.withColumns({"label": label, "data_split": split})
+    is_open = label.isNull() | F.col("coref").isNull()
+    split = F.when(is_open, "open").when(held_out, "test").otherwise("train")
+    return renewals.withColumns({"label": label, "data_split": split})
 
 
 def _company_facts(supplemental: DataFrame) -> DataFrame:
-    """One row per customer: its first registration, and one level from 1 for each attribute.
+    """One row per customer: its first registration, and one value of each attribute.
 
-    The minimum of a number, unlike that of text, is found without sorting the table.
+    A value is named by its 64-bit hash, whose minimum, unlike that of text, needs no sorting.
     """
-    levels = {
-        name: F.min(F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _ATTRIBUTE_LEVELS) + 1))
+    values = {
+        name: F.min(F.when(F.col(name).isNotNull(), F.xxhash64(name)))
         for name in COMPANY_ATTRIBUTES
     }
-    return summarize(supplemental, ["coref"], registered=F.min("registrationdate"), **levels)
+    return summarize(supplemental, ["coref"], registered=F.min("registrationdate"), **values)
 
 
 def _numeric_features() -> dict[str, Column]:
-    """Sizes in half doublings, and tenure. Null and negative values count as the smallest."""
+    """Sizes in half doublings, and tenure in doublings, so that no mistyped value dominates.
+
+    Null and negative values count as the smallest.
+    """
     doublings = {
         f"log_{name}": F.round(F.log2(F.greatest(F.col(name), F.lit(1))) * 2) / 2
         for name in ("clients", "employees", "price")
     }
-    return {**doublings, "tenure": F.least(F.greatest(_tenure(), F.lit(0)), F.lit(_MAX_TENURE))}
+    return {**doublings, "log_tenure": F.log2(F.greatest(_tenure(), F.lit(0)) + 1)}
 
 
 def _level_features() -> dict[str, Column]:
-    """Categories as small whole numbers, with a level of their own for missing values."""
-    period = bucketize(F.col("renewaldate"), rules.PERIODS)
+    """Categories as text, in which missing is a value like any other."""
+    period = bucketize(F.col("renewaldate"), rules.PERIODS, rules.PERIOD_DEFAULT)
+    categories = {
+        **{name: F.col(name) for name in COMPANY_ATTRIBUTES},
+        "band_level": F.col("band"),
+        "period": period,
+        "no_clients": F.col("clients").isNull(),
+        "no_tenure": _tenure().isNull(),
+    }
     return {
-        **{name: F.coalesce(name, F.lit(0)) for name in COMPANY_ATTRIBUTES},
-        "band_level": priority_rank(F.col("band"), list(rules.EMPLOYEE_BANDS)),
-        "period": priority_rank(period, list(rules.PERIODS)),
-        "no_clients": F.col("clients").isNull().cast("int"),
-        "no_tenure": _tenure().isNull().cast("int"),
+        name: F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(_MISSING))
+        for name, value in categories.items()
     }
 
 

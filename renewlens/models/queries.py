@@ -12,7 +12,7 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prospect's probability of being lost, stored with the quality on held-out rows."""
     book = Book(spark, data_dir)
     scores = publish_churn_scores(book.renewals, book.supplemental, new_workspace(spark))
-    return scores.select("coref", "data_split", "label", "loss_probability")
+    return scores.dropna(subset="coref").select("coref", "data_split", "label", "loss_probability")
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -9,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewlens import Book
+from renewlens.functions.numbers import format_money
 from renewlens.models import churn, queries
 from renewlens.models.accounts import SEGMENT_MEASURES, customer_segments, tenure_anchoring_fit
 from renewlens.models.bands import BANDS, band_model
+from renewlens.registry import QUERIES
 from renewlens.sources.schemas import CLEAN_LIVE, CLEAN_RENEWALS, CLEAN_SUPPLEMENTAL
-from tests.support import table_frame, tuples
+from tests.support import frame, table_frame, tuples
 
 
 def area_under_roc(labels, scores) -> float:
@@ -33,6 +36,7 @@ def scores(book):
 
 def test_churn_model_beats_ranking_by_clients_and_is_calibrated(book, scores):
     rows = scores.join(book.renewals.select("coref", "clients"), "coref").toPandas()
+    assert scores.count() == book.renewals.count()
     assert len(rows) == book.renewals.where(F.col("coref").isNotNull()).count()
     assert rows.loss_probability.between(0, 1).all()
     test = rows[rows.data_split == "test"]
@@ -44,7 +48,7 @@ def test_churn_model_beats_ranking_by_clients_and_is_calibrated(book, scores):
 
     quality = churn.held_out_quality(scores).first()
     assert quality.test_rows == len(test)
-    assert quality.area_under_roc == pytest.approx(area, abs=1e-3)
+    assert quality.area_under_roc == pytest.approx(area, abs=1e-12)
     assert quality.brier_score == pytest.approx(((test.loss_probability - test.label) ** 2).mean())
 
 
@@ -68,6 +72,49 @@ def test_forecast_weighs_pending_revenue_by_the_chance_of_keeping_it(scores):
     assert not expected
 
 
+def test_every_measure_of_the_forecast(spark):
+    scored = [
+        ("A", 100, "Won", 0.9),
+        ("A", 200, "Pending", 0.25),
+        ("A", None, "Pending", 0.5),
+        ("A", 400, "Lost", 0.1),
+        (None, 50, None, 0.5),
+    ]
+    columns = "band string, price int, prospectoutcome string, loss_probability double"
+    forecast = churn.revenue_forecast(frame(spark, columns, scored))
+    assert set(tuples(forecast)) == {("A", 100, 2, 200, 1.25, 150), (None, 0, 0, 0, 0.0, 0)}
+
+
+def test_forecast_counts_the_revenue_won_without_a_key(spark, make_book):
+    renewals = [{"coref": key, "prospectoutcome": "Won", "price": "629"} for key in ("a", None)]
+    data_dir = make_book(raw_renewals=renewals).data_dir
+    won = queries.revenue_forecast(spark, data_dir).agg(format_money(F.sum("won_revenue"))).first()
+    assert tuples(QUERIES["arr_by_outcome"](spark, data_dir)) == [("Won", *won)]
+    assert won == ("1,258",)
+    assert tuples(queries.churn_model(spark, data_dir).select("coref")) == [("a",)]
+
+
+def test_churn_model_tells_all_sectors_and_long_tenures_apart(spark):
+    sectors = ["Insulation", "Demolition", *(f"Trade {n}" for n in range(298))]
+    customers = [
+        {
+            "coref": f"{sector} {year} {copy}",
+            "industrysector": sector,
+            "registrationdate": date(year, 1, 1),
+            "renewaldate": date(2020, 1, 1),
+            "prospectoutcome": "Lost" if n % 2 or (year, copy) == (1985, "a") else "Won",
+        }
+        for n, sector in enumerate(sectors)
+        for year in (1950, 1985)
+        for copy in "ab"
+    ]
+    tables = (table_frame(spark, t, customers) for t in (CLEAN_RENEWALS, CLEAN_SUPPLEMENTAL))
+    risk = dict(tuples(churn.score_renewals(*tables).select("coref", "loss_probability")))
+    by_sector = [risk[f"{sector} 1950 a"] for sector in sectors]
+    assert max(by_sector[::2]) < min(by_sector[1::2])
+    assert risk["Insulation 1950 a"] < risk["Insulation 1985 a"]
+
+
 def test_churn_model_with_a_single_outcome_predicts_the_smoothed_rate(spark):
     rows = [{"coref": coref, "prospectoutcome": "Lost"} for coref in "abc"] + [{"coref": "d"}]
     scores = churn.score_renewals(
@@ -88,14 +135,15 @@ def test_models_of_empty_tables_are_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_band_model_is_the_best_of_all_rising_assignments(spark, seed):
+@pytest.mark.parametrize("seed, block_width", [(0, 1 << 18), (1, 1), (2, 10)])
+def test_band_model_is_the_best_of_all_rising_assignments(spark, seed, block_width):
     pick = random.Random(seed)
     sizes = [1, 2, 5, 40, 41, 2**31 - 1]
     pairs = Counter((pick.choice(sizes), pick.choice(BANDS)) for _ in range(150))
     ignored = [(None, "Band A"), (0, "Band G"), (3, "Band H"), (3, None)]
     rows = [{"employees": size, "band": band} for size, band in [*pairs.elements(), *ignored]]
-    fitted = band_model(table_frame(spark, CLEAN_RENEWALS, rows)).sort("employees").collect()
+    renewals = table_frame(spark, CLEAN_RENEWALS, rows)
+    fitted = band_model(renewals, block_width=block_width).sort("employees").collect()
 
     assignments = list(combinations_with_replacement(BANDS, len(sizes)))
     assert [row.employees for row in fitted] == sizes
@@ -105,16 +153,13 @@ def test_band_model_is_the_best_of_all_rising_assignments(spark, seed):
     assert sum(row.agreeing for row in fitted) == best
 
 
-def test_band_model_loses_little_when_it_must_pool_counts(spark):
+@pytest.mark.parametrize("spacing", [1, 21_000])
+def test_band_model_is_exact_however_many_counts_there_are(spark, spacing):
     n = F.col("id")
-    index = F.when(n % 5 == 0, n % 8).otherwise(F.floor(n / 2501)).cast("int")
-    rows = spark.range(20_000).select(n + 1, F.lit(list(BANDS))[index]).toDF("employees", "band")
-    exact, pooled = (
-        band_model(rows, max_candidates=limit).agg(F.count("*"), F.sum("agreeing")).first()
-        for limit in (20_000, 2_000)
-    )
-    assert pooled[0] == exact[0] == 20_000
-    assert 0.99 * exact[1] <= pooled[1] <= exact[1]
+    band = F.lit(list(BANDS))[F.floor(n / 12_503).cast("int")]
+    employees = (n * spacing + 1).cast("int")
+    rows = spark.range(100_001).select(employees, band).toDF("employees", "band")
+    assert band_model(rows).agg(F.count("*"), F.sum("agreeing")).first() == (100_001, 100_001)
 
 
 def test_a_constant_column_leaves_the_fit_undefined_however_rows_are_spread(spark):
@@ -126,10 +171,13 @@ def test_a_constant_column_leaves_the_fit_undefined_however_rows_are_spread(spar
     assert tuples(flat_y) == [("b", 392, 0.0, 1.0, None)]
 
 
-def test_segments_are_tight_and_all_used(book):
-    rows = customer_segments(book.live).toPandas().merge(book.live.toPandas())
+@pytest.mark.parametrize("outlier", [None, "tenure", "noofanchorings"])
+def test_segments_are_tight_and_all_used(spark, book, outlier):
+    extreme = {"coref": "x", "price": 189, "tenure": 1, "noofanchorings": 1, outlier: 2**31 - 1}
+    live = book.live.union(table_frame(spark, CLEAN_LIVE, [extreme] if outlier else []))
+    rows = customer_segments(live).toPandas().merge(live.toPandas())
     complete = rows[list(SEGMENT_MEASURES)].notna().all(axis="columns")
-    assert len(rows) == book.live.count() and (rows.segment.notna() == complete).all()
+    assert len(rows) == live.count() and (rows.segment.notna() == complete).all()
 
     points = rows.loc[complete, list(SEGMENT_MEASURES)].to_numpy(float)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
