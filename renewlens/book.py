@@ -7,30 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from renewlens.cleaning.live import clean_live, type_live
 from renewlens.cleaning.prices import clean_prices, price_list
 from renewlens.cleaning.renewals import clean_renewals, type_renewals
-from renewlens.cleaning.supplemental import clean_supplemental, client_counts, renewal_profiles
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
+from renewlens.cleaning.supplemental import (
+    PROFILE_ATTRIBUTES,
+    PROFILE_COLUMNS,
+    PROFILES_VIEW,
+    AttributeSets,
+    clean_supplemental,
+    client_counts,
+    renewal_profiles,
+)
 from renewlens.operators.lookup import Lookup
-from renewlens.sources import schemas
+from renewlens.sources import files, schemas
+from renewlens.sources.store import Snapshot, Store
 from renewlens.sources.tables import read_table
 
 
 class Book:
-    """The tables of one data folder, as DataFrames that clean the staged text when they run.
+    """The clean tables of a data folder, or of a store that `build_clean_layer` has filled.
 
-    Nothing is stored, so Spark prunes each question to the columns and tables it needs. To ask
-    many questions of a large book, store the clean tables once with `build_clean_layer`.
+    From a data folder, they are DataFrames that clean the staged text, with `repairs`, when they
+    run. Spark prunes each question to the columns and tables it needs. From a store, they are read
+    as published when the book was opened, with all merges, which suits many questions.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, repairs: Repairs = BUILT_IN):
         self.spark = spark
         self.data_dir = data_dir
+        self.repairs = repairs
+        names = files.list_names(spark, str(data_dir))
+        is_store = "_published" in names and not any(name.endswith(".parquet") for name in names)
+        self._stored: Snapshot | None = Store(spark, data_dir).snapshot() if is_store else None
 
     def raw(self, table: schemas.Table) -> DataFrame:
-        """A staged table, as it is."""
-        return read_table(self.spark, self.data_dir, table)
+        """A staged table, still as text."""
+        return self.repairs.apply(read_table(self.spark, self.data_dir, table), table)
 
     @cached_property
     def prices(self) -> DataFrame:
         """The clean price table."""
+        if self._stored:
+            return self._stored.read(schemas.CLEAN_PRICES)
         return clean_prices(self.raw(schemas.RAW_PRICES))
 
     @cached_property
@@ -46,6 +63,8 @@ class Book:
     @cached_property
     def live(self) -> DataFrame:
         """One account record per live customer."""
+        if self._stored:
+            return self._stored.read(schemas.CLEAN_LIVE)
         return clean_live(self.live_typed)
 
     @cached_property
@@ -56,24 +75,42 @@ class Book:
     @cached_property
     def renewals_typed(self) -> DataFrame:
         """All renewal rows, typed, banded and priced."""
-        return type_renewals(self.raw(schemas.RAW_RENEWALS), self.price_list)
+        return type_renewals(self.raw(schemas.RAW_RENEWALS), self.price_list, self.repairs)
 
     @cached_property
     def client_counts(self) -> DataFrame:
         """The number of hiring clients per customer."""
-        return client_counts(self.raw(schemas.RAW_SUPPLEMENTAL))
+        rows = self.supplemental if self._stored else self.raw(schemas.RAW_SUPPLEMENTAL)
+        return client_counts(rows)
 
     @cached_property
     def renewals(self) -> DataFrame:
         """One classified renewal per customer."""
+        if self._stored:
+            return self._stored.read(schemas.CLEAN_RENEWALS)
         return clean_renewals(self.renewals_typed, self.client_counts)
 
     @cached_property
     def supplemental(self) -> DataFrame:
         """Company attributes, one row per hiring client."""
+        if self._stored:
+            return self._stored.read(schemas.CLEAN_SUPPLEMENTAL)
         return clean_supplemental(self.raw(schemas.RAW_SUPPLEMENTAL))
 
     @cached_property
     def profiles(self) -> DataFrame:
         """Renewals with each distinct set of their company attributes."""
-        return renewal_profiles(self.renewals, self.supplemental)
+        if self._stored:
+            return renewal_profiles(self.renewals, self.supplemental)
+        sets = AttributeSets(self.supplemental, PROFILE_ATTRIBUTES)
+        renewals = clean_renewals(self.renewals_typed, sets.client_counts())
+        return sets.attach(renewals).select(*PROFILE_COLUMNS)
+
+    def register_views(self, profiles: bool = True) -> None:
+        """Name the clean tables for SQL, and the `profiles` too, which takes a scan to prepare."""
+        self.prices.createOrReplaceTempView(schemas.CLEAN_PRICES.name)
+        self.live.createOrReplaceTempView(schemas.CLEAN_LIVE.name)
+        self.renewals.createOrReplaceTempView(schemas.CLEAN_RENEWALS.name)
+        self.supplemental.createOrReplaceTempView(schemas.CLEAN_SUPPLEMENTAL.name)
+        if profiles:
+            self.profiles.createOrReplaceTempView(PROFILES_VIEW)

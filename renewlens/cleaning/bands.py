@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from renewlens import rules
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
 from renewlens.functions.labels import Ranges, bucketize, recode
 from renewlens.functions.parsing import text_after
 
@@ -13,14 +14,14 @@ def band_text(product: Column) -> Column:
     return text_after(product, " ")
 
 
-def band_from_product(product: Column) -> Column:
+def band_from_product(product: Column, repairs: Repairs = BUILT_IN) -> Column:
     """The band that the product names, with known misspellings repaired."""
-    return recode(band_text(product), rules.BAND_REPAIRS)
+    return recode(band_text(product), repairs.bands)
 
 
-def split_band_c(band: Column, employees: Column) -> Column:
+def split_band_c(band: Column, employees: Column, repairs: Repairs = BUILT_IN) -> Column:
     """Resolve Band C into C1 or C2 by company size, and leave other bands alone."""
-    half = bucketize(employees, rules.SPLIT_BAND_EMPLOYEES, rules.SPLIT_BAND_DEFAULT)
+    half = bucketize(employees, repairs.band_c_halves, repairs.band_c_default)
     return F.when(band == rules.UNSPLIT_BAND, half).otherwise(band)
 
 

@@ -31,12 +31,14 @@ def parse_live(raw_live: DataFrame) -> DataFrame:
     return raw_live.withColumns({**parsed_columns(PARSERS), "accountstage": stage})
 
 
-def with_derived_tenure(accounts: DataFrame) -> DataFrame:
+def with_derived_tenure(accounts: DataFrame, stage_dates: DataFrame | None = None) -> DataFrame:
     """Add `derived_tenure`: the years since registration, the running year included.
 
-    An extract doesn't say when it was taken, so its latest stage date stands in for that day.
+    An extract doesn't say when it was taken, so its latest stage date stands in for that day. If
+    the distinct `stage_dates` are at hand, the accounts need not be scanned for it.
     """
-    extract_date = accounts.agg(F.max("accountstagedate")).scalar()
+    dated = accounts if stage_dates is None else stage_dates
+    extract_date = dated.agg(F.max("accountstagedate")).scalar()
     years = completed_years(F.col("registrationdate"), F.col("_as_of"))
     return (
         accounts.withColumn("_as_of", extract_date)
@@ -45,9 +47,11 @@ def with_derived_tenure(accounts: DataFrame) -> DataFrame:
     )
 
 
-def type_live(raw_live: DataFrame, price_list: Lookup) -> DataFrame:
+def type_live(
+    raw_live: DataFrame, price_list: Lookup, stage_dates: DataFrame | None = None
+) -> DataFrame:
     """Every account record typed, priced from its band, and given a tenure if it had none."""
-    accounts = price_list.fill(with_derived_tenure(parse_live(raw_live)))
+    accounts = price_list.fill(with_derived_tenure(parse_live(raw_live), stage_dates))
     tenure = F.coalesce("tenure", "derived_tenure")
     return accounts.withColumn("tenure", tenure).drop("derived_tenure")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from renewlens.book import Book
 from renewlens.cleaning import bands, statuses
-from renewlens.cleaning.renewals import parse_renewals
+from renewlens.cleaning.renewals import narrow_clients, parse_renewals
 from renewlens.cleaning.supplemental import PROFILES_VIEW
 from renewlens.operators.aggregates import summarize
 from renewlens.operators.ordering import sort_evenly
@@ -27,7 +27,7 @@ def renewal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewals with their company attributes, also published as a view of the same name."""
     profiles = Book(spark, data_dir).profiles
     profiles.createOrReplaceTempView(PROFILES_VIEW)
-    return profiles
+    return narrow_clients(profiles)
 
 
 def categorize_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from renewlens import rules
 from renewlens.cleaning.bands import band_from_product, split_band_c
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
 from renewlens.cleaning.statuses import classify, drop_duplicate_entries
 from renewlens.functions.labels import recode
 from renewlens.functions.parsing import parse_amount, parse_date, parse_int, parsed_columns
@@ -25,21 +26,23 @@ PARSERS = {
 }
 
 
-def parse_renewals(raw_renewals: DataFrame) -> DataFrame:
+def parse_renewals(raw_renewals: DataFrame, repairs: Repairs = BUILT_IN) -> DataFrame:
     """Read the date and numbers, and add the `band` as the product names it."""
-    band = band_from_product(F.col("product"))
+    band = band_from_product(F.col("product"), repairs)
     return raw_renewals.drop("dummy_col").withColumns({**parsed_columns(PARSERS), "band": band})
 
 
-def band_renewals(raw_renewals: DataFrame) -> DataFrame:
+def band_renewals(raw_renewals: DataFrame, repairs: Repairs = BUILT_IN) -> DataFrame:
     """`parse_renewals`, with Band C split so that every band can be found in the price list."""
-    band = split_band_c(F.col("band"), F.col("employees"))
-    return parse_renewals(raw_renewals).withColumn("band", band)
+    band = split_band_c(F.col("band"), F.col("employees"), repairs)
+    return parse_renewals(raw_renewals, repairs).withColumn("band", band)
 
 
-def type_renewals(raw_renewals: DataFrame, price_list: Lookup) -> DataFrame:
+def type_renewals(
+    raw_renewals: DataFrame, price_list: Lookup, repairs: Repairs = BUILT_IN
+) -> DataFrame:
     """Every renewal row typed, banded and priced."""
-    return price_list.fill(band_renewals(raw_renewals))
+    return price_list.fill(band_renewals(raw_renewals, repairs))
 
 
 def survivor_criteria() -> list[Column]:
@@ -65,12 +68,10 @@ def dedup_renewals(typed: DataFrame) -> DataFrame:
 def complete_renewals(survivors: DataFrame, client_counts: DataFrame) -> DataFrame:
     """Fill in client counts and classify the statuses.
 
-    A customer without a count keeps its recorded `clients`. A count too large for that column
-    becomes null, like any other number that doesn't fit.
+    A customer without a count keeps its recorded `clients`. Counts have 64 bits.
     """
     counts = client_counts.withColumnRenamed("clients", "_counted")
-    counted = F.col("_counted")
-    clients = F.when(counted.isNull(), F.col("clients")).otherwise(counted.try_cast("int"))
+    clients = F.coalesce("_counted", "clients")
     filled = survivors.join(counts, "coref", "left").withColumn("clients", clients)
     return classify(filled.drop("_counted"))
 
@@ -78,3 +79,13 @@ def complete_renewals(survivors: DataFrame, client_counts: DataFrame) -> DataFra
 def clean_renewals(typed: DataFrame, client_counts: DataFrame) -> DataFrame:
     """The clean renewals table, from the output of `type_renewals`."""
     return complete_renewals(dedup_renewals(typed), client_counts)
+
+
+def narrow_clients(rows: DataFrame) -> DataFrame:
+    """`clients` with the 32 bits that it has in the extracts; null where it needs more."""
+    return rows.withColumn("clients", F.col("clients").try_cast("int"))
+
+
+def oversized_counts(client_counts: DataFrame) -> DataFrame:
+    """The counts that `narrow_clients` cannot keep."""
+    return client_counts.where(F.col("clients") >= 2**31)

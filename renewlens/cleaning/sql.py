@@ -10,13 +10,21 @@ CATEGORY = "CASE {} ELSE 'Renewed' END".format(
     )
 )
 OUTCOME = f"if(prospectstatus IN ({quoted(*PENDING_STATUSES)}), 'Pending', prospectoutcome)"
-CLIENT_TIER = """if(clients IN (2, 3, 4), 'Few Clients',
-    if(clients = 1, 'Signle Client', 'Many Clients'))"""
+CLIENT_TIER = """CASE
+    WHEN clients = 1 THEN 'Signle Client'
+    WHEN clients IN (2, 3, 4) THEN 'Few Clients'
+    ELSE 'Many Clients' END"""
 BAND_TEXT = "regexp_replace(product, '^[^ ]* ', '')"
-ADJUSTED_BAND = """'Band ' || CASE
-    WHEN employees > 250 THEN 'G' WHEN employees > 50 THEN 'F' WHEN employees > 30 THEN 'E'
-    WHEN employees > 15 THEN 'D' WHEN employees > 9 THEN 'C2' WHEN employees > 4 THEN 'C1'
-    WHEN employees > 1 THEN 'B' WHEN employees > 0 THEN 'A' END"""
+ADJUSTED_BAND = """CASE
+    WHEN employees < 1 THEN NULL
+    WHEN employees <= 1 THEN 'Band A'
+    WHEN employees <= 4 THEN 'Band B'
+    WHEN employees <= 9 THEN 'Band C1'
+    WHEN employees <= 15 THEN 'Band C2'
+    WHEN employees <= 30 THEN 'Band D'
+    WHEN employees <= 50 THEN 'Band E'
+    WHEN employees <= 250 THEN 'Band F'
+    WHEN employees > 250 THEN 'Band G' END"""
 
 CLEAN_PRICES = f"SELECT trim(band, ' ') AS band, {money('price')} AS price FROM raw_prices"
 
@@ -76,7 +84,7 @@ FROM raw_renewals
 
 BANDED_RENEWALS = f"""
 SELECT * REPLACE (
-    band || if(band = 'Band C', if(employees BETWEEN 11 AND 15, '2', '1'), '') AS band)
+    if(band = 'Band C', if(employees BETWEEN 11 AND 15, 'Band C2', 'Band C1'), band) AS band)
 FROM ({PARSED_RENEWALS})
 """
 

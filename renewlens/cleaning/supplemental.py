@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from renewlens.functions.parsing import parse_date, parse_flag, parsed_columns
 from renewlens.operators.aggregates import summarize
-from renewlens.operators.skew import find_hot_keys, salted_join
+from renewlens.operators.skew import materialize_with_hot_keys, salted_join
 
 PARSERS = {"registrationdate": parse_date, "ssipmember": parse_flag}
 
 PROFILES_VIEW = "renewal_profiles"
+PROFILE_ATTRIBUTES = ("ssipmember", "companytype", "industrysector", "registrationdate")
+PROFILE_COLUMNS = (
+    "coref",
+    "prospectoutcome",
+    "prospectstatus",
+    "prospectstatus_category",
+    "clients",
+    "band",
+    "price",
+    *PROFILE_ATTRIBUTES,
+)
 
 
 def clean_supplemental(raw_supplemental: DataFrame, default_type: str = "Other") -> DataFrame:
@@ -27,28 +38,34 @@ def client_counts(supplemental: DataFrame) -> DataFrame:
     return summarize(keyed, ["coref"], clients=F.count("*"))
 
 
+class AttributeSets:
+    """Each customer's distinct combinations of some attributes, stored after one scan.
+
+    Repeats are gone before any join, so a customer is hot only if it has many different
+    combinations, and not because it has many clients.
+    """
+
+    def __init__(self, supplemental: DataFrame, attributes: Sequence[str]):
+        keyed = supplemental.where(F.col("coref").isNotNull())
+        counted = summarize(keyed, ["coref", *attributes], _clients=F.count("*"))
+        self._sets, self._is_hot = materialize_with_hot_keys(counted, "coref")
+
+    def client_counts(self) -> DataFrame:
+        """Each customer's number of hiring `clients`."""
+        return summarize(self._sets, ["coref"], clients=F.sum("_clients"))
+
+    def attach(self, customers: DataFrame) -> DataFrame:
+        """One row per customer and combination. Customers without any drop out."""
+        return salted_join(self._is_hot, self._sets.drop("_clients"), customers, "coref")
+
+
 def with_attributes(
     customers: DataFrame, supplemental: DataFrame, attributes: Sequence[str]
 ) -> DataFrame:
-    """One row per customer and distinct combination of its `attributes`.
-
-    Customers without supplemental rows drop out. Repeats are removed before the join, so the
-    join handles about one row per customer and not one per client.
-    """
-    keyed = supplemental.where(F.col("coref").isNotNull()).select("coref", *attributes)
-    return salted_join(find_hot_keys(keyed, ["coref"]), keyed.distinct(), customers, "coref")
+    """One row per customer and distinct combination of its `attributes` in `supplemental`."""
+    return AttributeSets(supplemental, attributes).attach(customers)
 
 
 def renewal_profiles(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     """Renewals with their company attributes. A customer in two sectors has two profiles."""
-    facts = (
-        "coref",
-        "prospectoutcome",
-        "prospectstatus",
-        "prospectstatus_category",
-        "clients",
-        "band",
-        "price",
-    )
-    attributes = ("ssipmember", "companytype", "industrysector", "registrationdate")
-    return with_attributes(renewals, supplemental, attributes).select(*facts, *attributes)
+    return with_attributes(renewals, supplemental, PROFILE_ATTRIBUTES).select(*PROFILE_COLUMNS)

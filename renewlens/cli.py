@@ -5,14 +5,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from renewlens.book import Book
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
+from renewlens.cleaning.supplemental import PROFILES_VIEW
 from renewlens.plans import clean_layer, merges, reporting, scoring
 from renewlens.plans.refresh import refresh
 from renewlens.plans.staging import NAMESPACE, stage_delivery
 from renewlens.registry import QUERIES
 from renewlens.session import build_session
-from renewlens.sources.schemas import CLEAN_RENEWALS, CLEAN_SUPPLEMENTAL
 from renewlens.sources.store import Store
 from renewlens.streaming import changes, customers
 from renewlens.streaming.sink import Pace, await_all
@@ -29,6 +31,7 @@ STREAMS = {
 _PATHS = {
     "delivery": "folder of CSV extracts, or a .parquet table of their lines",
     "data_dir": "data folder with the staged tables",
+    "source": "data folder with the staged tables, or store of the clean tables",
     "clean_dir": "store of the clean tables",
     "output_dir": "where to publish the output",
 }
@@ -74,17 +77,17 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     commands.add_parser("list", help="List the queries.")
-    query = add("query", _query, "data_dir", choices=QUERIES)
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    query = add("query", _query, "source", choices=QUERIES)
     query.add_argument("--set", help="a parameter of the query", **_PAIRS)
+    sql = add("sql", _sql, "source")
+    sql.add_argument("statement", help="Spark SQL")
 
     whole = add("refresh", _refresh, "delivery", "output_dir")
     stage = add("stage", _stage, "delivery", "output_dir")
     clean = add("clean", _clean, "data_dir", "clean_dir")
     clean.add_argument("--strict", action="store_true", help="fail on any unreadable value")
-    add("merge-live", _merge_live, "data_dir", "clean_dir")
-    add("merge-changes", _merge_changes, "data_dir", "clean_dir")
+    merge_live = add("merge-live", _merge_live, "data_dir", "clean_dir")
+    merge_changes = add("merge-changes", _merge_changes, "data_dir", "clean_dir")
     add("report", _report, "clean_dir", "output_dir")
     add("cube", _cube, "clean_dir", "output_dir")
     add("score", _score, "clean_dir", "output_dir")
@@ -92,6 +95,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "data_dir", "output_dir", choices=STREAMS)
     add("obsolete", _obsolete).add_argument("store", help="a folder that a job publishes to")
 
+    for command in (query, sql):
+        command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    for command in (whole, clean, merge_live, merge_changes):
+        command.add_argument("--repairs", help="a .csv or Parquet table like spelling_variants")
     for command in (whole, stage):
         command.add_argument("--namespace", default=NAMESPACE, help="catalog namespace to recreate")
     for command in (whole, stage, stream_stage):
@@ -103,23 +111,27 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one query on the staged tables."""
+    """Run one query on the staged tables, or on the stored clean ones."""
     query = QUERIES[args.name]
     _, _, *options = inspect.signature(query).parameters.values()
     readers = {option.name: option.annotation for option in options}
     given = dict(args.set)
     if not given.keys() <= readers.keys():
         raise SystemExit(f"The parameters of {args.name} are: {', '.join(readers) or 'none'}")
-    result = query(spark, args.data_dir, **{name: readers[name](given[name]) for name in given})
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+    values = {name: readers[name](text) for name, text in given.items()}
+    _deliver(query(spark, args.source, **values), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement on the four clean tables and renewal_profiles."""
+    Book(spark, args.source).register_views(profiles=PROFILES_VIEW in args.statement.lower())
+    _deliver(spark.sql(args.statement), args)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a delivery, clean it and publish every report."""
-    refresh(spark, args.delivery, args.output_dir, args.namespace, args.encoding)
+    repairs = _repairs(spark, args)
+    refresh(spark, args.delivery, args.output_dir, args.namespace, args.encoding, repairs)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,17 +142,19 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, verify and publish the four clean tables."""
-    clean_layer.build_clean_layer(spark, args.data_dir, args.clean_dir, strict=args.strict)
+    clean_layer.build_clean_layer(
+        spark, args.data_dir, args.clean_dir, strict=args.strict, repairs=_repairs(spark, args)
+    )
 
 
 def _merge_live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert raw_live_delta into the clean live table."""
-    merges.merge_live_delivery(spark, args.data_dir, args.clean_dir)
+    merges.merge_live_delivery(spark, args.data_dir, args.clean_dir, _repairs(spark, args))
 
 
 def _merge_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply renewal_changes to the clean renewals table."""
-    merges.merge_status_changes(spark, args.data_dir, args.clean_dir)
+    merges.merge_status_changes(spark, args.data_dir, args.clean_dir, _repairs(spark, args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,22 +164,20 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cube(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the churn cube for a dashboard."""
-    clean = Store(spark, args.clean_dir).snapshot()
-    renewals, supplemental = clean.read(CLEAN_RENEWALS), clean.read(CLEAN_SUPPLEMENTAL)
-    reporting.publish_churn_cube(renewals, supplemental, args.output_dir)
+    book = Book(spark, args.clean_dir)
+    reporting.publish_churn_cube(book.renewals, book.supplemental, args.output_dir)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the churn model and publish every prospect's score."""
-    clean = Store(spark, args.clean_dir).snapshot()
-    renewals, supplemental = clean.read(CLEAN_RENEWALS), clean.read(CLEAN_SUPPLEMENTAL)
-    scoring.publish_churn_scores(renewals, supplemental, args.output_dir)
+    book = Book(spark, args.clean_dir)
+    scoring.publish_churn_scores(book.renewals, book.supplemental, args.output_dir)
 
 
 def _stream_stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append extracts to the staging tables as they are delivered."""
     pace = Pace(args.every, args.files_per_batch)
-    await_all(*start_staging(spark, args.delivery, args.output_dir, pace, args.encoding))
+    await_all(start_staging(spark, args.delivery, args.output_dir, pace, args.encoding))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,3 +190,18 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of a store that its current tables no longer need."""
     for folder in Store(spark, args.store).obsolete_folders():
         print(folder)
+
+
+def _repairs(spark: SparkSession, args: argparse.Namespace) -> Repairs:
+    if not args.repairs:
+        return BUILT_IN
+    if args.repairs.endswith(".csv"):
+        return Repairs.from_proposals(spark.read.csv(args.repairs, header=True, escape='"'))
+    return Repairs.from_proposals(spark.read.parquet(args.repairs))
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=60)

@@ -32,7 +32,7 @@ def histogram(rows: DataFrame, by: Sequence[str], column: str, **measures: Colum
 
 def mean(places: int) -> Column:
     """Aggregate of a histogram: the exact mean of the non-null values, rounded to `places`."""
-    total = F.sum(F.col("value").cast("decimal(10,0)") * F.col("frequency"))
+    total = F.sum(F.col("value").cast("decimal(19,0)") * F.col("frequency"))
     return rounded_ratio(total, F.max("population"), places)
 
 

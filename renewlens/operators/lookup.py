@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.functions.labels import first_match
-from renewlens.operators.skew import join_many_to_one
+from renewlens.operators.skew import join_many_to_one, salted_join
 
 MAX_INLINE_ENTRIES = 64
 
+# A stream cannot be probed for hot keys, so all its keys are cut into this many parts.
+_STREAM_SALTS = 64
+
 
 class Lookup:
     """One value per non-null key.
@@ -37,7 +40,7 @@ class Lookup:
 
         entries = self.entries.toDF(self.key, value_as).withColumn(found_as, F.lit(True))
         if rows.isStreaming:
-            joined = rows.join(entries, self.key, "left")
+            joined = salted_join(F.lit(True), rows, entries, self.key, "left", _STREAM_SALTS)
         else:
             joined = join_many_to_one(rows, entries, self.key, "left")
         return joined.select(*rows.columns, value_as, F.col(found_as).isNotNull().alias(found_as))

@@ -7,9 +7,11 @@ neither a window nor a join whose other side comes straight from an aggregation.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from renewlens.session import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.renewlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
@@ -22,6 +24,13 @@ SALTS = 1024
 # How many rows of a key at the threshold the size estimate expects to see.
 _PROBES_PER_HOT_KEY = 100
 
+# Taking stored rows to be this large underestimates their number, and so errs towards more probes.
+_WIDE_ROW_BYTES = 500
+_UNKNOWN_SIZE = 2**63 - 1
+
+# A frequent-items sketch with this many counters per partition misses no hot key.
+_COUNTERS_PER_PARTITION = 8
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The fewest rows with which a key can count as hot in this session."""
@@ -32,26 +41,41 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A never-null predicate on `keys` that is true for the hot ones; None if there are none.
 
     A key is hot if it has more rows than an average shuffle partition, and enough to matter. One
-    job estimates that from the key columns alone. The estimate only chooses between two exact
-    routes for all the rows, so an error in it costs time and never changes a result.
+    job estimates that from the key columns alone, with a sample that follows the number of
+    partitions and not of rows. The estimate only chooses between two exact routes for all the rows,
+    so an error in it costs time and never changes a result.
     """
     spark = rows.sparkSession
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_key_rows(spark))
+    fewest = max(hot_key_rows(spark), _input_bytes(rows) / _WIDE_ROW_BYTES / _partitions(spark))
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / fewest)
     fingerprint = F.xxhash64(*keys)
     probes = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
     # The rollup adds the count of all probes, under a null fingerprint.
     largest = dict(
         probes.rollup("fingerprint")
         .count()
-        .where(F.col("count") >= hot_key_rows(spark) * fraction)
+        .where(F.col("count") >= fewest * fraction)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS + 1)
     )
-    average_partition = largest.pop(None, 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    average_partition = largest.pop(None, 0) / _partitions(spark)
     hot = [key for key, size in largest.items() if size > average_partition]
     return fingerprint.isin(hot) if hot else None
 
 
+def materialize_with_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Column | None]:
+    """`materialize` and `find_hot_keys` in one job, by a sketch of the rows being written."""
+    spark, fingerprint, seen = rows.sparkSession, F.xxhash64(key), Observation()
+    most = min(_partitions(spark), MAX_HOT_KEYS)
+    largest = F.call_function(
+        "approx_top_k", fingerprint, F.lit(most), F.lit(_COUNTERS_PER_PARTITION * most)
+    )
+    stored = materialize(rows.observe(seen, largest.alias("largest"), F.count("*").alias("rows")))
+    fewest = max(hot_key_rows(spark), seen.get["rows"] / _partitions(spark))
+    hot = [item for item, size in seen.get["largest"] if size >= fewest]
+    return stored, fingerprint.isin(hot) if hot else None
+
+
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a table with at most one row per key, however uneven their keys are.
 
@@ -61,7 +85,12 @@ def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inne
 
 
 def salted_join(
-    is_hot: Column | None, many: DataFrame, one: DataFrame, key: str, how: str = "inner"
+    is_hot: Column | None,
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int = SALTS,
 ) -> DataFrame:
     """`join_many_to_one` for hot keys that `find_hot_keys` has already found.
 
@@ -70,8 +99,23 @@ def salted_join(
     """
     if is_hot is None:
         return many.join(one, key, how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), F.lit(SALTS))
-    every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.lit([0]))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), F.lit(salts))
+    every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.lit([0]))
     scattered = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     repeated = one.withColumn("_salt", F.explode(every_salt))
     return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that the rows are drawn from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (
+        int(leaf.computeStats().sizeInBytes())
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "LogicalRelation"
+    )
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)

@@ -2,33 +2,34 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewlens.book import Book
 from renewlens.cleaning import live, prices, renewals, supplemental
-from renewlens.functions.parsing import Parser
-from renewlens.operators.aggregates import stack, summarize
-from renewlens.quality.columns import unreadable_values
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
+from renewlens.functions.parsing import Parser, is_unreadable, parse_date
+from renewlens.operators.aggregates import stack, summarize, value_counts, where_counted
+from renewlens.quality.columns import fails_to_parse, unreadable_values
 from renewlens.quality.goals import (
     LIVE_GOALS,
     RENEWAL_GOALS,
     SUPPLEMENTAL_GOALS,
     DataQualityError,
     Goal,
-    enforce,
+    write_enforced,
 )
-from renewlens.quality.integrity import orphan_renewals
-from renewlens.session import run_concurrently
+from renewlens.session import materialize, run_concurrently
 from renewlens.sources import schemas
 from renewlens.sources.schemas import Table
-from renewlens.sources.store import Release, Snapshot, Store
+from renewlens.sources.store import Snapshot, Store
 from renewlens.sources.tables import check_columns
 
 UNREADABLE_VALUES = "unreadable_values"
 ORPHAN_RENEWALS = "orphan_renewals"
+OVERSIZED_CLIENT_COUNTS = "oversized_client_counts"
 
 
 @dataclass(frozen=True)
@@ -67,23 +68,35 @@ def build_clean_layer(
     clean_dir: str,
     steps: Sequence[Step] = ALL_STEPS,
     strict: bool = False,
+    repairs: Repairs = BUILT_IN,
 ) -> Snapshot:
     """Replace the clean tables in `clean_dir`, all of them or none.
 
-    Beside them go `unreadable_values`, which lists what cleaning turned into null, and
-    `orphan_renewals`. If a staged table lacks a declared column or a clean one breaks an enforced
-    goal, the job fails and the earlier tables stay in place. With `strict`, any unreadable value
-    fails it too.
+    Beside them go `unreadable_values`, which lists what cleaning turned into null,
+    `orphan_renewals` and `oversized_client_counts`. If a staged table lacks a declared column or a
+    clean one breaks an enforced goal, the job fails and the earlier tables stay in place. With
+    `strict`, any unreadable value fails it too.
     """
     for step in steps:
         check_columns(spark, data_dir, step.source)
-    book = Book(spark, data_dir)
-    with Store(spark, clean_dir).publish() as release:
-        tasks = [partial(_write_and_verify, release, step, step.rows(book)) for step in steps]
-        tasks.append(partial(_report_unreadable_values, release, book, steps))
+    book = _AuditedBook(spark, data_dir, repairs, steps)
+
+    def write_table(step: Step) -> None:
+        write_enforced(partial(release.write, step.target), step.rows(book), step.goals)
+
+    def report_problems() -> None:
+        found = {step.source.name: book.unreadable(step) for step in steps}
+        reports = {UNREADABLE_VALUES: stack(found, "source_table")}
         if RENEWALS in steps:
-            tasks.append(partial(_report_orphans, release, book))
-        run_concurrently(spark, tasks)
+            reports[ORPHAN_RENEWALS] = book.orphan_renewals()
+            reports[OVERSIZED_CLIENT_COUNTS] = renewals.oversized_counts(book.client_counts)
+        run_concurrently(spark, [partial(release.write, *report) for report in reports.items()])
+
+    audits = [(LIVE, lambda: book.live_values), (RENEWALS, lambda: book.supplemental_values)]
+    if needed := [audit for step, audit in audits if step in steps]:
+        run_concurrently(spark, [*needed, lambda: book.price_list])
+    with Store(spark, clean_dir).publish() as release:
+        run_concurrently(spark, [*(partial(write_table, step) for step in steps), report_problems])
         if strict and (example := release.read(UNREADABLE_VALUES).first()):
             raise DataQualityError(f"Some values cannot be read, such as {example.asDict()}")
     return release
@@ -102,15 +115,61 @@ def describe_layer(book: Book, clean: Snapshot) -> DataFrame:
     return stack(descriptions, "table_name")
 
 
-def _write_and_verify(release: Release, step: Step, rows: DataFrame) -> None:
-    enforce(release.write(step.target, rows), step.goals)
-
-
-def _report_unreadable_values(release: Release, book: Book, steps: Sequence[Step]) -> None:
-    found = {s.source.name: unreadable_values(book.raw(s.source), s.parsers) for s in steps}
-    release.write(UNREADABLE_VALUES, stack(found, "source_table"))
+class _AuditedBook(Book):
+    """A book that scans each large staged table twice: once to clean it, and once to audit it.
 
+    The audit stores the unreadable values together with all else that is wanted from the table.
+    """
 
-def _report_orphans(release: Release, book: Book) -> None:
-    orphans = orphan_renewals(book.raw(schemas.RAW_RENEWALS), book.raw(schemas.RAW_SUPPLEMENTAL))
-    release.write(ORPHAN_RENEWALS, orphans)
+    def __init__(self, spark: SparkSession, data_dir: str, repairs: Repairs, steps: Sequence[Step]):
+        super().__init__(spark, data_dir, repairs)
+        self._steps = steps
+
+    @cached_property
+    def live_values(self) -> DataFrame:
+        return self._count_values(LIVE.source, LIVE.parsers, "accountstagedate")
+
+    @cached_property
+    def supplemental_values(self) -> DataFrame:
+        parsers = SUPPLEMENTAL.parsers if SUPPLEMENTAL in self._steps else {}
+        return self._count_values(SUPPLEMENTAL.source, parsers, "coref")
+
+    @cached_property
+    def live_typed(self) -> DataFrame:
+        dates = self.live_values.where(F.col("column_name") == "accountstagedate")
+        dates = dates.select(parse_date(F.col("raw_value")).alias("accountstagedate"))
+        return live.type_live(self.raw(LIVE.source), self.price_list, dates)
+
+    @cached_property
+    def client_counts(self) -> DataFrame:
+        keys = self.supplemental_values.where(F.col("column_name") == "coref")
+        return keys.select("raw_value", "row_count").toDF("coref", "clients").dropna()
+
+    @cached_property
+    def suspect_renewals(self) -> DataFrame:
+        """Staged renewals with an unreadable value, or without a client count.
+
+        Both sides of the join are plain tables, so adaptive execution can split a hot key.
+        """
+        flaws = [is_unreadable(F.col(name), parse) for name, parse in RENEWALS.parsers.items()]
+        known = self.client_counts.select("coref", F.lit(True).alias("is_known"))
+        rows = self.raw(RENEWALS.source).select("coref", "prospectstatus", *RENEWALS.parsers)
+        joined = rows.join(known, "coref", "left")
+        return materialize(joined.where(F.greatest(F.isnull("is_known"), *flaws)))
+
+    def orphan_renewals(self) -> DataFrame:
+        return self.suspect_renewals.where(F.isnull("is_known")).select("coref", "prospectstatus")
+
+    def unreadable(self, step: Step) -> DataFrame:
+        if step.source == LIVE.source:
+            return self.live_values.where(fails_to_parse(step.parsers))
+        if step.source == SUPPLEMENTAL.source and RENEWALS in self._steps:
+            return self.supplemental_values.where(fails_to_parse(step.parsers))
+        rows = self.suspect_renewals if step == RENEWALS else self.raw(step.source)
+        return unreadable_values(rows, step.parsers)
+
+    def _count_values(self, table: Table, parsers: Mapping[str, Parser], column: str) -> DataFrame:
+        """The counts of the unreadable values, and of every value of one `column`."""
+        counts = value_counts(self.raw(table), dict.fromkeys([column, *parsers]))
+        wanted = F.when(F.col("column_name") == column, True).otherwise(fails_to_parse(parsers))
+        return materialize(where_counted(counts, wanted))

@@ -4,48 +4,66 @@ Each merge writes only the rows that change, so running it a second time writes
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from renewlens.book import Book
-from renewlens.cleaning.changes import latest_changes, revised_renewals
+from renewlens.cleaning.changes import latest_changes, revised_renewals, usable_changes
 from renewlens.cleaning.live import changed_accounts
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
+from renewlens.operators.dedup import keep_best
+from renewlens.operators.skew import join_many_to_one
 from renewlens.quality.goals import LIVE_GOALS, enforce
 from renewlens.session import materialize, run_concurrently
-from renewlens.sources.schemas import CLEAN_LIVE, RAW_LIVE_DELTA, RENEWAL_CHANGES, TRACKED_RENEWALS
+from renewlens.sources.schemas import (
+    CLEAN_LIVE,
+    RAW_LIVE_DELTA,
+    RENEWAL_CHANGES,
+    TRACKED_RENEWALS,
+    UNKNOWN_CUSTOMER_CHANGES,
+)
 from renewlens.sources.store import Store
-from renewlens.sources.tables import check_columns, read_table
+from renewlens.sources.tables import check_columns
 
-UNKNOWN_CUSTOMER_CHANGES = "unknown_customer_changes"
 
-
-def merge_live_delivery(spark: SparkSession, data_dir: str, clean_dir: str) -> DataFrame:
+def merge_live_delivery(
+    spark: SparkSession, data_dir: str, clean_dir: str, repairs: Repairs = BUILT_IN
+) -> DataFrame:
     """Clean `raw_live_delta` and upsert it into the clean live table. Nothing is deleted.
 
     The delivery is priced from the `raw_prices` beside it. Returns the rows that were inserted or
     updated, with their `change_kind`.
     """
     check_columns(spark, data_dir, RAW_LIVE_DELTA)
-    delivery = Book(spark, data_dir).live_delta
+    delivery = Book(spark, data_dir, repairs).live_delta
     with Store(spark, clean_dir).publish() as release:
         changed = release.upsert(CLEAN_LIVE, changed_accounts(release.read(CLEAN_LIVE), delivery))
         enforce(release.read(CLEAN_LIVE), LIVE_GOALS)
     return changed
 
 
-def merge_status_changes(spark: SparkSession, data_dir: str, clean_dir: str) -> DataFrame:
+def merge_status_changes(
+    spark: SparkSession, data_dir: str, clean_dir: str, repairs: Repairs = BUILT_IN
+) -> DataFrame:
     """Apply each customer's latest change in `renewal_changes` to the clean renewals table.
 
-    The latest changes of customers who aren't in that table go to `unknown_customer_changes`.
-    Returns the renewals that were updated.
+    Every usable change of a customer who isn't in that table is added to
+    `unknown_customer_changes`, once. Returns the renewals that were updated.
     """
-    latest = materialize(latest_changes(read_table(spark, data_dir, RENEWAL_CHANGES)))
+    changes = Book(spark, data_dir, repairs).raw(RENEWAL_CHANGES)
+    latest = materialize(latest_changes(changes))
+
+    def apply_changes() -> DataFrame:
+        return release.upsert(TRACKED_RENEWALS, revised_renewals(renewals, latest))
+
+    def report_unknown() -> None:
+        strangers = latest.join(renewals, "coref", "left_anti")
+        unknown = join_many_to_one(usable_changes(changes), strangers, "coref", "left_semi")
+        unknown = keep_best(unknown, ["change_id"], [F.col("logged_at")])
+        if release.has(UNKNOWN_CUSTOMER_CHANGES):
+            unknown = unknown.join(release.read(UNKNOWN_CUSTOMER_CHANGES), "change_id", "left_anti")
+        release.upsert(UNKNOWN_CUSTOMER_CHANGES, unknown.select(changes.columns))
+
     with Store(spark, clean_dir).publish() as release:
-        renewals = release.read(TRACKED_RENEWALS)
-        unknown = latest.join(renewals, "coref", "left_anti")
-        revised, _ = run_concurrently(
-            spark,
-            [
-                lambda: release.upsert(TRACKED_RENEWALS, revised_renewals(renewals, latest)),
-                lambda: release.write(UNKNOWN_CUSTOMER_CHANGES, unknown),
-            ],
-        )
+        renewals = release.read_matching(TRACKED_RENEWALS, latest)
+        revised, _ = run_concurrently(spark, [apply_changes, report_unknown])
     return revised

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewlens.book import Book
+from renewlens.cleaning.renewals import narrow_clients
 from renewlens.operators.aggregates import stack, summarize
 from renewlens.operators.joins import join_null_safe
 from renewlens.plans import clean_layer, merges, reporting, staging
@@ -44,7 +45,7 @@ def clean_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and verify the renewals: typed, priced, classified and one per customer."""
-    return _clean_table(spark, data_dir, clean_layer.RENEWALS)
+    return narrow_clients(_clean_table(spark, data_dir, clean_layer.RENEWALS))
 
 
 def clean_supplemental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def merge_renewal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored renewals after applying the change log, with when each one last changed."""
     clean_dir = _store(spark, {schemas.CLEAN_RENEWALS.name: Book(spark, data_dir).renewals})
     merges.merge_status_changes(spark, data_dir, clean_dir)
-    return Store(spark, clean_dir).read(schemas.TRACKED_RENEWALS).drop("change_id")
+    return narrow_clients(Store(spark, clean_dir).read(schemas.TRACKED_RENEWALS).drop("change_id"))
 
 
 def _clean_table(spark: SparkSession, data_dir: str, step: clean_layer.Step) -> DataFrame:

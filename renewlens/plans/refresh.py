@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from renewlens.cleaning.repairs import BUILT_IN, Repairs
 from renewlens.plans.clean_layer import build_clean_layer
 from renewlens.plans.reporting import publish_all_reports
 from renewlens.plans.staging import NAMESPACE, stage_delivery
@@ -13,6 +14,7 @@ def refresh(
     warehouse: str,
     namespace: str = NAMESPACE,
     encoding: str = "UTF-8",
+    repairs: Repairs = BUILT_IN,
 ) -> dict[str, DataFrame]:
     """Stage a delivery, clean it and publish every report; returns the reports by name.
 
@@ -21,5 +23,5 @@ def refresh(
     """
     staging = stage_delivery(spark, delivery, f"{warehouse}/staging", namespace, encoding)
     clean_dir = f"{warehouse}/clean"
-    build_clean_layer(spark, staging.folder, clean_dir)
+    build_clean_layer(spark, staging.folder, clean_dir, repairs=repairs)
     return publish_all_reports(spark, clean_dir, warehouse)

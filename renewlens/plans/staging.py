@@ -2,17 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from renewlens.operators.aggregates import stack
+from renewlens.operators.aggregates import stack, summarize
 from renewlens.session import run_concurrently
+from renewlens.sources import files
 from renewlens.sources.catalog import recreate_namespace
-from renewlens.sources.delivery import read_lines, staging_tables
-from renewlens.sources.schemas import EXTRACTS, REJECTED_LINES
-from renewlens.sources.store import Snapshot, Store
+from renewlens.sources.delivery import REJECTED, SKIPPED, read_lines, sort_lines
+from renewlens.sources.schemas import EXTRACTS, FILE_LOADS, REJECTED_LINES
+from renewlens.sources.store import Release, Snapshot, Store
 
 NAMESPACE = "renewlens_staging"
+STAGING_TABLES = (*EXTRACTS.values(), REJECTED_LINES)
 
 
 def stage_delivery(
@@ -24,16 +26,36 @@ def stage_delivery(
 ) -> Snapshot:
     """Replace the four staging tables with the delivery's records, as text.
 
-    Malformed lines go to `rejected_lines`. All five tables are then registered in `namespace`,
-    and the returned snapshot's `folder` is a data folder for the cleaning job and the queries.
+    Malformed lines go to `rejected_lines`, and `file_loads` accounts for every line of every file.
+    The tables are then registered in `namespace`, and the returned snapshot's `folder` is a data
+    folder for the cleaning job and the queries.
     """
-    contents = staging_tables(read_lines(spark, delivery, encoding))
     with Store(spark, staging_dir).publish() as release:
-        run_concurrently(spark, [partial(release.write, table, rows) for table, rows in contents])
-    recreate_namespace(spark, namespace, release.folder, [table for table, _ in contents])
+        write_staging(release, read_lines(spark, delivery, encoding))
+    recreate_namespace(spark, namespace, release.folder, [*STAGING_TABLES, FILE_LOADS])
     return release
 
 
+def write_staging(release: Release, lines: DataFrame) -> None:
+    """Write the staging tables and `file_loads`, in one pass over the lines.
+
+    That pass writes a partition per destination, and a table's partition then becomes the table.
+    Its files also say where each record came from, and have the other tables' columns as nulls.
+    """
+    spark, folder = release.spark, f"{release.folder}/lines"
+    routed = sort_lines(lines)
+    routed.write.partitionBy("destination").parquet(folder)
+    routed = spark.read.schema(routed.schema).parquet(folder)
+    accounts = [(FILE_LOADS, _file_loads(routed)), (REJECTED_LINES, _rejected_lines(routed))]
+    run_concurrently(spark, [partial(release.write, table, rows) for table, rows in accounts])
+    for table in EXTRACTS.values():
+        partition = f"{folder}/destination={table.name}"
+        if files.exists(spark, partition):
+            files.move(spark, partition, table.path_in(release.folder))
+        else:
+            release.write(table, routed.select(table.schema.names).limit(0))
+
+
 def staged_lines(staging: Snapshot) -> DataFrame:
     """What became of each delivered line: the `fields` of its record, or its `rejected_line`."""
     loaded = {
@@ -44,3 +66,26 @@ def staged_lines(staging: Snapshot) -> DataFrame:
         "extract_name", F.col("line_text").alias("rejected_line")
     )
     return stack(loaded, "extract_name").unionByName(rejected, allowMissingColumns=True)
+
+
+def _file_loads(routed: DataFrame) -> DataFrame:
+    destination = F.col("destination")
+    return summarize(
+        routed,
+        FILE_LOADS.key,
+        loaded_rows=F.count_if(~destination.isin(REJECTED, SKIPPED)),
+        rejected_rows=F.count_if(destination == REJECTED),
+        skipped_lines=F.count_if(destination == SKIPPED),
+    )
+
+
+def _rejected_lines(routed: DataFrame) -> DataFrame:
+    """The rejected lines, numbered from the start of their file rather than of their split."""
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
+    splits = summarize(routed, ["file_name", "split"], lines_before=so_far - F.count("*"))
+    return (
+        routed.where(F.col("destination") == REJECTED)
+        .join(splits.where(F.col("lines_before") > 0), ["file_name", "split"], "left")
+        .withColumn("line_no", F.col("line_no") + F.zeroifnull("lines_before"))
+        .select(REJECTED_LINES.schema.names)
+    )

@@ -6,7 +6,7 @@ occurs.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.functions.labels import first_match
@@ -99,8 +99,12 @@ def trial_dates(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def unreadable_values(raw: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
     """The distinct values that their column's parser turns into null, with their row counts."""
-    fails = first_match(
+    return where_counted(value_counts(raw, parsers), fails_to_parse(parsers))
+
+
+def fails_to_parse(parsers: Mapping[str, Parser]) -> Column:
+    """For rows of `value_counts`: whether the parser of the column cannot read the value."""
+    return first_match(
         (F.col("column_name") == name, is_unreadable(F.col("raw_value"), parse))
         for name, parse in parsers.items()
     )
-    return where_counted(value_counts(raw, parsers), fails)

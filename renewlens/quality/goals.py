@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from renewlens import rules
@@ -20,6 +20,7 @@ class Goal(NamedTuple):
     name: str
     violations: Callable[[], Column]
     enforced: bool = False
+    compares_rows: bool = False
 
 
 def _repeated_keys() -> Column:
@@ -36,13 +37,13 @@ def _nulls_in(column: str) -> Callable[[], Column]:
 
 
 LIVE_GOALS = (
-    Goal("live_repeated_key", _repeated_keys, enforced=True),
+    Goal("live_repeated_key", _repeated_keys, enforced=True, compares_rows=True),
     Goal("live_null_price", _nulls_in("price")),
     Goal("live_null_tenure", _nulls_in("tenure")),
     Goal("live_null_renewaldate", _nulls_in("renewaldate")),
 )
 RENEWAL_GOALS = (
-    Goal("renewals_repeated_key", _repeated_keys, enforced=True),
+    Goal("renewals_repeated_key", _repeated_keys, enforced=True, compares_rows=True),
     Goal("renewals_duplicate_entry", _duplicate_entries, enforced=True),
     Goal("renewals_null_price", _nulls_in("price")),
     Goal("renewals_null_clients", _nulls_in("clients")),
@@ -55,12 +56,19 @@ SUPPLEMENTAL_GOALS = (
 def enforce(clean: DataFrame, goals: Sequence[Goal]) -> None:
     """Check the enforced goals now, in one pass, and raise DataQualityError if any is broken."""
     counts = {goal.name: goal.violations() for goal in goals if goal.enforced}
-    if not counts:
-        return
-    found = summarize(clean, [], **counts).first().asDict()
-    broken = {name: rows for name, rows in found.items() if rows}
-    if broken:
-        raise DataQualityError(f"Rows that break a cleaning goal: {broken}")
+    if counts:
+        _require_none(summarize(clean, [], **counts).first().asDict())
+
+
+def write_enforced(
+    write: Callable[[DataFrame], DataFrame], clean: DataFrame, goals: Sequence[Goal]
+) -> None:
+    """Write a table and `enforce` its goals; only those that compare rows need to read it back."""
+    by_row = [goal for goal in goals if goal.enforced and not goal.compares_rows]
+    counts, seen = [goal.violations().alias(goal.name) for goal in by_row], Observation()
+    stored = write(clean.observe(seen, *counts) if counts else clean)
+    _require_none(seen.get if counts else {})
+    enforce(stored, [goal for goal in goals if goal.compares_rows])
 
 
 def rule_violations(raw: DataFrame, clean: DataFrame, goals: Sequence[Goal]) -> DataFrame:
@@ -77,3 +85,8 @@ def rule_violations(raw: DataFrame, clean: DataFrame, goals: Sequence[Goal]) ->
     enforced = F.col("rule_name").isin([goal.name for goal in goals if goal.enforced])
     message = F.format_string("%d clean rows break the goal %s", "rows_after", "rule_name")
     return compared.where(F.assert_true(~enforced | (F.col("rows_after") == 0), message).isNull())
+
+
+def _require_none(violations: dict[str, int]) -> None:
+    if broken := {name: rows for name, rows in violations.items() if rows}:
+        raise DataQualityError(f"Rows that break a cleaning goal: {broken}")

@@ -20,8 +20,8 @@ from renewlens.session import materialize
 
 COMPANY_ATTRIBUTES = ("companytype", "industrysector", "ssipmember")
 
-# 2^15 registers give a standard error of about 0.6%.
-_SKETCH_PRECISION = 15
+# The standard error of an estimated count.
+_SKETCH_ERROR = 0.01
 
 
 def tally_segments(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
@@ -169,15 +169,14 @@ def churn_cube(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
 def approx_customers_by_segment(supplemental: DataFrame) -> DataFrame:
     """Client rows and estimated distinct customers per sector and company type.
 
-    Only fixed-size sketches are shuffled, never the customer keys.
+    Only fixed-size sketches are shuffled, never the customer keys. They are also fixed-width, so
+    Spark hashes the groups however many there are.
     """
-    # The sketch would skip an empty key, but not its hash.
-    key = F.when(F.col("coref").isNotNull(), F.xxhash64("coref"))
     return summarize(
         supplemental,
         ["industrysector", "companytype"],
         client_rows=F.count("*"),
-        customers=F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_PRECISION)),
+        customers=F.approx_count_distinct("coref", _SKETCH_ERROR),
     )
 
 

@@ -47,10 +47,10 @@ FROM renewals GROUP BY 1
 """
 
 OUTCOMES_BY_PERIOD = f"""{_RENEWALS}
-SELECT CASE WHEN ifnull(renewaldate >= '2020-11-01', true) THEN 'Lockdown 2 (Nov-Dec)'
-            WHEN renewaldate >= '2020-07-01' THEN 'Summer/Autumn (Jul-Oct)'
-            WHEN renewaldate >= '2020-03-23' THEN 'Lockdown 1 (Mar-Jun)'
-            ELSE 'Pre-COVID (Jan-Mar)' END AS period,
+SELECT CASE WHEN renewaldate < '2020-03-23' THEN 'Pre-COVID (Jan-Mar)'
+            WHEN renewaldate < '2020-07-01' THEN 'Lockdown 1 (Mar-Jun)'
+            WHEN renewaldate < '2020-11-01' THEN 'Summer/Autumn (Jul-Oct)'
+            ELSE 'Lockdown 2 (Nov-Dec)' END AS period,
     count(*) AS total, {count(WON)} AS won, {count(PENDING)} AS pending, {count(LOST)} AS lost,
     {_rate(WON)} AS win_rate, {_rate(PENDING)} AS pending_rate, {_rate(LOST)} AS loss_rate
 FROM renewals GROUP BY 1

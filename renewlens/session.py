@@ -18,14 +18,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    # With more groups than this, a sketch aggregation falls back to sorting its input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # The streams keep state per customer, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -32,7 +32,7 @@ class BucketedFolder:
         return int(markers[0].removeprefix(_MARKER)) if markers else None
 
     def create(self, buckets: int | None = None) -> None:
-        """Start an empty table unless there is one; by default with a bucket per shuffle partition."""
+        """Start an empty table unless there is one; by default, a bucket per shuffle partition."""
         if self.buckets() is None:
             buckets = buckets or self.spark.conf.get("spark.sql.shuffle.partitions")
             files.create_marker(self.spark, f"{self.path}/{_MARKER}{buckets}")
@@ -49,7 +49,7 @@ class BucketedFolder:
 
     @contextmanager
     def _in_catalog(self, schema: StructType) -> Iterator[str]:
-        """Spark knows buckets only from the catalog. The entry is external, so no file goes with it."""
+        """Spark knows buckets only from the catalog. Dropping an external entry deletes no file."""
         name, key = f"renewlens_{uuid.uuid4().hex}", ", ".join(self.key)
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"

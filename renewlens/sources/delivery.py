@@ -6,15 +6,22 @@ split between tasks. Lines are validated before they are parsed, because Spark's
 quietly pad short lines and guess at stray quotes.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from renewlens.functions.labels import first_match
-from renewlens.sources.schemas import EXTRACT_LINES, EXTRACTS, REJECTED_LINES, Table
+from renewlens.sources.schemas import EXTRACT_LINES, EXTRACTS
 from renewlens.sources.tables import stream_path, stream_reader
 
+# Where a line goes if not to a staging table.
+SKIPPED, REJECTED = "skipped", "rejected"
+
 # A quoted field with its inner quotes doubled, or a field without quotes. Possessive repeats keep
 # matching linear and off the stack, however long the line.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -28,12 +35,13 @@ _CSV_OPTIONS = {"escape": '"', "nullValue": _RESERVED[0]}
 
 
 def read_lines(spark: SparkSession, delivery: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of a delivery: `extract_name`, `file_name`, `line_no` and `line_text`.
+    """Every line of a delivery: `extract_name`, `file_name`, `split`, `line_no` and `line_text`.
 
-    For a folder of CSV files, headers and blank lines are already gone and `line_no` is null.
+    A task cannot know how many lines of a file precede its part. So `split` is the byte at which
+    that part starts, 0 for the first, and `line_no` counts from 1 within it.
     """
     if _is_line_table(delivery):
-        return spark.read.schema(EXTRACT_LINES.schema).parquet(delivery)
+        return _unsplit(spark.read.schema(EXTRACT_LINES.schema).parquet(delivery))
     return _csv_lines(spark.read, delivery, encoding)
 
 
@@ -43,83 +51,85 @@ def stream_lines(
     """`read_lines` as a stream that also picks up files delivered later."""
     reader = stream_reader(spark, files_per_batch)
     if _is_line_table(delivery):
-        return reader.schema(EXTRACT_LINES.schema).parquet(stream_path(spark, delivery))
+        return _unsplit(reader.schema(EXTRACT_LINES.schema).parquet(stream_path(spark, delivery)))
     return _csv_lines(reader, delivery, encoding)
 
 
-def is_skipped() -> Column:
-    """Whether a line is a header or empty."""
-    return F.col("line_no").eqNullSafe(1) | (F.col("line_text") == "")
-
-
-def is_loadable() -> Column:
-    """Whether a line belongs to a known extract, is well formed and has its number of fields."""
-    by_extract = ((F.col("extract_name") == name, _fits(name)) for name in EXTRACTS)
-    return first_match(by_extract, default=False)
-
-
-def records(lines: DataFrame, extract: str) -> DataFrame:
-    """The loadable lines of one extract, as rows of its staging table."""
-    loadable = lines.where((F.col("extract_name") == extract) & ~is_skipped() & _fits(extract))
-    return _parse(loadable, EXTRACTS[extract].schema)
-
-
-def rejects(lines: DataFrame) -> DataFrame:
-    """The lines that are neither skipped nor loadable."""
-    return lines.where(~is_skipped() & ~is_loadable())
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its `destination`, and a record the columns of its staging table.
 
+    Headers and empty lines are `SKIPPED`. A line goes to its extract's table if it is well formed
+    and has that table's number of fields. Any other is `REJECTED`, and alone keeps its `line_text`.
+    """
+    line, extract = F.col("line_text"), F.col("extract_name")
+    is_header = (F.col("split") == 0) & (F.col("line_no") == 1)
+    routes = [(is_header | (line == ""), SKIPPED)]
+    for name, table in EXTRACTS.items():
+        fits = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(table.schema) - 1}}}\z")
+        routes.append(((extract == name) & fits, table.name))
+    routed = lines.withColumns(
+        {
+            "destination": first_match(routes, REJECTED),
+            "has_reserved": line.contains(_RESERVED[0]) | line.contains(_RESERVED[1]),
+        }
+    )
 
-def staging_tables(lines: DataFrame) -> list[tuple[Table, DataFrame]]:
-    """Each staging table, `rejected_lines` included, with the rows that the lines give it."""
-    loaded = [(table, records(lines, extract)) for extract, table in EXTRACTS.items()]
-    return [*loaded, (REJECTED_LINES, rejects(lines))]
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    records = {"fields": F.when(F.col("has_reserved"), F.transform(fields, _unquote))}
+    sources = defaultdict(list)
+    for table in EXTRACTS.values():
+        is_own = F.col("destination") == table.name
+        parsable = F.when(is_own & ~F.col("has_reserved"), line)
+        records[table.name] = F.from_csv(parsable, table.schema.simpleString(), _CSV_OPTIONS)
+        for position, name in enumerate(table.schema.names):
+            sources[name] += [f"{table.name}.{name}", F.when(is_own, F.get("fields", position))]
+    return routed.withColumns(records).select(
+        "destination",
+        *lines.drop("line_text").columns,
+        F.when(F.col("destination") == REJECTED, line).alias("line_text"),
+        *(F.coalesce(*values).alias(name) for name, values in sources.items()),
+    )
 
 
 def _is_line_table(delivery: str) -> bool:
     return delivery.rstrip("/").endswith(".parquet")
 
 
+def _unsplit(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("split", F.lit(0).cast("long"))
+
+
 def _csv_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding: str) -> DataFrame:
-    # The CSV source decodes the files and drops their headers. With quoting off and a separator
-    # that data rarely holds, a line is one field; one that does hold it is kept as `overflow`.
-    files = reader.csv(
-        folder,
-        schema="line string, overflow string",
-        header=True,
-        encoding=encoding,
-        sep="\x1f",
-        quote="",
-        columnNameOfCorruptRecord="overflow",
-    )
-    file_name = F.col("_metadata.file_name")
-    return files.select(
+    # Unlike the CSV source, the text source keeps blank lines, and leaves the bytes as they are.
+    if "\n".encode(encoding) != b"\n":
+        raise ValueError(f"Files in {encoding} cannot be cut into lines before they are decoded.")
+    decoded = F.decode(F.col("value").cast("binary"), encoding)
+    text = F.make_valid_utf8("value") if encoding.upper() == "UTF-8" else decoded
+    file_name, split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+    return reader.text(folder).select(
         F.regexp_extract(F.lower(file_name), "^[a-z]*", 0).alias("extract_name"),
         file_name.alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.coalesce("overflow", "line").alias("line_text"),
+        _count_within_runs(F.xxhash64("_metadata.file_path", split)).alias("line_no"),
+        text.alias("line_text"),
+        split.alias("split"),
     )
 
 
-def _fits(extract: str) -> Column:
-    separators = len(EXTRACTS[extract].schema) - 1
-    return F.col("line_text").rlike(rf"^{_FIELD}(?:,{_FIELD}){{{separators}}}\z")
+def _count_within_runs(run: Column) -> Column:
+    """Number rows from 1 in the order in which a task reads them, anew whenever `run` changes."""
 
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_run, counted = None, 0
+        for runs in map(np.asarray, filter(len, batches)):
+            rows = np.arange(len(runs))
+            before = np.where(np.append(True, runs[1:] != runs[:-1]), rows, -np.inf)
+            before[0] = -counted if runs[0] == last_run else 0
+            numbers = rows + 1 - np.maximum.accumulate(before).astype(np.int64)
+            last_run, counted = runs[-1], numbers[-1]
+            yield pa.array(numbers)
 
-def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    line = F.col("line_text")
-    has_reserved = line.contains(_RESERVED[0]) | line.contains(_RESERVED[1])
-    record = F.from_csv(F.when(~has_reserved, line), schema.simpleString(), _CSV_OPTIONS)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    parsed = lines.select(
-        record.alias("record"),
-        F.when(has_reserved, F.transform(fields, _unquote)).alias("fields"),
-    )
-    return parsed.select(
-        [
-            F.coalesce(F.col("record")[name], F.col("fields")[position]).alias(name)
-            for position, name in enumerate(schema.names)
-        ]
-    )
+    # Being nondeterministic keeps Spark from filtering rows before they are counted.
+    return F.arrow_udf(count, "long").asNondeterministic()(run)
 
 
 def _unquote(field: Column) -> Column:

@@ -29,6 +29,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, where nothing may be yet."""
+    file_system, location = _open(spark, path)
+    _, destination = _open(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Cannot move {path} to {target}.")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system's scheme."""
     file_system, location = _open(spark, path)

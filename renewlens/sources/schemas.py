@@ -14,11 +14,15 @@ MONEY = T.DecimalType(10, 2)
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns if they are declared, and the key that upserts match on."""
+    """A table's name, its columns if they are declared, and the key that upserts match on.
+
+    A `bucketed` table is stored by that key, which pays if it is searched again and again.
+    """
 
     name: str
     schema: T.StructType | None = None
     key: tuple[str, ...] = ()
+    bucketed: bool = False
 
     def path_in(self, folder: str) -> str:
         """Where the table lies in a data folder: one Parquet file, or a folder of them."""
@@ -66,7 +70,7 @@ _RENEWAL_FIELDS = {
     "product": TEXT,
     "prospectstatus": TEXT,
     "prospectoutcome": TEXT,
-    "clients": INT,
+    "clients": LONG,
     "price": MONEY,
 }
 
@@ -81,6 +85,7 @@ TRACKED_RENEWALS = Table(
     CLEAN_RENEWALS.name,
     T.StructType([*CLEAN_RENEWALS.schema, *columns(changed_at=TIMESTAMP, change_id=LONG)]),
     CLEAN_RENEWALS.key,
+    bucketed=True,
 )
 
 CLEAN_SUPPLEMENTAL = Table(
@@ -124,6 +129,11 @@ RENEWAL_CHANGES = Table(
     ),
 )
 
+# Logged changes that could not be applied, because their customer has no renewal.
+UNKNOWN_CUSTOMER_CHANGES = Table(
+    "unknown_customer_changes", RENEWAL_CHANGES.schema, key=("change_id",)
+)
+
 # Tables that the streams maintain.
 FILE_LOADS = Table(
     "file_loads",
@@ -155,5 +165,12 @@ DAILY_OUTCOMES = Table(
 # The tables that take upserts, by name.
 KEYED_TABLES = {
     table.name: table
-    for table in (CLEAN_LIVE, CLEAN_RENEWALS, FILE_LOADS, CLIENT_COUNTS, CURRENT_STATUSES)
+    for table in (
+        CLEAN_LIVE,
+        CLEAN_RENEWALS,
+        UNKNOWN_CUSTOMER_CHANGES,
+        FILE_LOADS,
+        CLIENT_COUNTS,
+        CURRENT_STATUSES,
+    )
 }

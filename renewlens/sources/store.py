@@ -3,7 +3,7 @@
 A job writes its tables to a new release folder, checks them, and only then creates a marker:
 
     <root>/00000007-3fa91c2e/clean_live.parquet/          the whole table
-    <root>/00000008-b07d55aa/clean_live_upserts.parquet/  rows that replace or add to it
+    <root>/00000008-b07d55aa/clean_live_since_8.parquet/  rows upserted from release 8 on
     <root>/_published/00000007-3fa91c2e
     <root>/_published/00000008-b07d55aa
 
@@ -15,9 +15,10 @@ writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,31 @@ from renewlens.operators.aggregates import stack
 from renewlens.operators.dedup import keep_best
 from renewlens.operators.joins import join_null_safe
 from renewlens.sources import files
+from renewlens.sources.buckets import BucketedFolder
 from renewlens.sources.schemas import KEYED_TABLES, Table
 from renewlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# After this many upserts a table is written whole again, which keeps reads cheap.
+# Once a table has this many upserts the newest are merged, which keeps reads cheap.
 MAX_UPSERTS = 16
+# A merge takes in an older layer only if that has at most this many times the rows gathered so far.
+MERGE_RATIO = 4
+# Up to this many keys are searched for by value, which lets the scan skip files and pages.
+MAX_LISTED_KEYS = 1_000
 
-_UPSERTS = "_upserts"
 _RELEASE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
+_LAYER_NAME = re.compile(r"(.+?)(?:_since_(\d+))?\.parquet")
+
+
+class _Layer(NamedTuple):
+    """A table's rows in one release: the upserts from release `since` on, or with 0, all rows."""
+
+    folder: str
+    since: int
+
+    def table(self, of: Table) -> Table:
+        return replace(of, name=f"{of.name}_since_{self.since}") if self.since else of
 
 
 class Snapshot:
@@ -50,39 +66,68 @@ class Snapshot:
         """The folder of the newest release, itself a data folder for the tables written to it."""
         return self._folders[-1]
 
+    @property
+    def number(self) -> int:
+        """The number of the newest release."""
+        return _number(self.folder)
+
     def has(self, table: Table | str) -> bool:
         """Whether the table has been written."""
-        base, _ = self._locate(_declared(table))
-        return base is not None
+        return bool(self._layers(_declared(table)))
 
     def read(self, table: Table | str) -> DataFrame:
         """The table as last written whole, with every later upsert applied."""
         table = _declared(table)
-        base, upserts = self._locate(table)
-        if base is None:
-            raise FileNotFoundError(f"No release up to {self.folder} holds {table.name}.")
-        stored = read_table(self.spark, base, table)
+        *upserts, base = self._require(table)
+        return self._apply(read_table(self.spark, base.folder, table), table, upserts)
+
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows whose non-null, one-column key is in `wanted`, which should itself be stored.
+
+        A bucketed table is not shuffled for this, and for few keys most of it is not even read.
+        """
+        (key,) = table.key
+        *upserts, base = self._require(table)
+        folder = BucketedFolder(self.spark, table.path_in(base.folder), table.key)
+        whole = read_table(self.spark, base.folder, table)
+        whole = folder.read(whole.schema) if folder.buckets() else whole
+        keys = [value for (value,) in wanted.select(key).take(MAX_LISTED_KEYS + 1)]
+        if len(keys) <= MAX_LISTED_KEYS:
+            return self._apply(whole, table, upserts).where(F.col(key).isin(keys))
+        narrowed = self._apply(whole.join(wanted, key, "left_semi"), table, upserts)
+        return narrowed.join(wanted, key, "left_semi") if upserts else narrowed
+
+    def _apply(self, whole: DataFrame, table: Table, upserts: Sequence[_Layer]) -> DataFrame:
         if not upserts:
-            return stored
+            return whole
+        changed = self._newest_rows(table, upserts)
+        return join_null_safe(whole, changed, table.key, "left_anti").unionByName(changed)
+
+    def _newest_rows(self, table: Table, upserts: Sequence[_Layer]) -> DataFrame:
         if not table.key:
             raise ValueError(f"{table.name} has upserts, so it must be read as a Table with a key.")
-
-        parts = {folder: read_table(self.spark, folder, _upserts(table)) for folder in upserts}
-        changed = stack(parts, "_release")
+        changed = stack({layer.folder: self._rows(table, layer) for layer in upserts}, "_release")
         if len(upserts) > 1:
             changed = keep_best(changed, table.key, [F.desc("_release")])
-        changed = changed.drop("_release")
-        return join_null_safe(stored, changed, table.key, "left_anti").unionByName(changed)
+        return changed.drop("_release")
 
-    def _locate(self, table: Table) -> tuple[str | None, list[str]]:
-        """The newest folder with the whole table, and those from there on with upserts to it."""
-        upserts = []
+    def _rows(self, table: Table, layer: _Layer) -> DataFrame:
+        return read_table(self.spark, layer.folder, layer.table(table))
+
+    def _require(self, table: Table) -> list[_Layer]:
+        if layers := self._layers(table):
+            return layers
+        raise FileNotFoundError(f"No release up to {self.folder} holds {table.name}.")
+
+    def _layers(self, table: Table) -> list[_Layer]:
+        """What the table is made of, newest first and the whole table last."""
+        layers = []
         for folder in reversed(self._folders):
-            if files.exists(self.spark, _upserts(table).path_in(folder)):
-                upserts.append(folder)
-            if files.exists(self.spark, table.path_in(folder)):
-                return folder, upserts
-        return None, upserts
+            if not layers or _number(folder) < layers[-1].since:
+                held = _contents(self.spark, folder)
+                if found := [since for name, since in held if name == table.name]:
+                    layers.append(_Layer(folder, min(found)))
+        return layers
 
 
 class Release(Snapshot):
@@ -90,30 +135,55 @@ class Release(Snapshot):
 
     def write(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace the table with `rows`, and return them as stored."""
-        path = _declared(table).path_in(self.folder)
-        rows.write.parquet(path)
+        table = _declared(table)
+        path = table.path_in(self.folder)
+        if table.bucketed:
+            folder = BucketedFolder(self.spark, path, table.key)
+            folder.create()
+            folder.append(rows)
+        else:
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Update or insert `rows`, one per key, and return them as stored.
 
-        Only these rows are written, so the cost follows the change and not the table.
+        Only these rows are written, and small upserts are merged only with each other. So the cost
+        follows the change and not the table.
         """
         if not self.has(table):
             return self.write(table, rows)
-        stored = self.write(_upserts(table), rows)
-        _, upserts = self._locate(table)
-        if len(upserts) >= MAX_UPSERTS:
-            self.write(table, self.read(table))
+        stored = self._write_upserts(table, self.number, rows)
+        if len(layers := self._layers(table)) > MAX_UPSERTS:
+            self._merge(table, layers)
         return stored
 
+    def _write_upserts(self, table: Table, since: int, rows: DataFrame) -> DataFrame:
+        return self.write(replace(_Layer(self.folder, since).table(table), bucketed=False), rows)
+
+    def _merge(self, table: Table, layers: Sequence[_Layer]) -> None:
+        parts = {layer.folder: self._rows(table, layer).select() for layer in layers}
+        sizes = dict(stack(parts, "folder").groupBy("folder").count().collect())
+        rows = [sizes.get(layer.folder, 0) for layer in layers]
+        taken = max(2, MAX_UPSERTS // 2)
+        while taken < len(layers) and rows[taken] <= MERGE_RATIO * sum(rows[:taken]):
+            taken += 1
+        if since := layers[taken - 1].since:
+            self._write_upserts(table, since, self._newest_rows(table, layers[:taken]))
+        else:
+            self.write(table, self.read(table))
+
 
 class Store:
-    """A folder of numbered releases."""
+    """A folder of numbered releases.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A `sole_writer`, such as a stream, lists the releases once and then keeps count by itself.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sole_writer: bool = False):
         self.spark = spark
         self.root = files.absolute(spark, str(root))
+        self._known = self._releases_in(f"{self.root}/_published") if sole_writer else None
 
     def last_number(self) -> int:
         """The number of the newest published release; 0 if there is none."""
@@ -137,30 +207,31 @@ class Store:
         name = f"{_last_number(published) + 1:08d}-{uuid.uuid4().hex[:8]}"
         release = Release(self.spark, self._paths([*published, name]))
         yield release
-        if self.last_number() != _last_number(published):
+        if self.last_number() != release.number - 1:
             raise RuntimeError(f"Another job published to {self.root} meanwhile; run this again.")
         files.create_marker(self.spark, f"{self.root}/_published/{name}")
+        if self._known is not None:
+            self._known.append(name)
         log.info("Published %s", release.folder)
 
     def obsolete_folders(self) -> list[str]:
         """The releases that current tables no longer draw on, abandoned attempts included.
 
-        The library deletes nothing; remove these once no query on an older snapshot is running.
+        The library deletes no table; remove these once no query on an older snapshot is running.
         """
         published = self._published()
-        needed, written_whole = set(), set()
+        needed, covered_from = set(), {}
         for release in reversed(published):
-            names = files.list_names(self.spark, f"{self.root}/{release}")
-            tables = {name.removesuffix(".parquet") for name in names if name.endswith(".parquet")}
-            if {name.removesuffix(_UPSERTS) for name in tables} - written_whole:
-                needed.add(release)
-            written_whole |= tables
+            for table, since in sorted(_contents(self.spark, f"{self.root}/{release}")):
+                if table not in covered_from or _number(release) < covered_from[table]:
+                    covered_from[table] = since
+                    needed.add(release)
         newest = _last_number(published)
         finished = (name for name in self._releases_in(self.root) if _number(name) <= newest)
         return self._paths([name for name in finished if name not in needed])
 
     def _published(self) -> list[str]:
-        return self._releases_in(f"{self.root}/_published")
+        return self._releases_in(f"{self.root}/_published") if self._known is None else self._known
 
     def _releases_in(self, folder: str) -> list[str]:
         return list(filter(_RELEASE_NAME.fullmatch, files.list_names(self.spark, folder)))
@@ -169,8 +240,14 @@ class Store:
         return [f"{self.root}/{name}" for name in names]
 
 
+def _contents(spark: SparkSession, release: str) -> list[tuple[str, int]]:
+    """The table and the `since` of each layer in a release's folder."""
+    matches = filter(None, map(_LAYER_NAME.fullmatch, files.list_names(spark, release)))
+    return [(match[1], int(match[2] or 0)) for match in matches]
+
+
 def _number(release: str) -> int:
-    return int(release.partition("-")[0])
+    return int(release.rpartition("/")[2].partition("-")[0])
 
 
 def _last_number(published: list[str]) -> int:
@@ -179,7 +256,3 @@ def _last_number(published: list[str]) -> int:
 
 def _declared(table: Table | str) -> Table:
     return KEYED_TABLES.get(table, Table(table)) if isinstance(table, str) else table
-
-
-def _upserts(table: Table) -> Table:
-    return replace(table, name=table.name + _UPSERTS)

@@ -42,7 +42,7 @@ def check_columns(spark: SparkSession, data_dir: str, table: Table) -> None:
     """Raise unless the files hold the declared columns; a missing one would read as all null."""
     found = set(spark.read.parquet(table.path_in(data_dir)).dtypes)
     declared = {(field.name, field.dataType.simpleString()) for field in table.schema}
-    if found != declared:
+    if declared - found:
         raise SchemaMismatch(
             f"{table.name} lacks {sorted(declared - found)} and has {sorted(found - declared)}"
         )

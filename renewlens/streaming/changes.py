@@ -23,7 +23,7 @@ from renewlens.sources.schemas import (
     RENEWAL_CHANGES,
     TRACKED_RENEWALS,
 )
-from renewlens.sources.store import Release, Store
+from renewlens.sources.store import Release
 from renewlens.sources.tables import stream_table
 from renewlens.streaming.sink import CATCH_UP, Pace, publish_batches, upsert_batches
 
@@ -37,7 +37,7 @@ def start_current_statuses(
     """Maintain `current_statuses`: the latest change of every customer in the log."""
     changes = stream_table(spark, data_dir, RENEWAL_CHANGES, pace.files_per_batch)
     current = classify(latest_changes(changes))
-    return upsert_batches(current, Store(spark, output_dir), CURRENT_STATUSES, pace)
+    return upsert_batches(current, output_dir, CURRENT_STATUSES, pace)
 
 
 def start_daily_outcomes(
@@ -73,7 +73,7 @@ def start_daily_outcomes(
         "prospectoutcome",
         (delay > MICROS_PER_DAY).alias("is_late"),
     )
-    return publish_batches(first_deliveries(changes), Store(spark, output_dir), apply, pace)
+    return publish_batches(first_deliveries(changes), output_dir, apply, pace)
 
 
 def start_revenue_at_risk(
@@ -81,8 +81,9 @@ def start_revenue_at_risk(
 ) -> StreamingQuery:
     """Maintain `revenue_at_risk`: won, lost, pending and unresponsive revenue per band.
 
-    The first batch stores the clean renewals and a small ledger of their totals. Each batch then
-    updates the renewals that it changes and moves just those between the ledger's accounts.
+    The first batch stores the clean renewals, bucketed by customer, and a small ledger of their
+    totals. Each batch then looks up the renewals that it changes, updates them, and moves just
+    those between the ledger's accounts.
     """
 
     def apply(release: Release, changes: DataFrame) -> None:
@@ -91,7 +92,8 @@ def start_revenue_at_risk(
         else:
             opening = release.write(TRACKED_RENEWALS, Book(spark, data_dir).renewals)
             ledger = _post(opening, _entry(1))
-        revised = revised_renewals(release.read(TRACKED_RENEWALS), latest_changes(changes))
+        latest = release.write("latest_changes", latest_changes(changes))
+        revised = revised_renewals(release.read_matching(TRACKED_RENEWALS, latest), latest)
         moves = _post(
             release.upsert(TRACKED_RENEWALS, revised),
             _entry(-1, "previous_outcome", "previous_category"),
@@ -101,7 +103,7 @@ def start_revenue_at_risk(
         release.write(REVENUE_AT_RISK, _revenue_by_band(ledger))
 
     changes = stream_table(spark, data_dir, RENEWAL_CHANGES, pace.files_per_batch)
-    return publish_batches(changes, Store(spark, output_dir), apply, pace)
+    return publish_batches(changes, output_dir, apply, pace)
 
 
 def _entry(

@@ -14,11 +14,19 @@ from renewlens.cleaning.renewals import complete_renewals, survivor_criteria, ty
 from renewlens.cleaning.statuses import drop_duplicate_entries
 from renewlens.cleaning.supplemental import client_counts
 from renewlens.operators.dedup import keep_lowest
-from renewlens.sources.schemas import CLEAN_RENEWALS, CLIENT_COUNTS, RAW_RENEWALS, RAW_SUPPLEMENTAL
+from renewlens.sources.schemas import (
+    CLEAN_RENEWALS,
+    CLIENT_COUNTS,
+    RAW_RENEWALS,
+    RAW_SUPPLEMENTAL,
+    Table,
+)
 from renewlens.sources.store import Release, Store
 from renewlens.sources.tables import stream_table
 from renewlens.streaming.sink import CATCH_UP, Pace, publish_batches, upsert_batches
 
+_FIXED_COUNTS = Table("client_counts", CLIENT_COUNTS.schema[:2], CLIENT_COUNTS.key, bucketed=True)
+
 
 def start_clean_renewals(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
@@ -26,26 +34,25 @@ def start_clean_renewals(
     """Maintain `clean_renewals` from the arriving files of `raw_renewals`.
 
     The state is each customer's best typed row so far. Prices are read at each start. Clients are
-    counted at the first start only, so that no batch has to read the supplemental table.
+    counted at the first start only and bucketed by customer, so a batch looks up just its own.
     """
     book = Book(spark, data_dir)
     fixed = Store(spark, f"{output_dir}/fixed")
     if not fixed.last_number():
         with fixed.publish() as release:
-            release.write(CLIENT_COUNTS, _with_tier(book.client_counts))
-    counts = fixed.read(CLIENT_COUNTS).select("coref", "clients")
+            release.write(_FIXED_COUNTS, book.client_counts)
+    counted = fixed.snapshot()
 
     def apply(release: Release, batch: DataFrame) -> None:
         # Stored, the batch is computed once and its size is known when the joins are planned.
         survivors = release.write("survivors", batch)
-        # A small batch is broadcast here, which spares the counts a shuffle.
-        wanted = counts.join(survivors, "coref", "left_semi")
-        release.upsert(CLEAN_RENEWALS, complete_renewals(survivors, wanted))
+        counts = counted.read_matching(_FIXED_COUNTS, survivors)
+        release.upsert(CLEAN_RENEWALS, complete_renewals(survivors, counts))
 
     arrivals = stream_table(spark, data_dir, RAW_RENEWALS, pace.files_per_batch)
     candidates = drop_duplicate_entries(type_renewals(arrivals, book.price_list))
     best = keep_lowest(candidates, ["coref"], survivor_criteria())
-    return publish_batches(best, Store(spark, output_dir), apply, pace)
+    return publish_batches(best, output_dir, apply, pace)
 
 
 def start_client_counts(
@@ -53,9 +60,5 @@ def start_client_counts(
 ) -> StreamingQuery:
     """Maintain `client_counts` from the arriving files of `raw_supplemental`."""
     arrivals = stream_table(spark, data_dir, RAW_SUPPLEMENTAL, pace.files_per_batch)
-    counts = _with_tier(client_counts(arrivals))
-    return upsert_batches(counts, Store(spark, output_dir), CLIENT_COUNTS, pace)
-
-
-def _with_tier(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("client_tier", client_tier(F.col("clients")))
+    counts = client_counts(arrivals).withColumn("client_tier", client_tier(F.col("clients")))
+    return upsert_batches(counts, output_dir, CLIENT_COUNTS, pace)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from renewlens.cleaning.renewals import narrow_clients
 from renewlens.session import new_workspace
 from renewlens.sources.schemas import CLEAN_RENEWALS, EXTRACT_LINES, Table
 from renewlens.sources.store import Store
@@ -15,13 +16,14 @@ from renewlens.streaming.sink import await_all
 def stream_stage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `extract_lines` into the staging tables; returns the load record of each file."""
     workspace = new_workspace(spark)
-    await_all(*staging.start_staging(spark, EXTRACT_LINES.path_in(data_dir), workspace))
+    await_all(staging.start_staging(spark, EXTRACT_LINES.path_in(data_dir), workspace))
     return Store(spark, workspace).read(staging.FILE_LOADS)
 
 
 def stream_clean_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean renewals table, maintained from a stream of raw renewal rows."""
-    return _caught_up(spark, data_dir, customers.start_clean_renewals, CLEAN_RENEWALS)
+    renewals = _caught_up(spark, data_dir, customers.start_clean_renewals, CLEAN_RENEWALS)
+    return narrow_clients(renewals)
 
 
 def stream_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,27 @@
 """Apply each micro-batch of a stream to a store exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from renewlens.sources import files
 from renewlens.sources.schemas import Table
 from renewlens.sources.store import Release, Store
 
+# The streams keep state per customer or per change, which would outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_one_start_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,13 +45,14 @@ CATCH_UP = Pace()
 
 
 def publish_batches(
-    updates: DataFrame, store: Store, apply: Callable[[Release, DataFrame], object], pace: Pace
+    updates: DataFrame, output_dir: str, apply: Callable[[Release, DataFrame], object], pace: Pace
 ) -> StreamingQuery:
     """Start a stream that calls `apply` with a new release for each batch of updated rows.
 
     The stream must be the store's only writer: batch n becomes release n + 1, which is how a batch
     that Spark replays after a stop is recognised as already published.
     """
+    store = Store(updates.sparkSession, output_dir, sole_writer=True)
     progress_dir = f"{store.root}/_progress"
     if store.last_number() and not files.exists(store.spark, progress_dir):
         raise RuntimeError(f"{store.root} has tables but no saved progress; use a new folder.")
@@ -55,12 +68,13 @@ def publish_batches(
         else:
             raise RuntimeError(f"The saved progress doesn't belong to the tables in {store.root}.")
 
-    return pace.writer(updates, progress_dir).outputMode("update").foreachBatch(publish).start()
+    writer = pace.writer(updates, progress_dir).outputMode("update").foreachBatch(publish)
+    return _start_with_state_on_disk(store.spark, writer)
 
 
-def upsert_batches(updates: DataFrame, store: Store, table: Table, pace: Pace) -> StreamingQuery:
+def upsert_batches(updates: DataFrame, output_dir: str, table: Table, pace: Pace) -> StreamingQuery:
     """Start a stream that upserts each batch of updated rows into one table."""
-    return publish_batches(updates, store, lambda release, rows: release.upsert(table, rows), pace)
+    return publish_batches(updates, output_dir, lambda to, rows: to.upsert(table, rows), pace)
 
 
 def await_all(*streams: StreamingQuery) -> None:
@@ -72,3 +86,16 @@ def await_all(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with those `STATE_SETTINGS` that the session leaves open. The stream keeps a copy."""
+    with _one_start_at_a_time:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -5,22 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from renewlens.operators.aggregates import summarize
-from renewlens.sources.delivery import is_loadable, is_skipped, staging_tables, stream_lines
+from renewlens.operators.joins import join_null_safe
+from renewlens.plans.staging import STAGING_TABLES, write_staging
+from renewlens.sources import files
+from renewlens.sources.delivery import stream_lines
 from renewlens.sources.schemas import FILE_LOADS
-from renewlens.sources.store import Store
-from renewlens.streaming.sink import CATCH_UP, Pace, upsert_batches
-
-
-def file_loads(lines: DataFrame) -> DataFrame:
-    """How many lines of each delivered file were loaded, rejected and skipped."""
-    fate = F.when(is_skipped(), "skipped").when(is_loadable(), "loaded").otherwise("rejected")
-    return summarize(
-        lines.withColumn("fate", fate),
-        FILE_LOADS.key,
-        loaded_rows=F.count_if(F.col("fate") == "loaded"),
-        rejected_rows=F.count_if(F.col("fate") == "rejected"),
-        skipped_lines=F.count_if(F.col("fate") == "skipped"),
-    )
+from renewlens.sources.store import Release, Store
+from renewlens.streaming.sink import CATCH_UP, Pace, publish_batches
 
 
 def start_staging(
@@ -29,17 +20,34 @@ def start_staging(
     output_dir: str,
     pace: Pace = CATCH_UP,
     encoding: str = "UTF-8",
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append delivered records to the staging tables, and malformed lines to `rejected_lines`.
 
-    Spark's file sink writes each line exactly once, and makes `output_dir` a data folder that the
-    other streams and the batch jobs can read. It is also a store with the table `file_loads`.
+    `output_dir` becomes a data folder that the other streams and the batch jobs can read. It is
+    also a store with the table `file_loads`, which counts only lines already in their table.
+
+    A batch is first staged whole in a folder of its own, and its files are then moved into place.
+    After a stop only the remaining moves are made, so every line arrives exactly once.
     """
+    batches = Store(spark, f"{output_dir}/batches", sole_writer=True)
+
+    def apply(release: Release, lines: DataFrame) -> None:
+        if batches.last_number() < release.number:
+            with batches.publish() as staged:
+                write_staging(staged, lines)
+        staged = batches.snapshot()
+        for table in STAGING_TABLES:
+            source, target = table.path_in(staged.folder), table.path_in(output_dir)
+            for name in files.list_names(spark, source):
+                if name.endswith(".parquet"):
+                    files.move(spark, f"{source}/{name}", f"{target}/{name}")
+
+        loads = staged.read(FILE_LOADS)
+        if release.has(FILE_LOADS):
+            earlier = join_null_safe(release.read(FILE_LOADS), loads, FILE_LOADS.key, "left_semi")
+            sums = {name: F.sum(name) for name in loads.drop(*FILE_LOADS.key).columns}
+            loads = summarize(earlier.unionByName(loads), FILE_LOADS.key, **sums)
+        release.upsert(FILE_LOADS, loads)
+
     lines = stream_lines(spark, delivery, pace.files_per_batch, encoding)
-    appends = [
-        pace.writer(rows, f"{output_dir}/_progress_{table.name}").start(
-            table.path_in(output_dir), "parquet"
-        )
-        for table, rows in staging_tables(lines)
-    ]
-    return [*appends, upsert_batches(file_loads(lines), Store(spark, output_dir), FILE_LOADS, pace)]
+    return publish_batches(lines, output_dir, apply, pace)

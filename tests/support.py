@@ -1,6 +1,7 @@
 """Helpers for comparing Spark results with SQL and with expected rows."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from renewlens.cleaning.renewals import narrow_clients
 from renewlens.operators.skew import HOT_KEY_ROWS_SETTING
 from renewlens.sources.schemas import Table
 
@@ -69,6 +71,33 @@ def final_plan(rows) -> str:
     return "\n".join(kept)
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Count the rows that all the block's jobs read from each file or folder, by its name."""
+    history, scanned = spark._jsparkSession.sharedState().statusStore(), Counter()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    before = last_execution()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scanned
+    counters = {}
+    for execution in range(before + 1, last_execution()):
+        reported = history.executionMetrics(execution).mkString("\n")
+        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", reported, re.MULTILINE))
+        for node in as_java(history.planGraph(execution).allNodes()):
+            if path := re.search(r"^FileScan.*Location: [^\]]*/(\w+)(\.parquet)?\]", node.desc()):
+                ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                if rows := values.get(counter := str(ids["number of output rows"])):
+                    counters[counter] = path[1], int(rows.replace(",", ""))
+    for table, rows in counters.values():
+        scanned[table] += rows
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -86,6 +115,11 @@ def assert_matches_sql(rows, sql: str, data_dir: str) -> None:
     assert len(actual) == len(expected), data_dir
 
 
+def as_queried(stored):
+    """A stored table with `clients`, if it has that column, as wide as the queries return it."""
+    return narrow_clients(stored) if {"band", "clients"} <= set(stored.columns) else stored
+
+
 def _columns(table: pa.Table):
     return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
 

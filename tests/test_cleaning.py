@@ -3,7 +3,8 @@
 from datetime import date, datetime, timezone
 
 from renewlens.cleaning.changes import latest_changes
-from renewlens.cleaning.renewals import complete_renewals
+from renewlens.cleaning.renewals import complete_renewals, narrow_clients
+from renewlens.reports.outcomes import clients_by_band
 from renewlens.sources import schemas
 from tests.support import frame, table_frame, tuples
 
@@ -102,10 +103,13 @@ def test_clients_are_counted_and_customers_without_any_keep_their_value(make_boo
     assert by_customer(book.renewals, "clients") == {"a": 3, "b": 7, None: 7}
 
 
-def test_a_client_count_beyond_32_bits_becomes_null(spark):
-    survivors = table_frame(spark, schemas.CLEAN_RENEWALS, [{"coref": "a", "clients": 7}])
-    counts = frame(spark, "coref string, clients long", [("a", 2**31)])
-    assert by_customer(complete_renewals(survivors, counts), "clients") == {"a": None}
+def test_a_client_count_beyond_32_bits_reaches_the_reports(spark):
+    rows = [{"coref": coref, "band": "Band A", "clients": 7} for coref in "ab"]
+    counts = frame(spark, "coref string, clients long", [("a", 2**40), ("b", 2)])
+    renewals = complete_renewals(table_frame(spark, schemas.CLEAN_RENEWALS, rows), counts)
+    assert by_customer(renewals, "clients") == {"a": 2**40, "b": 2}
+    assert tuples(clients_by_band(renewals)) == [("Band A", 2**39 + 1, 2**39 + 1, 3 * 2**38 + 0.5)]
+    assert by_customer(narrow_clients(renewals), "clients") == {"a": None, "b": 2}
 
 
 def test_statuses_set_the_category_and_the_pending_outcome(make_book):

@@ -52,6 +52,28 @@ def test_the_jobs_chain_from_csv_files_to_scores(spark, awkward_dir, tmp_path, c
     assert capsys.readouterr().out == ""
 
 
+def test_questions_to_the_clean_store_see_repairs_and_merges(spark, make_book, tmp_path):
+    clean, repairs = f"{tmp_path}/clean", tmp_path / "repairs.csv"
+    repairs.write_text(
+        "source_table,column_name,raw_value,proposed_value\nraw_renewals,prospectoutcome,won,Won\n"
+    )
+    renewals = [{"coref": "a", "prospectoutcome": "won"}, {"coref": "b", "prospectoutcome": "Lost"}]
+    change = {"change_id": 1, "coref": "b", "changed_at": 0, "prospectoutcome": "won"}
+    staged = make_book(raw_renewals=renewals, raw_supplemental=renewals, renewal_changes=[change])
+
+    def ask(*question):
+        output = f"{tmp_path}/answer-{len(list(tmp_path.iterdir()))}"
+        main([*question, "--output", output])
+        return spark.read.parquet(output).first()
+
+    main(["clean", staged.data_dir, clean, "--repairs", str(repairs)])
+    assert ask("query", "outcome_summary", clean).renewed_clients == 1
+    main(["merge-changes", staged.data_dir, clean, "--repairs", str(repairs)])
+    assert ask("query", "outcome_summary", clean).renewed_clients == 2
+    statement = "SELECT count_if(prospectoutcome = 'Won') FROM renewal_profiles"
+    assert ask("sql", clean, statement) == (2,)
+
+
 def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
     main(["stream", "daily-outcomes", awkward_dir, str(tmp_path), "--files-per-batch", "2"])
     store = Store(spark, str(tmp_path))

@@ -2,15 +2,28 @@
 
 import random
 
-from renewlens.sources.delivery import read_lines, records, rejects
-from renewlens.sources.schemas import EXTRACT_LINES
+import pytest
+
+from renewlens.plans.staging import STAGING_TABLES, stage_delivery
+from renewlens.sources.delivery import REJECTED, read_lines, sort_lines
+from renewlens.sources.schemas import EXTRACT_LINES, EXTRACTS, FILE_LOADS
+from tests import books
 from tests.books import csv_line
-from tests.support import table_frame, tuples
+from tests.support import bag, rows_scanned, settings, table_frame, tuples
 
 
 def price_lines(spark, texts):
     rows = [{"extract_name": "prices", "line_no": 2, "line_text": text} for text in texts]
-    return table_frame(spark, EXTRACT_LINES, rows)
+    return table_frame(spark, EXTRACT_LINES, rows).selectExpr("*", "0 AS split")
+
+
+def records(lines, extract):
+    table = EXTRACTS[extract]
+    return sort_lines(lines).where(f"destination = '{table.name}'").select(table.schema.names)
+
+
+def rejects(lines):
+    return sort_lines(lines).where(f"destination = '{REJECTED}'")
 
 
 def test_any_values_survive_a_round_trip_through_csv(spark):
@@ -53,3 +66,40 @@ def test_csv_files_can_have_another_encoding(spark, tmp_path):
     (tmp_path / "prices.csv").write_text(",band,price\n,A,£1\n", "iso-8859-1")
     lines = read_lines(spark, str(tmp_path), encoding="ISO-8859-1")
     assert tuples(records(lines, "prices")) == [(None, "A", "£1")]
+    with pytest.raises(ValueError, match="UTF-16"):
+        read_lines(spark, str(tmp_path), encoding="UTF-16")
+
+
+def test_files_and_a_table_of_their_lines_stage_alike_in_one_scan(spark, tmp_path):
+    more_files = {
+        "prices_blank_first.csv": ["", ",A,1", "   ", "\t", "", ",B,2", "short"],
+        "prices_header_again.csv": [",band,price", ",band,price"],
+        "prices_header_only.csv": [",band,price"],
+        "prices_many_splits.csv": ["header", *[",A,1"] * 5000, "late reject"],
+    }
+    lines = books.awkward_tables()["extract_lines"] + [
+        {"extract_name": "prices", "file_name": name, "line_no": number, "line_text": text}
+        for name, texts in more_files.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    lines = [line for line in lines if not line["file_name"].startswith(".")]
+    folder = books.write_csv_files(tmp_path / "delivery", lines)
+    books.write_part(tmp_path, "extract_lines", lines)
+    line_table = EXTRACT_LINES.path_in(tmp_path)
+
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "9000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with rows_scanned(spark) as scanned:
+        from_table = stage_delivery(spark, line_table, f"{tmp_path}/a", "alike")
+        with settings(spark, small_splits):
+            from_files = stage_delivery(spark, folder, f"{tmp_path}/b", "alike")
+
+    assert scanned["delivery"] == scanned["extract_lines"] == len(lines)
+    for table in (*STAGING_TABLES, FILE_LOADS):
+        assert bag(from_files.read(table)) == bag(from_table.read(table))
+    loads = {row.file_name: row[2:] for row in from_files.read(FILE_LOADS).collect()}
+    assert [loads[name] for name in more_files] == [(2, 3, 2), (1, 0, 1), (0, 0, 1), (5000, 1, 1)]
+    assert sum(map(sum, loads.values())) == len(lines)

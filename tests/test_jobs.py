@@ -4,19 +4,22 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from renewlens import Book, Store
 from renewlens.cleaning import sql as cleaning_sql
 from renewlens.plans import clean_layer, merges, reporting
 from renewlens.plans import sql as plans_sql
 from renewlens.plans.refresh import refresh
+from renewlens.quality.columns import unreadable_values
 from renewlens.quality.goals import DataQualityError
+from renewlens.registry import QUERIES
 from renewlens.reports import sql as reports_sql
 from renewlens.sources import schemas
 from renewlens.sources.store import Release
 from renewlens.sources.tables import SchemaMismatch
 from tests import books
-from tests.support import assert_matches_sql, bag, frame, tuples
+from tests.support import as_queried, assert_matches_sql, bag, frame, rows_scanned, tuples
 
 PRICES_ONLY = [clean_layer.PRICES]
 
@@ -25,13 +28,14 @@ def test_every_stored_table_and_report_matches_its_sql(spark, awkward_dir, tmp_p
     clean = clean_layer.build_clean_layer(spark, awkward_dir, f"{tmp_path}/clean")
     for step in clean_layer.ALL_STEPS:
         statement = getattr(cleaning_sql, step.target.name.upper())
-        assert_matches_sql(clean.read(step.target), statement, awkward_dir)
+        assert_matches_sql(as_queried(clean.read(step.target)), statement, awkward_dir)
 
     reports = reporting.publish_all_reports(spark, f"{tmp_path}/clean", str(tmp_path))
     assert len(reports) == 33
     for name, stored in reports.items():
         assert_matches_sql(stored, getattr(reports_sql, name.upper()), awkward_dir)
-    assert_matches_sql(spark.table("renewal_profiles"), cleaning_sql.RENEWAL_PROFILES, awkward_dir)
+    profiles = as_queried(spark.table("renewal_profiles"))
+    assert_matches_sql(profiles, cleaning_sql.RENEWAL_PROFILES, awkward_dir)
 
 
 def test_cleaning_reports_what_it_could_not_read_or_match(spark, make_book, tmp_path):
@@ -52,6 +56,44 @@ def test_cleaning_reports_what_it_could_not_read_or_match(spark, make_book, tmp_
     assert tuples(clean.read(clean_layer.ORPHAN_RENEWALS)) == [("b", None)]
 
 
+def test_cleaning_lists_the_client_counts_beyond_32_bits(spark, make_book, tmp_path, monkeypatch):
+    # No test can stage 2^31 rows, so every staged row is made to count as 2^30.
+    def inflated(*arguments, value_counts=clean_layer.value_counts):
+        return value_counts(*arguments).withColumn("row_count", F.col("row_count") * 2**30)
+
+    monkeypatch.setattr(clean_layer, "value_counts", inflated)
+    customers = [{"coref": coref} for coref in "aab"]
+    data_dir = make_book(raw_renewals=customers, raw_supplemental=customers).data_dir
+    clean = clean_layer.build_clean_layer(spark, data_dir, str(tmp_path), [clean_layer.RENEWALS])
+    assert tuples(clean.read(clean_layer.OVERSIZED_CLIENT_COUNTS)) == [("a", 2**31)]
+    assert QUERIES["clients_by_band"](spark, str(tmp_path)).first().avg_clients == 3 * 2**29
+
+
+def test_cleaning_scans_no_large_table_more_than_twice(spark, awkward_dir, tmp_path):
+    with rows_scanned(spark) as scanned:
+        clean = clean_layer.build_clean_layer(spark, awkward_dir, str(tmp_path))
+    tables, book = books.awkward_tables(), Book(spark, awkward_dir)
+    for name in ("raw_live", "raw_renewals", "raw_supplemental"):
+        assert scanned[name] == 2 * len(tables[name])
+    assert scanned["clean_supplemental"] == 0
+
+    orphans = clean.read(clean_layer.ORPHAN_RENEWALS)
+    assert bag(orphans) == bag(QUERIES["orphan_renewals"](spark, awkward_dir))
+    unreadable = clean.read(clean_layer.UNREADABLE_VALUES)
+    for step in clean_layer.ALL_STEPS:
+        listed = unreadable.where(f"source_table = '{step.source.name}'")
+        expected = unreadable_values(book.raw(step.source), step.parsers)
+        assert bag(listed.drop("source_table")) == bag(expected)
+
+
+def test_a_goal_is_checked_while_its_table_is_written(spark, awkward_dir, tmp_path):
+    step = clean_layer.SUPPLEMENTAL
+    uncleaned = replace(step, rows=lambda book: book.raw(step.source))
+    with pytest.raises(DataQualityError, match="supplemental_null_companytype"):
+        clean_layer.build_clean_layer(spark, awkward_dir, str(tmp_path), [uncleaned])
+    assert Store(spark, str(tmp_path)).last_number() == 0
+
+
 def test_strict_cleaning_accepts_blanks_but_no_unreadable_value(spark, make_book, tmp_path):
     def clean(price):
         data_dir = make_book(raw_prices=[{"band": "Band H", "price": price}]).data_dir
@@ -123,5 +165,15 @@ def test_the_log_can_be_merged_in_overlapping_parts_and_any_order(spark, awkward
 
     clean = Store(spark, clean_dir)
     merged = clean.read(schemas.TRACKED_RENEWALS).drop("change_id")
-    assert_matches_sql(merged, plans_sql.MERGE_RENEWAL_CHANGES, awkward_dir)
-    assert ("nobody",) in tuples(clean.read(merges.UNKNOWN_CUSTOMER_CHANGES).select("coref"))
+    assert_matches_sql(as_queried(merged), plans_sql.MERGE_RENEWAL_CHANGES, awkward_dir)
+    known = {row.coref for row in merged.collect()} | {None}
+    unknown = {
+        (change["change_id"], change["coref"])
+        for change in log
+        if change["coref"] not in known
+        and change["changed_at"]
+        and change["prospectstatus"] != "Duplicate Entry"
+    }
+    reported = clean.read(schemas.UNKNOWN_CUSTOMER_CHANGES).select("change_id", "coref")
+    assert sorted(tuples(reported)) == sorted(unknown)
+    assert len(unknown) > len({coref for _, coref in unknown})

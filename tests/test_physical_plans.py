@@ -6,7 +6,7 @@ import pytest
 
 from renewlens import Book
 from renewlens.registry import QUERIES
-from tests.support import NO_BROADCAST, final_plan, settings
+from tests.support import NO_BROADCAST, final_plan, rows_scanned, settings
 
 
 @pytest.fixture
@@ -40,9 +40,25 @@ def test_shares_need_one_scan_and_no_join(plan_of, name):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("name", ["competitor_losses", "loss_rate_by_company_type"])
-def test_profile_shares_scan_each_table_once_even_with_hot_keys(plan_of, small_keys_are_hot, name):
-    assert scanned_tables(plan_of(name)) == ["raw_renewals", "raw_supplemental"]
+@pytest.mark.parametrize(
+    "name", ["renewal_profiles", "competitor_losses", "loss_rate_by_company_type"]
+)
+@pytest.mark.parametrize("sectors", [2, 200])
+def test_profiles_scan_each_table_once_and_salt_only_many_distinct_ones(
+    spark, make_book, small_keys_are_hot, name, sectors
+):
+    clients = [{"coref": "hot", "industrysector": str(n % sectors)} for n in range(200)]
+    clients += [{"coref": str(n)} for n in range(100)]
+    renewals = [{"coref": c, "prospectstatus": "Competitor Accreditation"} for c in ("hot", "1")]
+    book = make_book(raw_supplemental=clients, raw_renewals=renewals)
+    with settings(spark, NO_BROADCAST), rows_scanned(spark) as scanned:
+        plan = final_plan(QUERIES[name](spark, book.data_dir))
+    assert (scanned["raw_supplemental"], scanned["raw_renewals"]) == (300, 2)
+    assert ("_salt" in plan) == (sectors == 200)
+
+
+def test_estimating_many_segments_does_not_sort(plan_of):
+    assert not re.search("Sort|ObjectHashAggregate", plan_of("approx_customers_by_segment"))
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Publishing, upserting and the catalog namespace."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from renewlens import Store
 from renewlens.sources import store as store_module
 from renewlens.sources.catalog import recreate_namespace
 from renewlens.sources.schemas import INT, TEXT, Table, columns
-from tests.support import frame, tuples
+from tests.support import NO_BROADCAST, bag, final_plan, frame, rows_scanned, settings, tuples
 
 SCORES = Table("scores", columns(name=TEXT, score=INT), key=("name",))
 
@@ -79,6 +80,49 @@ def test_upserts_apply_in_order_across_rewrites(store, monkeypatch):
     assert tuples(store.read(SCORES)) == [("z", 9)]
 
 
+def test_small_upserts_are_merged_with_each_other_and_spare_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", 6)
+    expected = {str(n): 0 for n in range(500)}
+    first = write(store, expected)
+    for batch in range(1, 21):
+        upsert(store, change := {str(batch % 7): batch, f"new {batch}": batch})
+        expected |= change
+
+    obsolete = store.obsolete_folders()
+    assert first.folder not in obsolete and len(obsolete) >= 20 - 6
+    assert len(list(Path(store.root.removeprefix("file:")).glob("*/scores.parquet"))) == 1
+    current = store.read(SCORES)
+    assert sorted(tuples(current)) == sorted(expected.items())
+    assert not any(Path(gone).name in file for gone in obsolete for file in current.inputFiles())
+
+
+def test_large_upserts_are_folded_into_the_table(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    write(store, {"a": 0, "b": 0})
+    upsert(store, {"a": 1})
+    upsert(store, {"c": 2})
+    assert "Join" not in final_plan(store.read(SCORES))
+    assert sorted(tuples(store.read(SCORES))) == [("a", 1), ("b", 0), ("c", 2)]
+
+
+def test_a_bucketed_table_is_searched_without_a_full_scan_or_a_shuffle(spark, store):
+    bucketed = replace(SCORES, bucketed=True)
+    write(store, {str(n): n for n in range(4000)}, bucketed)
+    few, many = (scores(spark, {str(n): None for n in range(size)}) for size in (2, 2000))
+    with rows_scanned(spark) as scanned:
+        assert sorted(tuples(store.snapshot().read_matching(bucketed, few))) == [("0", 0), ("1", 1)]
+    assert 0 < scanned["scores"] < 4000 / 3
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(store.snapshot().read_matching(bucketed, many))
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+    upsert(store, {"1": -1, "3999": -1})
+    for wanted in (few, many):
+        expected = store.read(SCORES).join(wanted, "name", "left_semi")
+        assert bag(store.snapshot().read_matching(bucketed, wanted)) == bag(expected)
+    assert not any(table.name.startswith("renewlens_") for table in spark.catalog.listTables())
+
+
 def test_upserts_are_never_applied_without_their_key(store):
     write(store, {"a": 1, "b": 1})
     upsert(store, {"a": 2})

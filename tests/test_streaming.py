@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from renewlens import Store
+from renewlens.plans.staging import STAGING_TABLES, stage_delivery
 from renewlens.sources import files, schemas
-from renewlens.sources.delivery import read_lines, records, rejects
 from renewlens.sources.tables import read_table
 from renewlens.streaming import changes, customers, sql
 from renewlens.streaming.sink import Pace, await_all
 from renewlens.streaming.staging import start_staging
 from tests import books
-from tests.support import assert_matches_sql, bag, settings, tuples
+from tests.support import as_queried, assert_matches_sql, bag, rows_scanned, settings, tuples
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -92,7 +92,7 @@ def test_a_stream_survives_crashes_and_shuffled_arrivals(spark, tmp_path, monkey
 
     store = Store(spark, f"{tmp_path}/out")
     assert store.last_number() == 4
-    assert_matches_sql(store.read(table), statement, data_dir)
+    assert_matches_sql(as_queried(store.read(table)), statement, data_dir)
 
 
 def test_staging_takes_each_line_once_across_restarts(spark, tmp_path, monkeypatch):
@@ -101,20 +101,50 @@ def test_staging_takes_each_line_once_across_restarts(spark, tmp_path, monkeypat
     delivery = schemas.EXTRACT_LINES.path_in(data_dir)
 
     def start():
-        return start_staging(spark, delivery, output_dir, FILE_BY_FILE)
+        return [start_staging(spark, delivery, output_dir, FILE_BY_FILE)]
+
+    def crash_after_a_move(*arguments, move=files.move):
+        move(*arguments)
+        raise ConnectionError("simulated crash")
 
     books.write_part(data_dir, "extract_lines", lines[1::2])
     await_all(*start())
     books.write_part(data_dir, "extract_lines", lines[::2])
+    crash_while_publishing(monkeypatch, start, after_marker=False)
     crash_while_publishing(monkeypatch, start, after_marker=True)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        patch.setattr(files, "move", crash_after_a_move)
+        await_all(*start())
+    assert Store(spark, output_dir).last_number() == 1
     await_all(*start())
 
     loads = Store(spark, output_dir).read(schemas.FILE_LOADS)
     assert_matches_sql(loads, sql.STREAM_STAGE_EXTRACTS, data_dir)
-    delivered = read_lines(spark, delivery)
-    assert bag(read_table(spark, output_dir, schemas.REJECTED_LINES)) == bag(rejects(delivered))
-    for extract, table in schemas.EXTRACTS.items():
-        assert bag(read_table(spark, output_dir, table)) == bag(records(delivered, extract))
+    in_one_batch = stage_delivery(spark, delivery, f"{tmp_path}/batch", "in_one_batch")
+    for table in STAGING_TABLES:
+        assert bag(read_table(spark, output_dir, table)) == bag(in_one_batch.read(table))
+
+
+def test_state_is_kept_off_the_heap_without_any_session_setting(spark, awkward_dir, tmp_path):
+    await_all(stream := customers.start_client_counts(spark, awkward_dir, str(tmp_path)))
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(
+    "name, stored", [("clean_renewals", "client_counts"), ("revenue_at_risk", "clean_renewals")]
+)
+def test_a_small_batch_reads_only_part_of_the_stored_table(spark, tmp_path, name, stored):
+    start_stream, source, *_ = STREAMS[name]
+    rows = [{"coref": str(n), "change_id": n, "changed_at": 0} for n in range(1200)]
+    tables = {"raw_renewals": rows, "raw_supplemental": rows, "renewal_changes": rows[:1]}
+    data_dir = books.write_book(tmp_path / "data", **tables)
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        await_all(start_stream(spark, data_dir, f"{tmp_path}/out"))
+    books.write_part(data_dir, source, rows[7:8])
+    with rows_scanned(spark) as scanned:
+        await_all(start_stream(spark, data_dir, f"{tmp_path}/out"))
+    assert 0 < scanned[stored] < 400
 
 
 def test_csv_files_flow_through_staging_into_a_running_stream(spark, tmp_path):
@@ -123,7 +153,7 @@ def test_csv_files_flow_through_staging_into_a_running_stream(spark, tmp_path):
 
     def deliver(name, *corefs):
         (delivery / name).write_text("header\n" + "".join(f",{coref},,,,\n" for coref in corefs))
-        await_all(*start_staging(spark, str(delivery), staged))
+        await_all(start_staging(spark, str(delivery), staged))
 
     deliver("supplemental_1.csv", "a", "b")
     stream = customers.start_client_counts(spark, staged, counted, Pace(every="100 milliseconds"))
