@@ -91,9 +91,10 @@ def repeated_spans(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def narrow_stretches(stretches: pa.RecordBatch, length: int, grid: int) -> list[dict]:
-    """Cut stretches at every `grid`-th window from the seed, and keep one of each distinct part.
+    """Cut stretches at every `grid`-th window from the seed.
 
-    Fewer windows have more bytes in common, so the keys of the parts tell more of them apart.
+    Fewer windows have more bytes in common, so the keys of the parts tell more of them apart. Equal
+    parts of one block have already found each other, so one of them is enough.
     """
     parts = {}
     for row in stretches.to_pylist():
@@ -101,9 +102,9 @@ def narrow_stretches(stretches: pa.RecordBatch, length: int, grid: int) -> list[
         for lead in range(nearest - nearest % grid, offset + 1, grid):
             first, last = max(offset - (lead + grid - 1), 0), offset - max(lead, nearest)
             own = data[first : last + length]
-            if (own, offset - first) not in parts:
+            if (part := (row["block"], own, offset - first)) not in parts:
                 common = data[offset - lead : offset - (lead + grid - 1) + length]
-                parts[own, offset - first] = {
+                parts[part] = {
                     "text_id": row["text_id"],
                     "key": xxhash.xxh3_64_intdigest(common, lead) >> 1,
                     "start": row["start"] + first,
@@ -133,7 +134,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[n
     rising, falling = powers(BASE, span), powers(pow(BASE, -1, 2**64), span) * np.uint64(BASE)
     positions = np.arange(span, dtype=np.uint64)
     # A window that starts from the first of such a pair of bounds to the second leaves its text.
-    bounds = np.column_stack([np.maximum(offsets[1:] - length + 1, offsets[:-1]), offsets[1:]]).ravel()
+    ends = offsets[1:]
+    bounds = np.column_stack([np.maximum(ends - length + 1, offsets[:-1]), ends]).ravel()
 
     yield np.empty((4, 0), np.int64)
     for origin in range(0, len(data) - length + 1, _WINDOWS_AT_A_TIME):

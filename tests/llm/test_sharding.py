@@ -30,14 +30,16 @@ def test_a_square_grid_is_cut_into_quadrants(spark):
 
 def test_a_hot_value_is_divided_and_partitioning_does_not_matter(spark):
     source = random.Random(8)
-    sources, scores = ["hot"] * 6 + ["a", "b", "", None], [1.0] * 8 + [None, math.nan, math.inf, -2.0]
-    rows = [(i, source.choice(sources), source.choice(scores), source.randint(0, 99)) for i in range(2000)]
+    sources = ["hot"] * 6 + ["a", "b", "", None]
+    scores = [1.0] * 8 + [None, math.nan, math.inf, -2.0]
+    rows = [(i, *map(source.choice, (sources, scores, range(100)))) for i in range(2000)]
     table = frame(spark, "id long, source string, score double, bytes long", rows)
     dimensions = {"source": F.col("source"), "score": F.col("score")}
     placed = assign_shards(table, F.col("bytes"), dimensions, shards=7)
     sizes = [sum(row.bytes for row in shard) for shard in by_shard(placed).values()]
     assert sizes == pytest.approx([sum(sizes) / 7] * 7, abs=100)
-    assert bag(placed) == bag(assign_shards(table.repartition(5), F.col("bytes"), dimensions, shards=7))
+    again = assign_shards(table.repartition(5), F.col("bytes"), dimensions, shards=7)
+    assert bag(placed.select("id", "shard", "slot")) == bag(again.select("id", "shard", "slot"))
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
@@ -46,8 +48,8 @@ def test_odd_documents_are_written_to_their_shards(spark, rows, tmp_path):
     size = F.length("text").alias("size")
     metadata = docs.select("doc_id", text_hash(), size, "row", "shard")
     assignment = assign_shards(metadata, F.col("size"), {"size": F.col("size")}, shards=3)
-    write_shards(docs, assignment, str(tmp_path / "shards"))
-    written = spark.read.schema("doc_id long, text string, shard int").parquet(str(tmp_path / "shards"))
+    write_shards(docs, assignment, path := str(tmp_path / "shards"))
+    written = spark.read.schema("doc_id long, text string, shard int").parquet(path)
     assert bag(written.select("doc_id", "text")) == Counter(rows)
     assert bag(written.select("doc_id", "shard")) == bag(assignment.select("doc_id", "shard"))
 
