@@ -2,111 +2,137 @@
 
 Every substring of a word, up to the length of the longest piece, is joined to the piece table. The
 matches are the edges of the word's lattice, and a higher-order `aggregate` folds Viterbi's
-recurrence over them. What a path costs depends on the kind of model:
-
-- `unigram`: minus the sum of its pieces' scores.
-- `bpe`: the sorted list of the merges that build its pieces, each as rank and then position.
-  Byte-pair encoding always takes the least merge possible, so its list is the lexicographically
-  least of all paths. Adding the same merges to two lists keeps their order, which is all that
-  Viterbi needs. This holds if no piece outranks its own parts, as training ensures.
+recurrence over them. A single character is always a way forward, so it needs no edge. The result
+lists the word's joints: the byte positions at which two characters belong to the same piece.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewlens.llm.frames import stored
 from renewlens.llm.piece_model import PieceModel
 
 _POSITION_BITS = 32
-# Ends every list of merges, so that a path with one more merge is the cheaper.
-_NO_MERGE = 2**63 - 1
 
 
-@dataclass(frozen=True)
-class Lattice:
-    """A piece table, with the cost of the empty path and the rule for extending a path's cost."""
-
-    pieces: DataFrame
-    longest_piece: int
-    first_byte_id: int
-    no_cost: Column
-    add_cost: Callable[[Column, Column], Column]
-
-    @classmethod
-    def of(cls, spark: SparkSession, model: PieceModel, kind: str) -> "Lattice":
-        """The lattice for a model of `kind` `bpe` or `unigram`."""
-        if kind == "bpe":
-            costs = {
-                piece: [rank << _POSITION_BITS | offset for rank, offset in steps] or None
-                for piece, steps in model.merges().items()
-            }
-            cost_type, no_cost, add_cost = pa.list_(pa.int64()), F.lit([_NO_MERGE]), _add_merges
-        elif kind == "unigram":
-            costs = {piece: -score for piece, score in model.scores.items()}
-            # SentencePiece's penalty for a character that is not a piece.
-            unknown = F.lit(max(costs.values()) + 10)
-            cost_type, no_cost = pa.float64(), F.lit(0.0)
-
-            def add_cost(cost: Column, edge: Column) -> Column:
-                return cost + F.coalesce(edge["cost"], unknown)
-        else:
-            raise ValueError(f"kind must be bpe or unigram, not {kind}.")
-        table = {
-            "piece": list(costs),
-            "id": pa.array([model.ids[piece] for piece in costs], pa.int32()),
-            "cost": pa.array(list(costs.values()), cost_type),
+class _MergePaths:
+    """Paths for a byte-pair model: the sorted merges that build the pieces, as rank and position.
+
+    Byte-pair encoding always takes the least merge possible, so its list is the lexicographically
+    least of all paths. Adding the same merges to two lists keeps their order, which is all that
+    Viterbi needs. This holds if no piece outranks its own parts, as training ensures.
+    """
+
+    def table(self, model: PieceModel) -> dict[str, list]:
+        merges = {piece: steps for piece, steps in model.merges().items() if steps}
+        joints = [[rank << _POSITION_BITS | at for rank, at in steps] for steps in merges.values()]
+        return {"piece": list(merges), "joints": joints}
+
+    def empty(self) -> Column:
+        # A last entry above all merges makes a path with one more merge the lesser.
+        return F.lit([2**63 - 1])
+
+    def extend(self, path: Column, edge: Column) -> Column:
+        return F.sort_array(F.concat(path, _placed_joints(edge)))
+
+    def joints(self, path: Column) -> Column:
+        merges = F.slice(path, 1, F.size(path) - 1)
+        return F.transform(merges, lambda merge: merge.bitwiseAND(2**_POSITION_BITS - 1))
+
+
+class _ScorePaths:
+    """Paths for a unigram model, which cost what their pieces score less than their characters."""
+
+    def table(self, model: PieceModel) -> dict[str, list]:
+        # SentencePiece's score for a character that is not a piece.
+        unknown = min(model.scores.values()) - 10
+        pieces = [piece for piece in model.scores if len(piece) > 1]
+        spelt = [sum(model.scores.get(char, unknown) for char in piece) for piece in pieces]
+        return {
+            "piece": pieces,
+            "joints": [[len(piece[:n].encode()) for n in range(1, len(piece))] for piece in pieces],
+            "cost": [score - model.scores[piece] for piece, score in zip(pieces, spelt)],
         }
-        pieces = spark.createDataFrame(pa.table(table))
-        return cls(pieces, max(map(len, costs)), model.first_byte_id, no_cost, add_cost)
 
-    def segment(self, words: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-        """The `ids` of the cheapest path through each non-empty `word`; `keys` identify a row.
+    def empty(self) -> Column:
+        return F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<long>").alias("joints"))
+
+    def extend(self, path: Column, edge: Column) -> Column:
+        joints = F.concat(path["joints"], _placed_joints(edge))
+        return F.struct((path["cost"] + edge["cost"]).alias("cost"), joints.alias("joints"))
+
+    def joints(self, path: Column) -> Column:
+        return path["joints"]
+
+
+_KINDS = {"bpe": _MergePaths, "unigram": _ScorePaths}
+
+
+class Lattice:
+    """The piece table of a model of `kind` `bpe` or `unigram`. Its vocabulary bounds its size."""
+
+    def __init__(self, spark: SparkSession, model: PieceModel, kind: str):
+        if kind not in _KINDS:
+            raise ValueError(f"kind must be one of {list(_KINDS)}, not {kind}.")
+        self._paths = _KINDS[kind]()
+        table = self._paths.table(model)
+        table["piece"] = [piece.encode() for piece in table["piece"]]
+        self._longest = max(map(len, table["piece"]))
+        self._pieces = stored(spark.createDataFrame(pa.table(table)).coalesce(1))
+
+    def segment(self, words: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the `joints` of each non-empty, binary `word`. `keys` identify a row.
 
         If `words` is already partitioned by some of the keys, no edge is shuffled.
         """
-        lengths = F.sequence(F.lit(1), F.least("stop", F.lit(self.longest_piece)))
+        start, stop = F.col("start"), F.col("stop")
+        starts = F.sequence(*(F.greatest(stop - length, F.lit(0)) for length in (self._longest, 2)))
+        # A word's first byte is no edge. Its row carries the word's other columns.
+        is_carrier = stop == 1
         edges = (
             words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-            .withColumn("length", F.explode(lengths))
-            .withColumn("piece", F.substring("word", F.col("stop") - F.col("length") + 1, "length"))
-            .join(F.broadcast(self.pieces), "piece", "left")
-            .where(F.col("id").isNotNull() | (F.col("length") == 1))
-        )
-        unknown = F.when(F.col("id").isNull(), F.hex("piece")).alias("unknown")
-        grouped = edges.groupBy(*keys).agg(
-            F.collect_list(F.struct("stop", "length", "id", "cost", unknown)).alias("edges"),
-            *(F.first(name).alias(name) for name in carried),
+            .withColumn("start", F.explode(starts))
+            .withColumn("piece", F.substring("word", start + 1, stop - start))
+            .join(F.broadcast(self._pieces), "piece", "left")
+            .where(is_carrier | F.isnotnull("joints"))
         )
-        return grouped.select(*keys, *carried, self._viterbi(F.sort_array("edges")).alias("ids"))
+        edge = F.struct(stop, start, *self._pieces.drop("piece").columns)
+        grouped = edges.select(
+            *keys,
+            F.when(is_carrier, F.struct(*words.drop(*keys).columns)).alias("others"),
+            F.when(~is_carrier, edge).alias("edge"),
+        ).groupBy(*keys)
+        return grouped.agg(
+            F.first("others", ignorenulls=True).alias("others"),
+            self._viterbi(F.sort_array(F.collect_list("edge"))).alias("joints"),
+        ).select(*keys, "others.*", "joints")
 
     def _viterbi(self, edges: Column) -> Column:
-        """Fold edges, ordered by end and length, over the best paths to the latest positions."""
+        """Fold edges in the order of their ends.
 
-        def extend(path: Column, edge: Column, ids: Column) -> Column:
-            cost = self.add_cost(path["cost"], edge)
-            return F.struct(cost.alias("cost"), F.concat(path["ids"], ids).alias("ids"))
+        `settled` holds the best path to each position before the last end, and `best` the best
+        one so far to that end, which single characters extend to any later position.
+        """
 
-        def step(paths: Column, edge: Column) -> Column:
-            piece = F.array(edge["id"])
-            character = F.when(edge["id"].isNotNull(), piece).otherwise(self._bytes(edge["unknown"]))
-            advanced = extend(paths[0], edge, character)
-            improved = F.least(paths[0], extend(paths[edge["length"]], edge, piece))
-            return F.when(
-                edge["length"] == 1,
-                F.concat(F.array(advanced), F.slice(paths, 1, self.longest_piece)),
-            ).otherwise(F.concat(F.array(improved), F.slice(paths, 2, self.longest_piece)))
+        def step(state: Column, edge: Column) -> Column:
+            settled, best = state["settled"], state["best"]
+            passed = edge["stop"] - F.size(settled)
+            longer = F.when(passed > 0, F.concat(settled, F.array_repeat(best, passed)))
+            rival = self._paths.extend(F.coalesce(F.get(settled, edge["start"]), best), edge)
+            return _state(longer.otherwise(settled), F.least(best, rival))
+
+        empty = self._paths.empty()
+        return F.aggregate(
+            edges, _state(F.array(empty), empty), step, lambda end: self._paths.joints(end["best"])
+        )
 
-        empty = F.struct(self.no_cost.alias("cost"), F.array().cast("array<int>").alias("ids"))
-        return F.aggregate(edges, F.array(empty), step, lambda paths: paths[0]["ids"])
 
-    def _bytes(self, hexadecimal: Column) -> Column:
-        pairs = F.regexp_extract_all(hexadecimal, F.lit(".."), 0)
-        return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + self.first_byte_id)
+def _state(settled: Column, best: Column) -> Column:
+    return F.struct(settled.alias("settled"), best.alias("best"))
 
 
-def _add_merges(merges: Column, edge: Column) -> Column:
-    placed = F.transform(edge["cost"], lambda merge: merge + (edge["stop"] - edge["length"]))
-    return F.when(edge["length"] == 1, merges).otherwise(F.sort_array(F.concat(merges, placed)))
+def _placed_joints(edge: Column) -> Column:
+    return F.transform(edge["joints"], lambda joint: joint + edge["start"])

@@ -52,7 +52,7 @@ class PieceModel:
         )
 
     def merges(self) -> dict[str, list[tuple[int, int]]]:
-        """The rank and offset of each merge by which byte-pair encoding builds each piece.
+        """The rank and byte position of each merge by which byte-pair encoding builds each piece.
 
         A piece that it can never build is left out.
         """
@@ -61,13 +61,13 @@ class PieceModel:
         for piece in self.ids:
             cuts, steps = list(range(len(piece) + 1)), []
             while possible := [
-                (ranks[self.scores[piece[start:stop]]], start, middle)
+                (ranks[self.scores[piece[start:stop]]], middle)
                 for start, middle, stop in zip(cuts, cuts[1:], cuts[2:])
                 if piece[start:stop] in self.scores
             ]:
-                rank, start, middle = min(possible)
+                rank, middle = min(possible)
                 cuts.remove(middle)
-                steps.append((rank, start))
+                steps.append((rank, len(piece[:middle].encode())))
             if len(cuts) == 2:
                 built[piece] = steps
         return built

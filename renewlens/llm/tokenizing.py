@@ -25,7 +25,9 @@ from renewlens.llm.frames import in_slices
 from renewlens.llm.lattice import Lattice
 from renewlens.llm.piece_model import PieceModel
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
+# Words that occur only once in this much text are not counted as frequent.
+_COUNTING_BYTES = 8 << 20
 # The slot of the row that carries a block's documents; its words have the slots from 0.
 _DOCUMENTS = -1
 
@@ -49,23 +51,31 @@ def encode(
     `max_word_chars` characters, which loses no text but keeps a piece from spanning that cut.
     """
     spark = docs.sparkSession
-    lattice = Lattice.of(spark, model, kind)
+    lattice = Lattice(spark, model, kind)
     splitter = _Splitter(model.joined_bytes(), max_word_chars)
     texts = docs.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
 
     frequent = _frequent_words(texts.select("text"), splitter, cached_words)
-    cache = lattice.segment(frequent, ["word"], "n").toArrow().sort_by([("n", "descending")])
+    speller = _Speller.of(model)
+    spelt = lattice.segment(frequent, ["word"]).mapInArrow(
+        lambda batches: (batch.set_column(2, "ids", speller.ids(batch)) for batch in batches),
+        "word binary, n long, ids array<int>",
+    )
+    cache = spelt.toArrow().sort_by([("n", "descending")])
     words, ids = (spark.sparkContext.broadcast(cache[c].combine_chunks()) for c in ("word", "ids"))
 
     # Sorting makes a retried task pack the same blocks, in whatever order its rows arrive.
     blocks = texts.sortWithinPartitions(F.xxhash64("kept", "text")).mapInArrow(
         partial(_pack, splitter=splitter, cached=words),
-        "block long, slot int, word string, documents binary",
+        "block long, slot int, word binary, documents binary",
     )
-    segmented = lattice.segment(_spread(blocks, "block"), ["slot", "block"], "documents")
+    segmented = lattice.segment(_spread(blocks, "block"), ["slot", "block"])
     schema = StructType([texts.schema["kept"], StructField("token_ids", ArrayType(IntegerType()))])
-    encoded = segmented.groupBy("block").applyInArrow(lambda block: _unpack(block, ids), schema)
-    return encoded.select("kept.*", "token_ids")
+    return (
+        segmented.groupBy("block")
+        .applyInArrow(lambda block: _unpack(block, speller, ids), schema)
+        .select("kept.*", "token_ids")
+    )
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -81,7 +91,8 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
         data, offsets = flat_bytes(surfaces.take(listed))
         lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
         texts = binary_array(data, offsets[offsets_of(lengths)])
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        unprefixed = pc.binary_replace_slice(texts, 0, 1, "")
+        texts = pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
         return pc.if_else(rows.is_valid(), texts, None)
 
     return F.make_valid_utf8(in_slices(join_pieces, "binary", 1 << 19)(token_ids).cast("string"))
@@ -106,26 +117,53 @@ class _Splitter:
             characters = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] >> 6 != 0b10)
             is_cut[characters[:: self.max_chars]] = True
         cuts = np.flatnonzero(is_cut)
-        return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+        return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
+
+@dataclass(frozen=True)
+class _Speller:
+    pieces: pa.Array
+    piece_ids: np.ndarray
+    first_byte_id: int
+
+    @classmethod
+    def of(cls, model: PieceModel) -> "_Speller":
+        pieces = pa.array(list(model.ids), pa.binary())
+        return cls(pieces, np.fromiter(model.ids.values(), np.int32), model.first_byte_id)
+
+    def ids(self, segmented: pa.RecordBatch) -> pa.Array:
+        """The ids of each `word` with the given `joints`."""
+        data, offsets = flat_bytes(segmented["word"])
+        joints = segmented["joints"]
+        origins = np.repeat(offsets[:-1], joints.value_lengths())
+        is_cut = data >> 6 != 0b10
+        is_cut[origins + joints.flatten().to_numpy()] = False
+        cuts = np.append(np.flatnonzero(is_cut), len(data))
+        piece = pc.index_in(binary_array(data, cuts), self.pieces).fill_null(-1).to_numpy()
+        ids = data + np.int32(self.first_byte_id)
+        ids[cuts[:-1][piece >= 0]] = self.piece_ids[piece[piece >= 0]]
+        has_id = is_cut | np.repeat(piece < 0, np.diff(cuts))
+        return list_array(offsets_of(has_id)[offsets], ids[has_id])
 
 
 def _frequent_words(texts: DataFrame, splitter: _Splitter, limit: int) -> DataFrame:
-    """Up to `limit` of the words that repeat within a block, with how often they do."""
+    """Up to `limit` of the words that repeat within a stretch of text, with how often they do."""
 
     def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch["text"], 2 * _BLOCK_BYTES):
+            for part in bounded_slices(batch["text"], _COUNTING_BYTES):
                 words, counts = splitter.split(batch["text"][part])[0].value_counts().flatten()
                 yield pa.record_batch({"word": words, "n": counts}).filter(pc.greater(counts, 1))
 
-    counts = texts.mapInArrow(count_repeats, "word string, n long")
+    counts = texts.mapInArrow(count_repeats, "word binary, n long")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
     return _spread(totals.orderBy(F.desc("n"), "word").limit(limit), "word")
 
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by `key`, without merging partitions that are small only until they explode."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    """Partition finely by `key`, and keep Spark from merging what is small until it explodes."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(2 * partitions, key)
 
 
 def _pack(
@@ -149,7 +187,7 @@ def _pack(
             {
                 "block": np.full(len(uncached) + 1, number),
                 "slot": np.arange(_DOCUMENTS, len(uncached), dtype=np.int32),
-                "word": pa.concat_arrays([pa.array([" "]), words.dictionary.take(uncached)]),
+                "word": pa.concat_arrays([pa.array([b" "]), words.dictionary.take(uncached)]),
                 "documents": pa.array([documents] + [None] * len(uncached)),
             }
         )
@@ -168,12 +206,12 @@ def _compress(kept: pa.Array, words: pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(block: pa.Table, cached_ids: Broadcast) -> pa.Table:
+def _unpack(block: pa.Table, speller: _Speller, cached_ids: Broadcast) -> pa.Table:
     """Replace the word numbers of a block's documents with the ids of those words."""
     block = block.sort_by("slot")
     packed = pq.ParquetFile(pa.BufferReader(block["documents"][0].as_buffer()))
     kept, words = (column.combine_chunks() for column in packed.read(use_threads=False).columns)
-    own_ids = block["ids"][1:].combine_chunks().cast(cached_ids.value.type)
+    own_ids = speller.ids(*block.combine_chunks().to_batches())[1:].cast(cached_ids.value.type)
     pieces = pa.concat_arrays([cached_ids.value, own_ids]).take(words.values)
     token_ids = list_array(pieces.offsets.take(words.offsets), pieces.values, words.is_null())
     return pa.table({"kept": kept, "token_ids": token_ids})
