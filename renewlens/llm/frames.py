@@ -76,7 +76,8 @@ def with_document(results: DataFrame, docs: DataFrame) -> DataFrame:
         F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("document")
     )
     wanted = results.withColumn("key", F.struct("doc_id", "text_hash"))
-    return keep_best(keyed, ["key"], metadata).join(wanted, "key").drop("key")
+    # One hash, since planning takes time exponential in the number of sort keys from a struct.
+    return keep_best(keyed, ["key"], [F.xxhash64("key", *metadata)]).join(wanted, "key").drop("key")
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
