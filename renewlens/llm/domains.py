@@ -13,6 +13,9 @@ from renewlens.llm.frames import stored, text_hash
 
 MAX_DOMAINS = 64
 
+# With few examples, many features reach a smaller chi-square than this by luck.
+_BEYOND_CHANCE = 15
+
 # The feature that every document has, whose weights are the priors. No token holds a space.
 _ALWAYS = "any document"
 _TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
@@ -85,7 +88,7 @@ def fit_domains(
     chosen = (
         counts.groupBy("feature")
         .agg(chi_square.alias("chi_square"), F.array(*weights).alias("weights"))
-        .where(is_prior | (F.col("chi_square") >= min_effect * total))
+        .where(is_prior | (F.col("chi_square") >= max(min_effect * total, _BEYOND_CHANCE)))
         .orderBy(is_prior.desc(), F.desc("chi_square"), "feature")
         .limit(max_features + 1)
     )
