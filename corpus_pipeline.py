@@ -37,7 +37,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def domain_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the domains that exceed their weight. Nothing is repeated, which would undo the dedup."""
+    """Thin the domains that exceed their weight. Repeating the others would undo the dedup."""
     return resample(docs, mix(docs, label_classifier(spark, sf_dir), DOMAIN_WEIGHTS, max_rate=1))
 
 

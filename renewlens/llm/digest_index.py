@@ -62,7 +62,8 @@ class DigestIndex:
         groups = stored(
             rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
         )
-        self.folder.append(self.unseen(groups.select("digest", F.col("best.doc_id").alias("keep_id"))))
+        offered = groups.select("digest", F.col("best.doc_id").alias("keep_id"))
+        self.folder.append(self.unseen(offered))
 
         entries = stored(groups.join(self.read().hint("merge"), "digest"))
         kept = (F.col("row") == F.col("best.row")) & F.equal_null("doc_id", "keep_id")

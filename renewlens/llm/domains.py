@@ -41,7 +41,8 @@ class DomainClassifier:
             F.count_if(F.col("feature") == _ALWAYS).alias("rows"),
         )
         odds = F.transform("totals", lambda x: F.exp((x - F.array_max("totals")) / F.col("rows")))
-        posterior = F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+        all_odds = F.aggregate(odds, F.lit(0.0), lambda total, x: total + x)
+        posterior = F.transform(odds, lambda x: x / all_odds)
         each_row = F.explode(F.array_repeat(posterior, F.col("rows").cast("int")))
         return documents.select("doc_id", "text_hash", "tokens", each_row.alias("posterior"))
 

@@ -1,9 +1,9 @@
 """Candidate pairs from an LSH forest (Bawa, Condie and Ganesan, 2005).
 
 Each tree sorts the signatures, read from a different starting point. Nodes that agree on the first
-`min_depth` values form a region. Within it, a node's candidates are the nodes that share the longest
-prefix with it: the prefix is lengthened until at most `leaf_size` nodes have it, so the depth
-adapts to how dense the region is.
+`min_depth` values form a region. Within it, a node's candidates are the nodes that share the
+longest prefix with it: the prefix is lengthened until at most `leaf_size` nodes have it, so the
+depth adapts to how dense the region is.
 """
 
 import math
@@ -77,8 +77,8 @@ class Forest:
         )
 
     def _least_agreement(self, threshold: float) -> int:
-        n = self.hashes
-        chances = (math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n + 1))
+        n, p = self.hashes, threshold
+        chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return sum(below <= _DISMISSAL_RISK for below in accumulate(chances))
 
 

@@ -4,8 +4,8 @@ Document d has t_d tokens and a posterior p_d. At the sampling rate r_d, the dom
 sum(r_d * t_d * p_d) tokens. Projected gradient descent finds rates from 0 to a maximum that bring
 these totals to the targets in the least-squares sense, starting from equal rates.
 
-A step moves each rate by p_d . g, for one vector g with an entry per domain, and clips it. A rate is
-therefore a fold over the steps so far: each iteration is one aggregation, and nothing is rewritten.
+A step moves each rate by p_d . g, for one vector g with an entry per domain, and clips it. A rate
+is thus a fold over the steps so far: each iteration is one aggregation, and nothing is rewritten.
 Residuals are whitened by the domains' overlap, so that small and similar domains converge as fast
 as the others. Only DataFrame operations touch the rows.
 """

@@ -55,7 +55,8 @@ class PrefixFilter:
             F.max("other_left").alias("other_left"), F.min("other_size").alias("other_size")
         )
         foreign = self._meet(entries, stored(components), ["shingle"]).where("root != other_root")
-        pairs = self._meet(foreign.drop("other_left", "other_size"), smaller, ["shingle", "other_root"])
+        foreign = foreign.drop("other_left", "other_size")
+        pairs = self._meet(foreign, smaller, ["shingle", "other_root"])
         return as_pairs(pairs.withColumnRenamed("node", "a"))
 
     def _as_smaller(self, entries: DataFrame, *more: Column) -> DataFrame:

@@ -61,7 +61,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, block_rows: int = 1024
     )
 
     is_copied = (F.col("copies") > 1) & (F.col("size") >= length)
-    evident = F.when(is_copied, F.array(_span(F.lit(0), F.col("size")))).otherwise(F.col("periodic"))
+    whole = F.array(_span(F.lit(0), F.col("size")))
+    evident = F.when(is_copied, whole).otherwise(F.col("periodic"))
     found = _sorted_out(_with_bytes(distinct, texts, block_rows), length, block_rows)
     spans = reduce(DataFrame.unionByName, found, distinct.select("text_id", F.inline(evident)))
     by_text = spans.groupBy("text_id").agg(

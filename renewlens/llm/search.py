@@ -169,7 +169,7 @@ def _plan(
             math.ceil(rows[reached].sum() / block),
         )
         groups += [(own, group, *parts) for own in members]
-        routes += [(other, radius, group, *parts) for other, radius in enumerate(needed_from.tolist())]
+        routes += [(*reach, group, *parts) for reach in enumerate(needed_from.tolist())]
     columns = "group int, query_parts int, data_parts int"
     return (
         data.sparkSession.createDataFrame(groups, f"cell long, {columns}"),

@@ -121,7 +121,7 @@ def _with_keys(rows: DataFrame, size: Column, dimensions: Mapping[str, Column])
             points = join_many_to_one(points, levels, axis, "left")
             shares.append(F.col(f"{axis}_rank") / max(count - 1, 1))
     tie = F.pmod(F.xxhash64("row"), F.lit(1 << _TIE_BITS))
-    coordinates = (F.coalesce(F.floor(share * 2**_COORDINATE_BITS) + 1, F.lit(0)) for share in shares)
+    coordinates = (F.zeroifnull(F.floor(share * 2**_COORDINATE_BITS) + 1) for share in shares)
     keys = F.array(*(F.shiftleft(coordinate, _TIE_BITS) + tie for coordinate in coordinates))
     return points.select("row", "bytes", keys.alias("keys"))
 

@@ -46,7 +46,9 @@ WITH RECURSIVE split AS (
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 3, 0)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
     FROM shingles x JOIN shingles y USING (shingle)

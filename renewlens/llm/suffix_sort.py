@@ -39,7 +39,7 @@ class Suffixes:
     def sort(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffix array within each run of equal, ascending `groups`, and its LCP array.
 
-        That holds how many bytes each suffix shares with the one before, or -1 where a group starts.
+        That holds how many bytes each suffix shares with the one before, or -1 at a group's start.
         If a hash collision spoils either array, both are made again by comparing bytes.
         """
         follows = np.flatnonzero(groups[1:] == groups[:-1]) + 1
@@ -54,7 +54,7 @@ class Suffixes:
         return order, common
 
     def _mergesort(self, groups: np.ndarray, extension: Extension) -> np.ndarray:
-        """Merge runs of doubling width; each suffix finds its place in the other run by bisection."""
+        """Merge runs of doubling width; each suffix bisects the other run to find its place."""
         order = np.arange(len(groups))
         first, end = np.searchsorted(groups, groups), np.searchsorted(groups, groups, "right")
         width = 1

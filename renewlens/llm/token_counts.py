@@ -110,7 +110,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
         measures = {"n_words": pieces >= 0, "n_tokens": pieces.clip(1), "n_unknown": pieces == 0}
         run = runs.indices.to_numpy()
         return struct_array(
-            **{name: sum_runs(sum_runs(each, ends)[run], offsets) for name, each in measures.items()}
+            **{name: sum_runs(sum_runs(n, ends)[run], offsets) for name, n in measures.items()}
         )
 
     counts = in_slices(count_pieces, "n_words long, n_tokens long, n_unknown long", _SLICE_BYTES)

@@ -74,7 +74,7 @@ def test_without_labels_every_row_is_used_once(spark, rows):
 
 def test_held_out_accuracy_on_quality(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").withColumn("domain", F.col("quality"))
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").selectExpr("*", "quality AS domain")
     classifier = fit_domains(docs, labels.where("doc_id % 4 > 0"))
     held_out = classifier.posteriors(docs).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     assert np.mean([row.posterior[row.quality] > 0.5 for row in held_out]) > 0.95

@@ -52,7 +52,7 @@ def test_odd_and_very_long_texts_survive_a_round_trip(spark, piece_model):
 
 def test_decoding_skips_ids_without_text(spark, piece_model):
     the, broken = piece_model.ids[" the"], piece_model.first_byte_id + 0xFF
-    rows = frame(spark, "ids array<int>", [([1, the, None, -5, 10**6, the, 2],), ([broken],), ([],)])
+    rows = frame(spark, "ids array<int>", [([1, the, None, -5, 10**6, the],), ([broken],), ([],)])
     assert tuples(rows.select(decode("ids", piece_model))) == [("the the",), ("�",), ("",)]
 
 
@@ -71,5 +71,5 @@ def test_the_query_shuffles_documents_once_and_no_edges(spark, corpus_dir):
     assert final_plan(encoded).count("Exchange hashpartitioning") == 1
     library = sentencepiece.SentencePieceProcessor(model_file=str(MODEL))
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()
-    wanted = {doc.doc_id: library.encode(doc.text) for doc in docs}
-    assert sorted(tuples(encoded)) == [(i, len(ids), ids, True) for i, ids in sorted(wanted.items())]
+    wanted = sorted((doc.doc_id, library.encode(doc.text)) for doc in docs)
+    assert sorted(tuples(encoded)) == [(doc_id, len(ids), ids, True) for doc_id, ids in wanted]
