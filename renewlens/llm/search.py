@@ -116,9 +116,11 @@ def _squared_length() -> Column:
 
 
 def _fit_sphere(data: DataFrame, pivots: int) -> _Sphere:
-    width, squared = data.agg(F.max(F.size("vector")), F.max(_squared_length())).first()
-    sphere = _Sphere(width, max(math.sqrt(squared), 1.0))
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(pivots * _SAMPLE_PER_PIVOT).toArrow()
+    extent = data.agg(F.count("*"), F.max(F.size("vector")), F.max(_squared_length()))
+    rows, width, squared = extent.first()
+    sphere, wanted = _Sphere(width, max(math.sqrt(squared), 1.0)), pivots * _SAMPLE_PER_PIVOT
+    thinned = data.sample(min(1.0, 2 * wanted / rows), seed=0)
+    sample = thinned.orderBy(F.xxhash64("vec_id")).limit(wanted).toArrow()
     points = sphere.lift(sample["vector"].combine_chunks(), is_query=False)
     centres = points[:pivots]
     for _ in range(_REFINEMENTS):
