@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.skew import find_hot_keys, hot_key_rows, salted_join
-from renewlens.session import materialize
+from renewlens.session import discard, materialize
 
 
 def with_roots(nodes: DataFrame, key: str, parent: Column) -> DataFrame:
@@ -40,15 +40,16 @@ def _climb_to_the_top(nodes: DataFrame, key: str) -> DataFrame:
     While any unfinished node has a root, so do all its ancestors, and the highest unfinished one
     among them finishes in the next pass.
     """
-    climbing_before = None
+    nodes, climbing_before = materialize(nodes), None
     while True:
-        nodes = materialize(nodes)
         climbing = _climbing(nodes).count()
         if climbing in (0, climbing_before):
             return nodes
         may_be_skewed = climbing >= hot_key_rows(nodes.sparkSession)
         is_hot = find_hot_keys(_climbing(nodes), ["_ahead"]) if may_be_skewed else None
-        nodes, climbing_before = _climb(nodes, nodes, key, is_hot), climbing
+        moved = materialize(_climb(nodes, nodes, key, is_hot))
+        discard(nodes)
+        nodes, climbing_before = moved, climbing
 
 
 def _climb(nodes: DataFrame, parents: DataFrame, key: str, is_hot: Column | None) -> DataFrame:

@@ -1,15 +1,20 @@
 """Session settings, the cluster's shared scratch folder and concurrent job submission."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from renewlens.sources import files
+
 T = TypeVar("T")
 
 # Tuning only: no result depends on these.
@@ -22,6 +27,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,7 +41,7 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may go without one; it gets a temporary folder.
+    Only a local session may go without one; it gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -42,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="renewlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -59,7 +67,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_workspace(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_paths[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that `materialize` returned, once nothing will read it again.
+
+    Any other DataFrame is left alone, so only a folder that this process made can be deleted.
+    """
+    if path := _scratch_paths.pop(stored, None):
+        files.remove_folder(stored.sparkSession, path)
 
 
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -38,6 +38,12 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Cannot move {path} to {target}.")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder with all that is in it."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system's scheme."""
     file_system, location = _open(spark, path)

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from renewlens.session import new_workspace, run_concurrently, shared_folder
+from renewlens.session import discard, materialize, new_workspace, run_concurrently, shared_folder
+from renewlens.sources import files
 
 
 def session(master, checkpoint_dir=None):
@@ -33,6 +34,16 @@ def test_a_local_session_gets_a_temporary_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_only_a_materialized_table_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    scratch = materialize(given)
+    scratch_file = scratch.inputFiles()[0]
+    discard(given)
+    discard(scratch)
+    assert given.count() == 3 and not files.exists(spark, scratch_file)
+
+
 def test_concurrent_tasks_keep_their_order_and_the_callers_job_description(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly run")
