@@ -2,7 +2,8 @@
 
 Documents are rows with a `doc_id` and a `text`. Operators ignore any other column, whatever its
 name, and those that return documents hand it through unchanged. Rows that share an id but differ
-in text are different documents.
+in text are different documents. A text of any length is processed whole, and an empty table gives
+an empty result.
 """
 
 import sys

@@ -45,7 +45,7 @@ class DigestIndex:
         Returns `doc_id`, `keep_id`, `group_size` (the equal texts in this delivery), `kept`,
         `text_sha256` and `text_hash`. A text stays with the document that brought it first. Within
         a delivery that is the one with the most code points, and then the smallest id, nulls last.
-        Of repeated rows, one is kept. Null and blank texts are all equal.
+        Of repeated rows, one is kept. Null and blank texts are all equal. No rows add nothing.
 
         Adding a delivery again, even after a partial append, gives the same decisions.
         """

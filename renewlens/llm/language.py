@@ -81,7 +81,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     The score is 1 for identical profiles and 0 for disjoint ones; a tie goes to the language that
     sorts first. A text that is null or has no letter is `und` with score 0, as is every text if no
-    language was learned.
+    language was learned. Repeated rows are each answered, and an empty table gives no rows.
     """
     return docs.select("doc_id", _guess(docs, profiles).alias("guess")).select("doc_id", "guess.*")
 

@@ -48,7 +48,8 @@ def scan_licenses(
       explains all its words better, as that of version 3 does for version 2 of a licence.
     - `score`: 1 if there is a phrase, else the best containment of a match, else 0.
 
-    Labels are distinct, sorted and joined by commas. A null text counts as empty.
+    Labels are distinct, sorted and joined by commas. A null text counts as empty. Equally good
+    matches all give their label, repeated rows are each scanned, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")

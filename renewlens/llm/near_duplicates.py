@@ -28,7 +28,7 @@ def group_near_duplicates(
     Documents are linked if the Jaccard similarity of their shingle sets is at least `threshold`.
     `component_id` is the smallest id that a document reaches over links, and the document with that
     id is `kept`. A null text or one without words is linked with nothing. Repeated rows get the
-    same answer. A null id names a component only if it has no other.
+    same answer. A null id names a component only if it has no other. An empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive.")

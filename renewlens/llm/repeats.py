@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, block_rows: int = 1024
 
     Returns, for every row, `doc_id`, `n_bytes`, the maximal removed `spans` from `start` to before
     `stop`, and the `remaining` bytes, in which a character may be cut through. About `block_rows`
-    suffixes are sorted together, which affects only the cost.
+    suffixes are sorted together, which affects only the cost. An empty table gives no rows.
     """
     if length < 1 or block_rows < 2:
         raise ValueError("length must be positive, and block_rows at least 2.")

@@ -94,7 +94,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
 
     White space separates words, and each punctuation mark is a word of its own. Words may be of any
     length. One that the vocabulary cannot cover is a single unknown token. A null or empty text
-    counts 0 throughout.
+    counts 0 throughout. Repeated rows are each counted, and an empty table gives no rows.
     """
     shared = broadcast_model(docs.sparkSession, automaton)
 

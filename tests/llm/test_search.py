@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from renewlens.llm import search
 from renewlens.llm.search import quantize, top_inner_products
+from tests.llm.corpus import documents
 from tests.support import frame, tuples
 
 VECTORS = "vec_id long, vector array<long>"
@@ -25,7 +26,7 @@ def brute_force(queries, data, k):
 
 
 def searched(spark, queries, data, k, **options):
-    sides = (frame(spark, VECTORS, rows) for rows in (queries, data))
+    sides = (documents(spark, rows, VECTORS) for rows in (queries, data))
     return sorted(tuples(top_inner_products(*sides, k, **options)))
 
 

@@ -9,7 +9,7 @@ from renewlens.llm import queries
 from renewlens.llm.frames import text_hash
 from renewlens.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import bag, frame
+from tests.support import bag, frame, tuples
 
 
 def by_shard(assignment):
@@ -51,7 +51,8 @@ def test_odd_documents_are_written_to_their_shards(spark, rows, tmp_path):
     write_shards(docs, assignment, path := str(tmp_path / "shards"))
     written = spark.read.schema("doc_id long, text string, shard int").parquet(path)
     assert bag(written.select("doc_id", "text")) == Counter(rows)
-    assert bag(written.select("doc_id", "shard")) == bag(assignment.select("doc_id", "shard"))
+    as_stored = sorted(tuples(written.select("shard", "doc_id")), key=lambda row: row[0])
+    assert as_stored == tuples(assignment.orderBy("shard", "slot").select("shard", "doc_id"))
 
 
 def test_the_query_fills_forty_shards_evenly(spark, sample_dir):
