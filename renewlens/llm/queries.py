@@ -6,7 +6,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewlens.llm import tokenizing
 from renewlens.llm.digest_index import DigestIndex
 from renewlens.llm.domains import DomainClassifier, fit_domains
 from renewlens.llm.frames import text_hash
@@ -19,6 +18,7 @@ from renewlens.llm.repeats import remove_repeats
 from renewlens.llm.search import quantize, top_inner_products
 from renewlens.llm.sharding import assign_shards
 from renewlens.llm.token_counts import PieceAutomaton, count_tokens
+from renewlens.llm.tokenizing import encode
 from renewlens.session import new_workspace
 from renewlens.sources.schemas import Table
 from renewlens.sources.tables import read_table
@@ -128,12 +128,11 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFra
     """`doc_id`, `n_tokens`, `token_ids`, and whether those survive a `round_trip` to the text."""
     model = PieceModel.load(model_path or default_model_path())
     hashed = docs.select("doc_id", "text", text_hash())
-    decoded = tokenizing.decode("token_ids", model)
-    return tokenizing.encode(hashed, model, keep=["doc_id", "text_hash"]).select(
+    return encode(hashed, model, keep=["doc_id", "text_hash"], with_decoded=True).select(
         "doc_id",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64(decoded) == F.col("text_hash")).alias("round_trip"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
     )
 
 

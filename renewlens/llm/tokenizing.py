@@ -38,6 +38,7 @@ def encode(
     *,
     kind: str = "bpe",
     keep: Sequence[str] = ("doc_id",),
+    with_decoded: bool = False,
     cached_words: int = 1 << 20,
     max_word_chars: int = 1024,
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def encode(
     A null text has null ids, and an empty one has none. A character that is no piece becomes its
     UTF-8 bytes. That includes U+2581, which SentencePiece itself takes for a space, so `decode`
     restores every text exactly. `cached_words` bounds the broadcast and affects only the cost.
+    `with_decoded` adds that text as `decoded`, in the same Python worker rather than a second one.
 
     The fold is quadratic in the length of a word. A word is therefore also cut after every
     `max_word_chars` characters, which loses no text but keeps a piece from spanning that cut.
@@ -71,11 +73,16 @@ def encode(
     )
     segmented = lattice.segment(_spread(blocks, "block"), ["slot", "block"])
     schema = StructType([texts.schema["kept"], StructField("token_ids", ArrayType(IntegerType()))])
-    return (
-        segmented.groupBy("block")
-        .applyInArrow(lambda block: _unpack(block, speller, ids), schema)
-        .select("kept.*", "token_ids")
-    )
+    schema = schema.add("decoded", "string") if with_decoded else schema
+    surfaces = pa.array(model.surfaces)
+
+    def unpack(block: pa.Table) -> pa.Table:
+        kept, token_ids = _unpack(block, speller, ids)
+        decoded = [_join_pieces(token_ids, surfaces).view(pa.string())] if with_decoded else []
+        return pa.table([kept, token_ids, *decoded], schema.names)
+
+    encoded = segmented.groupBy("block").applyInArrow(unpack, schema)
+    return encoded.select("kept.*", *schema.names[1:])
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -83,19 +90,8 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
 
     Control, null and unlisted ids give nothing, and bytes that are not UTF-8 give U+FFFD.
     """
-    surfaces = pa.array([*model.surfaces, b""])
-
-    def join_pieces(rows: pa.Array) -> pa.Array:
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        listed = np.where((ids >= 0) & (ids < len(surfaces)), ids, len(surfaces) - 1)
-        data, offsets = flat_bytes(surfaces.take(listed))
-        lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
-        texts = binary_array(data, offsets[offsets_of(lengths)])
-        unprefixed = pc.binary_replace_slice(texts, 0, 1, "")
-        texts = pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
-        return pc.if_else(rows.is_valid(), texts, None)
-
-    return F.make_valid_utf8(in_slices(join_pieces, "binary", 1 << 19)(token_ids).cast("string"))
+    join = in_slices(partial(_join_pieces, surfaces=pa.array(model.surfaces)), "binary", 1 << 19)
+    return F.make_valid_utf8(join(token_ids).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -206,12 +202,21 @@ def _compress(kept: pa.Array, words: pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(block: pa.Table, speller: _Speller, cached_ids: Broadcast) -> pa.Table:
+def _unpack(block: pa.Table, speller: _Speller, cached_ids: Broadcast) -> tuple[pa.Array, pa.Array]:
     """Replace the word numbers of a block's documents with the ids of those words."""
     block = block.sort_by("slot")
     packed = pq.ParquetFile(pa.BufferReader(block["documents"][0].as_buffer()))
     kept, words = (column.combine_chunks() for column in packed.read(use_threads=False).columns)
     own_ids = speller.ids(*block.combine_chunks().to_batches())[1:].cast(cached_ids.value.type)
     pieces = pa.concat_arrays([cached_ids.value, own_ids]).take(words.values)
-    token_ids = list_array(pieces.offsets.take(words.offsets), pieces.values, words.is_null())
-    return pa.table({"kept": kept, "token_ids": token_ids})
+    return kept, list_array(pieces.offsets.take(words.offsets), pieces.values, words.is_null())
+
+
+def _join_pieces(rows: pa.Array, surfaces: pa.Array) -> pa.Array:
+    ids = rows.flatten().fill_null(-1).to_numpy()
+    listed = pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))
+    data, offsets = flat_bytes(surfaces.take(listed))
+    texts = binary_array(data, offsets[offsets_of(rows.value_lengths().fill_null(0))])
+    unprefixed = pc.binary_replace_slice(texts, 0, 1, "")
+    texts = pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
+    return pc.if_else(rows.is_valid(), texts, None)
