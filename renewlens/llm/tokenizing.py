@@ -10,6 +10,7 @@ which are segmented where it arrives.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from renewlens.llm.arrays import binary_array, bounded_slices, flat_bytes, list_array, offsets_of
-from renewlens.llm.frames import in_slices
+from renewlens.llm.frames import in_slices, stored
 from renewlens.llm.lattice import Lattice
 from renewlens.llm.piece_model import PieceModel
 
 _BLOCK_BYTES = 2 << 20
 # Words that occur only once in this much text are not counted as frequent.
 _COUNTING_BYTES = 8 << 20
+_LONGEST_CACHED_WORD = 64
 # The slot of the row that carries a block's documents; its words have the slots from 0.
 _DOCUMENTS = -1
 
@@ -143,7 +145,7 @@ class _Speller:
 
 
 def _frequent_words(texts: DataFrame, splitter: _Splitter, limit: int) -> DataFrame:
-    """Up to `limit` of the words that repeat within a stretch of text, with how often they do."""
+    """Up to `limit` short words that repeat within stretches of text, with how often they do."""
 
     def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,8 +154,14 @@ def _frequent_words(texts: DataFrame, splitter: _Splitter, limit: int) -> DataFr
                 yield pa.record_batch({"word": words, "n": counts}).filter(pc.greater(counts, 1))
 
     counts = texts.mapInArrow(count_repeats, "word binary, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return _spread(totals.orderBy(F.desc("n"), "word").limit(limit), "word")
+    short = counts.where(F.length("word") <= _LONGEST_CACHED_WORD)
+    totals = stored(short.groupBy("word").agg(F.sum("n").alias("n")))
+    # A sort with so high a limit would send nearly every word to one task; a histogram does not.
+    level = F.floor(8 * F.log2("n"))
+    levels = sorted(totals.groupBy(level).count().collect(), reverse=True)
+    reached = accumulate(words for _, words in levels)
+    fitting = [value for (value, _), words in zip(levels, reached) if words <= limit]
+    return _spread(totals.where(level.isin(fitting)), "word")
 
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
