@@ -1,32 +1,30 @@
-"""A naive Bayes classifier that gives each document a posterior over domains.
+"""A logistic-regression classifier that gives each document a posterior over domains.
 
-Fitting and scoring use DataFrame operations only.
+It is fitted to a bounded sample of labelled documents. Scoring uses DataFrame operations only.
 """
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewlens.llm.frames import stored, text_hash
+from renewlens.llm.frames import literal_array, stored, text_hash
 
 MAX_DOMAINS = 64
 
-# With few examples, many features reach a smaller chi-square than this by luck.
-_BEYOND_CHANCE = 15
-
-# The feature that every document has, whose weights are the priors. No token holds a space.
+# The feature that every document has, whose weights are the intercepts. No token holds a space.
 _ALWAYS = "any document"
 _TOKEN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
+_FITTING_STEPS = 200
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """`weights` holds, for a bounded number of features, the log-likelihood of each domain."""
+    """`weights` maps each of a bounded number of features to a weight for each domain."""
 
     domains: tuple[str, ...]
-    weights: DataFrame
+    weights: dict[str, list[float]]
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `text_hash`, `tokens` and `posterior`, in the order of `domains`, for each row.
@@ -34,7 +32,7 @@ class DomainClassifier:
         Tokens are runs of letters and digits, and runs of other marks. A null text counts as empty.
         """
         features = _features(docs, "doc_id", text_hash())
-        scored = features.join(F.broadcast(self.weights), "feature")
+        scored = features.join(F.broadcast(self._table(docs.sparkSession)), "feature")
         totals = (F.sum(F.col("weights")[number]) for number in range(len(self.domains)))
         documents = scored.groupBy("doc_id", "text_hash", "tokens").agg(
             F.array(*totals).cast("array<double>").alias("totals"),
@@ -46,54 +44,82 @@ class DomainClassifier:
         each_row = F.explode(F.array_repeat(posterior, F.col("rows").cast("int")))
         return documents.select("doc_id", "text_hash", "tokens", each_row.alias("posterior"))
 
+    def _table(self, spark: SparkSession) -> DataFrame:
+        rows = [{"feature": name, "weights": values} for name, values in self.weights.items()]
+        entries = literal_array(rows, "struct<feature string, weights array<double>>")
+        return spark.range(1, numPartitions=1).select(F.inline(entries))
+
 
 def fit_domains(
     docs: DataFrame,
     labels: DataFrame,
     *,
     max_examples: int = 10_000,
-    max_features: int = 2_000,
-    min_effect: float = 0.02,
+    max_features: int = 256,
+    ridge: float = 0.3,
 ) -> DomainClassifier:
     """Learn from the documents to which `labels`, rows of `doc_id` and `domain`, gives a domain.
 
     At most `max_examples` labels are used, chosen by hash. A document's features are its distinct
-    lower-cased tokens, its length class and how repetitive it is. Many weak features would outvote
-    the strong ones, so a feature needs a chi-square of `min_effect` per example, and a place among
-    the best `max_features`. Without any example there are no domains.
+    lower-cased tokens, its length class and how repetitive it is. The `max_features` that tell the
+    domains apart best, by chi-square, are kept. Without any example there are no domains.
     """
     labelled = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    counts = stored(_features(examples, "domain").groupBy("feature", "domain").count())
-    is_prior = F.col("feature") == _ALWAYS
-    sizes = dict(sorted(counts.where(is_prior).select("domain", "count").take(MAX_DOMAINS + 1)))
+    # Thinning first keeps the many partitions of a large table from each offering a full sample.
+    thinned = labelled.where(F.xxhash64("doc_id") % max(labelled.count() // max_examples, 1) == 0)
+    sample = thinned.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    present = stored(_features(texts, "doc_id", "domain").drop("tokens"))
+    one_each = present.where(F.col("feature") == _ALWAYS)
+    sizes = dict(sorted(one_each.groupBy("domain").count().collect()))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"There are more than {MAX_DOMAINS} domains.")
     if not sizes:
-        nothing = F.lit(_ALWAYS).alias("feature"), F.array().cast("array<double>").alias("weights")
-        return DomainClassifier((), docs.sparkSession.range(1).select(*nothing))
-
-    total = sum(sizes.values())
-    seen = [F.sum(F.when(F.col("domain") == name, F.col("count")).otherwise(0)) for name in sizes]
-    overall = (F.sum("count") + 1) / (total + 2)
-    chi_square = sum(
-        (count - size * overall) ** 2 / (size * overall * (1 - overall))
-        for count, size in zip(seen, sizes.values())
+        return DomainClassifier((), {_ALWAYS: []})
+
+    features = [_ALWAYS, *_most_telling(present, sizes, max_features)]
+    listed = literal_array(features, "string")
+    chosen = present.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed))
+    examples = (
+        present.join(F.broadcast(chosen.toDF("column", "feature")), "feature")
+        .groupBy("doc_id", "domain")
+        .agg(F.collect_set("column"))
+        .collect()
+    )
+    has_feature = np.zeros((len(examples), len(features)))
+    in_domain = np.zeros((len(examples), len(sizes)))
+    for row, (_, domain, columns) in enumerate(sorted(examples)):
+        has_feature[row, columns] = in_domain[row, list(sizes).index(domain)] = 1
+    weights = _logistic_regression(has_feature, in_domain, ridge)
+    return DomainClassifier(tuple(sizes), dict(zip(features, weights.tolist())))
+
+
+def _most_telling(present: DataFrame, sizes: dict[str, int], limit: int) -> list[str]:
+    overall = (F.count("*") + 1) / (sum(sizes.values()) + 2)
+    deviation = sum(
+        (F.count_if(F.col("domain") == domain) - size * overall) ** 2 / size
+        for domain, size in sizes.items()
     )
-    # Smoothing towards the overall rate keeps a rare feature from favouring the small domains.
-    weights = [
-        F.when(is_prior, math.log(size / total)).otherwise(F.log((count + overall) / (size + 1)))
-        for count, size in zip(seen, sizes.values())
-    ]
-    chosen = (
-        counts.groupBy("feature")
-        .agg(chi_square.alias("chi_square"), F.array(*weights).alias("weights"))
-        .where(is_prior | (F.col("chi_square") >= max(min_effect * total, _BEYOND_CHANCE)))
-        .orderBy(is_prior.desc(), F.desc("chi_square"), "feature")
-        .limit(max_features + 1)
+    ranked = (
+        present.where(F.col("feature") != _ALWAYS)
+        .groupBy("feature")
+        .agg((deviation / (overall * (1 - overall))).alias("chi_square"))
+        .orderBy(F.desc("chi_square"), "feature")
     )
-    return DomainClassifier(tuple(sizes), stored(chosen.drop("chi_square")))
+    return [row.feature for row in ranked.take(limit)]
+
+
+def _logistic_regression(features: np.ndarray, outcomes: np.ndarray, ridge: float) -> np.ndarray:
+    """Accelerated ascent under Böhning's bound on the curvature, which needs no step size."""
+    scaling = np.linalg.inv(features.T @ features / 2 + ridge * np.eye(features.shape[1]))
+    weights = ahead = np.zeros((features.shape[1], outcomes.shape[1]))
+    for step in range(_FITTING_STEPS):
+        scores = features @ ahead
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        gradient = features.T @ (outcomes - odds / odds.sum(axis=1, keepdims=True)) - ridge * ahead
+        previous, weights = weights, ahead + scaling @ gradient
+        ahead = weights + step / (step + 3) * (weights - previous)
+    return weights
 
 
 def _features(docs: DataFrame, *kept: Column | str) -> DataFrame:

@@ -23,7 +23,13 @@ from renewlens.llm.frames import literal_array, stored, with_document
 log = logging.getLogger(__name__)
 
 # Each pass tries all of these. The first never overshoots; the others help once many rates clip.
-_STEP_SIZES = (1, 2, 4, 16)
+_STEP_SIZES = (1, 2, 8)
+# How much the clipped rows still count in a step that is scaled for the free ones.
+_DAMPINGS = (1e-2, 1e-4)
+
+# A pass that takes less than this share off the squared residual is the last.
+_LEAST_PROGRESS = 0.02
+_NOTABLE_MISS = 0.01
 
 
 def mix(
@@ -81,7 +87,7 @@ def fit_rates(
     """The rate of each row of `tokens` and `posterior`, as an expression.
 
     Descent ends when no total is further from its target than `tolerance` times the budget. For
-    targets out of reach it ends, with a warning, when the totals stop moving.
+    targets out of reach it ends when the residual stops shrinking, and warns of a miss above 1%.
     """
     domains = range(len(shares))
     tokens, posterior = F.col("tokens"), F.col("posterior")
@@ -98,25 +104,37 @@ def fit_rates(
     whitening = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
 
     def moved(rate: Column, step: Column) -> Column:
-        free = rate + sum(posterior[domain] * step[domain] for domain in domains)
-        return F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), free))
+        shifted = rate + sum(posterior[domain] * step[domain] for domain in domains)
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), shifted))
 
     def rate_after(steps: list[list[float]]) -> Column:
         return F.aggregate(literal_array(steps, "array<double>"), F.lit(start), moved)
 
-    steps, totals = [], start * available
-    while len(steps) < max_steps and abs(targets - totals).max() > tolerance * budget:
-        trials = np.outer(_STEP_SIZES, whitening @ (targets - totals)).tolist()
-        rates = [moved(F.col("rate"), literal_array(trial, "double")) for trial in trials]
-        expected = [tokens * rate * posterior[domain] for rate in rates for domain in domains]
-        reached = _sums(members.withColumn("rate", rate_after(steps)), expected)
-        reached = reached.reshape(len(trials), len(shares))
-        best = np.argmin([miss @ whitening @ miss for miss in reached - targets])
-        if abs(reached[best] - totals).max() < tolerance * budget / 10:
+    def loss(totals: np.ndarray) -> float:
+        return (targets - totals) @ whitening @ (targets - totals)
+
+    # A trial reports its totals, and the overlap among the rows that it leaves free to move.
+    tried = moved(F.col("rate"), F.col("step"))
+    is_free = ((tried > 0) & (tried < max_rate)).cast("int")
+    outcome = F.array(*(F.sum(tokens * tried * posterior[domain]) for domain in domains))
+    free_overlap = F.array(*(F.sum(is_free * product) for product in products))
+
+    steps, totals, free, progress = [], start * available, overlap, 1.0
+    while len(steps) < max_steps and progress >= _LEAST_PROGRESS:
+        if abs(residual := targets - totals).max() <= tolerance * budget:
             break
+        # Clipped rates can't follow a step, so it is also tried as scaled for the others alone.
+        scalings = [size * whitening for size in _STEP_SIZES]
+        scalings += [np.linalg.pinv(free + share * overlap, hermitian=True) for share in _DAMPINGS]
+        trials = [(scaling @ residual).tolist() for scaling in scalings]
+        each_trial = F.posexplode(literal_array(trials, "array<double>")).alias("trial", "step")
+        rated = members.withColumn("rate", rate_after(steps)).select("*", each_trial)
+        results = sorted(rated.groupBy("trial").agg(outcome, free_overlap).collect())
+        best, reached, free = min(results, key=lambda result: loss(result[1]))
         steps.append(trials[best])
-        totals = reached[best]
-    if abs(targets - totals).max() > tolerance * budget:
+        progress = 1 - loss(reached) / loss(totals) if loss(totals) else 0.0
+        totals, free = np.array(reached), np.reshape(free, overlap.shape)
+    if abs(targets - totals).max() > _NOTABLE_MISS * budget:
         log.warning("The domains reach %s tokens, not %s.", totals.round(), targets.round())
     return rate_after(steps)
 

@@ -48,7 +48,7 @@ def test_mixing_and_resampling_documents(spark):
     rows = [(i, f"{prose(source, 20)} {domain}") for i, domain in enumerate(domains)] + ODD_ROWS
     labels = [*list(enumerate(domains))[::2], (None, "news"), (1, None)]
     docs = documents(spark, rows)
-    classifier = fit_domains(docs, frame(spark, LABELS, labels), min_effect=0.2)
+    classifier = fit_domains(docs, frame(spark, LABELS, labels))
     mixture = mix(docs, classifier, {"news": 1, "code": 1, "unseen": 5})
     mixed = mixture.collect()
 
