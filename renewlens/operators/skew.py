@@ -46,7 +46,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     so an error in it costs time and never changes a result.
     """
     spark = rows.sparkSession
-    fewest = max(hot_key_rows(spark), _input_bytes(rows) / _WIDE_ROW_BYTES / _partitions(spark))
+    fewest = _fewest_hot_rows(rows)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / fewest)
     fingerprint = F.xxhash64(*keys)
     probes = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
@@ -64,15 +64,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def materialize_with_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, Column | None]:
-    """`materialize` and `find_hot_keys` in one job, by a sketch of the rows being written."""
+    """`materialize` and `find_hot_keys` in one job, for distinct rows.
+
+    A sketch watches a sample of the rows as they are written.
+    """
     spark, fingerprint, seen = rows.sparkSession, F.xxhash64(key), Observation()
-    most = min(_partitions(spark), MAX_HOT_KEYS)
+    fewest = _fewest_hot_rows(rows)
+    stride = max(int(fewest / _PROBES_PER_HOT_KEY), 1)
+    probe = F.when(F.hash(*rows.columns) % stride == 0, fingerprint)
+    # One place is for null, which stands for the rows that are not probed.
+    places = min(_partitions(spark), MAX_HOT_KEYS) + 1
     largest = F.call_function(
-        "approx_top_k", fingerprint, F.lit(most), F.lit(_COUNTERS_PER_PARTITION * most)
+        "approx_top_k", probe, F.lit(places), F.lit(_COUNTERS_PER_PARTITION * places)
     )
     stored = materialize(rows.observe(seen, largest.alias("largest"), F.count("*").alias("rows")))
-    fewest = max(hot_key_rows(spark), seen.get["rows"] / _partitions(spark))
-    hot = [item for item, size in seen.get["largest"] if size >= fewest]
+    fewest = max(fewest, seen.get["rows"] / _partitions(spark))
+    hot = [item for item, n in seen.get["largest"] if item is not None and n * stride >= fewest]
     return stored, fingerprint.isin(hot) if hot else None
 
 
@@ -110,6 +117,12 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fewest_hot_rows(rows: DataFrame) -> float:
+    """A key with fewer rows is no larger than the tasks that the input needs anyway."""
+    spark = rows.sparkSession
+    return max(hot_key_rows(spark), _input_bytes(rows) / _WIDE_ROW_BYTES / _partitions(spark))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the largest stored table that the rows are drawn from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

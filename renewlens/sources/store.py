@@ -3,9 +3,10 @@
 A job writes its tables to a new release folder, checks them, and only then creates a marker:
 
     <root>/00000007-3fa91c2e/clean_live.parquet/          the whole table
-    <root>/00000008-b07d55aa/clean_live_since_8.parquet/  rows upserted from release 8 on
+    <root>/00000008-b07d55aa/clean_live_upserts.parquet/  rows that replace or add to it
+    <root>/00000023-5c0e19f4/clean_live_since_8.parquet/  the upserts of releases 8 to 23, merged
     <root>/_published/00000007-3fa91c2e
-    <root>/_published/00000008-b07d55aa
+    <root>/_published/...
 
 Readers see marked releases only. A job that stops leaves nothing visible, the tables of a release
 appear together, and no file is overwritten or deleted under a running query. A store takes one
@@ -41,7 +42,7 @@ MERGE_RATIO = 4
 MAX_LISTED_KEYS = 1_000
 
 _RELEASE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
-_LAYER_NAME = re.compile(r"(.+?)(?:_since_(\d+))?\.parquet")
+_LAYER_NAME = re.compile(r"(.+?)(?:(_upserts)|_since_(\d+))?\.parquet")
 
 
 class _Layer(NamedTuple):
@@ -51,7 +52,8 @@ class _Layer(NamedTuple):
     since: int
 
     def table(self, of: Table) -> Table:
-        return replace(of, name=f"{of.name}_since_{self.since}") if self.since else of
+        suffix = "_upserts" if self.since == _number(self.folder) else f"_since_{self.since}"
+        return replace(of, name=of.name + suffix, bucketed=False) if self.since else of
 
 
 class Snapshot:
@@ -159,7 +161,7 @@ class Release(Snapshot):
         return stored
 
     def _write_upserts(self, table: Table, since: int, rows: DataFrame) -> DataFrame:
-        return self.write(replace(_Layer(self.folder, since).table(table), bucketed=False), rows)
+        return self.write(_Layer(self.folder, since).table(table), rows)
 
     def _merge(self, table: Table, layers: Sequence[_Layer]) -> None:
         parts = {layer.folder: self._rows(table, layer).select() for layer in layers}
@@ -243,7 +245,7 @@ class Store:
 def _contents(spark: SparkSession, release: str) -> list[tuple[str, int]]:
     """The table and the `since` of each layer in a release's folder."""
     matches = filter(None, map(_LAYER_NAME.fullmatch, files.list_names(spark, release)))
-    return [(match[1], int(match[2] or 0)) for match in matches]
+    return [(match[1], _number(release) if match[2] else int(match[3] or 0)) for match in matches]
 
 
 def _number(release: str) -> int:
