@@ -45,10 +45,12 @@ def mix(
 
     `weights` are relative, and a domain that they leave out has weight 0. One that the classifier
     does not know is ignored; if none is left, all rates are equal. The `budget` of tokens defaults
-    to the size of the corpus, or to less if `max_rate` repeats cannot fill some domain's share.
+    to the size of the corpus, as far as that uses the main domain from once to `max_rate` times.
+    So a scarce minor domain falls short, and does not shrink the whole mixture.
 
     `copies` is the rate rounded up or down by a hash of the document and `seed`. Repeated rows each
-    count. A null or empty text has no tokens, so it gets a rate but affects no other.
+    count. A null or empty text has no tokens, so it gets a rate but affects no other. An empty
+    table gives no rows.
     """
     if max_rate <= 0 or min(weights.values(), default=0) < 0:
         raise ValueError("max_rate must be positive, and no weight negative.")
@@ -99,7 +101,8 @@ def fit_rates(
         return F.lit(min(1.0, float(max_rate)))
     shares = shares * wanted / shares[wanted].sum()
     if budget is None:
-        budget = min(available.sum(), *(max_rate * available[wanted] / shares[wanted]))
+        main_domain_once = available[shares == shares.max()].min() / shares.max()
+        budget = min(max(available.sum(), main_domain_once), max_rate * main_domain_once)
     targets, start = budget * shares, float(min(budget / available.sum(), max_rate))
     whitening = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
 

@@ -42,6 +42,11 @@ def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog):
     assert totals == pytest.approx([20, 20])
 
 
+def test_a_scarce_minor_domain_costs_the_main_one_nothing(spark):
+    rates, _ = fitted(spark, [(990, [1.0, 0.0]), (10, [0.0, 1.0])], [9, 1], max_rate=1)
+    assert rates == pytest.approx([1, 1])
+
+
 def test_mixing_and_resampling_documents(spark):
     source = random.Random(7)
     domains = ["news"] * 240 + ["code"] * 60
