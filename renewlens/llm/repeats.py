@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, block_rows: int = 1024
     is_copied = (F.col("copies") > 1) & (F.col("size") >= length)
     whole = F.array(_span(F.lit(0), F.col("size")))
     evident = F.when(is_copied, whole).otherwise(F.col("periodic"))
-    found = _sorted_out(_with_bytes(distinct, texts, block_rows), length, block_rows)
+    found = _sorted_out(_with_bytes(distinct, texts, length, block_rows), length, block_rows)
     spans = reduce(DataFrame.unionByName, found, distinct.select("text_id", F.inline(evident)))
     by_text = spans.groupBy("text_id").agg(
         F.collect_list(_span(F.col("start"), F.col("stop"))).alias("spans")
@@ -85,20 +85,29 @@ def _sharing_keys(stretches: DataFrame, block_rows: int) -> DataFrame:
     return stretches.join(stored(parts), "key")
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
+def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int, block_rows: int) -> DataFrame:
     """The stretches that may hold a repeat, each with its `bytes`."""
     sharing = _sharing_keys(distinct.select("text_id", F.inline("stretches")), block_rows)
     stretch = F.struct("key", "parts", "start", "windows", "offset")
     wanted = sharing.groupBy("text_id").agg(F.collect_list(stretch).alias("stretches"))
     wanted = stored(wanted.join(distinct.select("text_id", "digest"), "text_id"))
     one_each = keep_best(texts.select("digest", "text"), ["digest"], [F.length("text")])
-    return one_each.join(wanted, "digest").select("text_id", "text", F.inline("stretches"))
+
+    def cut_from(text: Column) -> Column:
+        def add_bytes(own: Column) -> Column:
+            size = own["windows"] + length - 1
+            return own.withField("bytes", F.substring(text, own["start"] + 1, size))
+
+        return F.transform("stretches", add_bytes)
+
+    # As a lambda's argument the text is read once, where a column would be copied for each stretch.
+    with_bytes = F.transform(F.array("text"), cut_from)[0]
+    return one_each.join(wanted, "digest").select("text_id", F.inline(with_bytes))
 
 
 def _sorted_out(stretches: DataFrame, length: int, block_rows: int) -> Iterator[DataFrame]:
     """The repeated spans that each pass finds."""
-    own_bytes = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1)
-    stretches, grid = stretches.withColumn("bytes", own_bytes).drop("text"), length
+    grid = length
     # A row is either a span, with a `stop`, or a stretch for the next pass, with `bytes`.
     outcome = StructType.fromDDL(f"text_id long, stop int, {STRETCH}, bytes binary")
     block = F.xxhash64("key", F.pmod(F.xxhash64("text_id", "start"), "parts"))

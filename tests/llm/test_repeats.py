@@ -58,6 +58,15 @@ def test_dense_repeats_in_a_tiny_alphabet(spark, length):
     assert_exact(spark, [*rows, (60, "z")], length, block_rows=256)
 
 
+def test_texts_of_several_megabytes(spark):
+    passage = random.Random(15).randbytes(2_000_000).hex()
+    docs = documents(spark, [(1, f"<{passage}>"), (2, f"[[{passage}]]")])
+    assert sorted(tuples(remove_repeats(docs))) == [
+        (1, 4_000_002, [(1, 4_000_001)], b"<>"),
+        (2, 4_000_004, [(2, 4_000_002)], b"[[]]"),
+    ]
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 200)
 
