@@ -125,10 +125,15 @@ class Snapshot:
         """What the table is made of, newest first and the whole table last."""
         layers = []
         for folder in reversed(self._folders):
-            if not layers or _number(folder) < layers[-1].since:
-                held = _contents(self.spark, folder)
-                if found := [since for name, since in held if name == table.name]:
-                    layers.append(_Layer(folder, min(found)))
+            covered_from = layers[-1].since if layers else self.number + 1
+            if _number(folder) > covered_from:
+                continue
+            found = [since for name, since in _contents(self.spark, folder) if name == table.name]
+            since = min(set(found) - {None}, default=0)
+            if since and _number(folder) < covered_from:
+                layers.append(_Layer(folder, since))
+            if None in found:
+                layers.append(_Layer(folder, 0))
         return layers
 
 
@@ -164,9 +169,9 @@ class Release(Snapshot):
         return self.write(_Layer(self.folder, since).table(table), rows)
 
     def _merge(self, table: Table, layers: Sequence[_Layer]) -> None:
-        parts = {layer.folder: self._rows(table, layer).select() for layer in layers}
-        sizes = dict(stack(parts, "folder").groupBy("folder").count().collect())
-        rows = [sizes.get(layer.folder, 0) for layer in layers]
+        parts = {layer.since: self._rows(table, layer).select() for layer in layers}
+        sizes = dict(stack(parts, "since").groupBy("since").count().collect())
+        rows = [sizes.get(layer.since, 0) for layer in layers]
         taken = max(2, MAX_UPSERTS // 2)
         while taken < len(layers) and rows[taken] <= MERGE_RATIO * sum(rows[:taken]):
             taken += 1
@@ -174,6 +179,8 @@ class Release(Snapshot):
             self._write_upserts(table, since, self._newest_rows(table, layers[:taken]))
         else:
             self.write(table, self.read(table))
+            # This says that the whole table already includes the upserts of its own release.
+            files.create_marker(self.spark, f"{self.folder}/{table.name}_since_0.parquet")
 
 
 class Store:
@@ -222,15 +229,12 @@ class Store:
         The library deletes no table; remove these once no query on an older snapshot is running.
         """
         published = self._published()
-        needed, covered_from = set(), {}
-        for release in reversed(published):
-            for table, since in sorted(_contents(self.spark, f"{self.root}/{release}")):
-                if table not in covered_from or _number(release) < covered_from[table]:
-                    covered_from[table] = since
-                    needed.add(release)
+        current = Snapshot(self.spark, folders := self._paths(published))
+        tables = {Table(name) for folder in folders for name, _ in _contents(self.spark, folder)}
+        needed = {layer.folder for table in tables for layer in current._layers(table)}
         newest = _last_number(published)
         finished = (name for name in self._releases_in(self.root) if _number(name) <= newest)
-        return self._paths([name for name in finished if name not in needed])
+        return [folder for folder in self._paths(list(finished)) if folder not in needed]
 
     def _published(self) -> list[str]:
         return self._releases_in(f"{self.root}/_published") if self._known is None else self._known
@@ -242,10 +246,11 @@ class Store:
         return [f"{self.root}/{name}" for name in names]
 
 
-def _contents(spark: SparkSession, release: str) -> list[tuple[str, int]]:
-    """The table and the `since` of each layer in a release's folder."""
-    matches = filter(None, map(_LAYER_NAME.fullmatch, files.list_names(spark, release)))
-    return [(match[1], _number(release) if match[2] else int(match[3] or 0)) for match in matches]
+def _contents(spark: SparkSession, release: str) -> Iterator[tuple[str, int | None]]:
+    """Each table in a release's folder, with where its upserts start; None if it is whole."""
+    for match in filter(None, map(_LAYER_NAME.fullmatch, files.list_names(spark, release))):
+        table, own, since = match.groups()
+        yield table, _number(release) if own else int(since) if since else None
 
 
 def _number(release: str) -> int:

@@ -96,6 +96,13 @@ def test_small_upserts_are_merged_with_each_other_and_spare_the_table(spark, sto
     assert not any(Path(gone).name in file for gone in obsolete for file in current.inputFiles())
 
 
+def test_an_upsert_in_the_release_of_its_table_counts(spark, store):
+    with store.publish() as release:
+        release.write(SCORES, scores(spark, {"a": 0}))
+        release.upsert(SCORES, scores(spark, {"a": 1}))
+    assert tuples(store.read(SCORES)) == [("a", 1)]
+
+
 def test_large_upserts_are_folded_into_the_table(store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
     write(store, {"a": 0, "b": 0})

@@ -63,6 +63,8 @@ def crash_while_publishing(monkeypatch, start, after_marker: bool):
     create_marker = files.create_marker
 
     def crash(spark, path):
+        if "/_published/" not in path:
+            return create_marker(spark, path)
         if after_marker:
             create_marker(spark, path)
         raise ConnectionError("simulated crash")
