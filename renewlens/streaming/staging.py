@@ -38,6 +38,8 @@ def start_staging(
         staged = batches.snapshot()
         for table in STAGING_TABLES:
             source, target = table.path_in(staged.folder), table.path_in(output_dir)
+            if files.exists(spark, target) and staged.read(table).isEmpty():
+                continue
             for name in files.list_names(spark, source):
                 if name.endswith(".parquet"):
                     files.move(spark, f"{source}/{name}", f"{target}/{name}")
