@@ -72,10 +72,11 @@ def with_document(results: DataFrame, docs: DataFrame) -> DataFrame:
         for field in docs.schema
         if field.name != "text" and isinstance(field.dataType, NumericType | StringType)
     ]
-    keyed = docs.select(
-        F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("document")
-    )
-    wanted = results.withColumn("key", F.struct("doc_id", "text_hash"))
+    # Keys that differ even in nullability are cast for the join, which shuffles the texts again.
+    key_type = results.select("doc_id", "text_hash").schema.toNullable()
+    own_key = F.struct("doc_id", text_hash()).cast(key_type)
+    keyed = docs.select(own_key.alias("key"), F.struct("*").alias("document"))
+    wanted = results.withColumn("key", F.struct("doc_id", "text_hash").cast(key_type))
     # One hash, since planning takes time exponential in the number of sort keys from a struct.
     return keep_best(keyed, ["key"], [F.xxhash64("key", *metadata)]).join(wanted, "key").drop("key")
 

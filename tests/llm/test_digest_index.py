@@ -2,9 +2,9 @@ import hashlib
 from collections import Counter
 
 from renewlens.llm.digest_index import DigestIndex
-from renewlens.llm.frames import kept_documents
+from renewlens.llm.frames import kept_documents, stored, text_hash, with_document
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import bag, final_plan, frame
+from tests.support import NO_BROADCAST, bag, final_plan, frame, settings
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -44,3 +44,10 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     plan = final_plan(index.unseen(frame(spark, "digest binary", [(b"x",)])))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_fetching_documents_shuffles_each_side_once(spark):
+    docs = stored(documents(spark, ODD_ROWS))
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(with_document(stored(docs.select("doc_id", text_hash())), docs))
+    assert plan.count("Exchange hashpartitioning") == 2
