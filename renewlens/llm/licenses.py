@@ -26,6 +26,9 @@ MAX_TEMPLATE_WORDS = 200_000
 
 _WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
 
+# A line that ends a sentence, which "v." does not, or holds only marks such as those of a comment.
+_FINISHED_LINE = r"(^|([^a-z]|\S[a-z])[.!?])[[:punct:][:space:]]*$"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -34,16 +37,19 @@ def scan_licenses(
     *,
     threshold: float = 0.8,
     block_separator: str = "\n",
+    wrap_width: int = 0,
 ) -> DataFrame:
     """The licences that each row's whole text names or quotes. Both mappings give texts a label.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Returns:
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A block
+    is a line. A line of up to `wrap_width` characters that stops in mid-sentence is taken to be
+    wrapped, and its block goes on with the next line. Returns:
 
     - `doc_id` and `n_words`.
     - `n_base` places where a phrase's words stand in a row, the `first_word` and `last_word` at
       which one starts (from 0, or null), and their `base_labels`.
-    - `matches`: each `block` (from 0) and template `label` whose `containment`, the share of the
-      template's words in the block, is at least `threshold`.
+    - `matches`: each `block` (its first line, from 0) and template `label` whose `containment`, the
+      share of the template's words in the block, is at least `threshold`.
     - `labels`: the base labels and those of the matches, leaving out a match if another one
       explains all its words better, as that of version 3 does for version 2 of a licence.
     - `score`: 1 if there is a phrase, else the best containment of a match, else 0.
@@ -53,7 +59,7 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    reader = _Reader(templates, phrases, block_separator)
+    reader = _Reader(templates, phrases, block_separator, wrap_width)
     read = in_slices(reader.read_words, reader.SCHEMA)(F.make_valid_utf8("text"))
     rows = stored(
         docs.select("doc_id", read.alias("read")).select(
@@ -89,7 +95,9 @@ class _Reader:
         " blocks array<struct<block long, words array<int>>>"
     )
 
-    def __init__(self, templates: Mapping[str, str], phrases: Mapping[str, str], separator: str):
+    def __init__(
+        self, templates: Mapping[str, str], phrases: Mapping[str, str], separator: str, width: int
+    ):
         words, offsets = _words(pa.array([*templates, *phrases], pa.string()))
         if len(words) > MAX_TEMPLATE_WORDS or 0 in np.diff(offsets):
             raise ValueError(f"Each text needs a word, and all at most {MAX_TEMPLATE_WORDS}.")
@@ -98,20 +106,28 @@ class _Reader:
         labelled = list(zip(numbered, [*templates.values(), *phrases.values()]))
         self.templates, self.phrases = labelled[: len(templates)], labelled[len(templates) :]
         self.vocabulary = words.dictionary
-        self.separator = separator
+        self.separator, self.wrap_width = separator, width
 
     def read_words(self, texts: pa.Array) -> pa.Array:
-        blocks = pc.split_pattern(texts.fill_null(""), self.separator)
-        words, block_starts = _words(blocks.flatten())
+        by_text = pc.split_pattern(texts.fill_null(""), self.separator)
+        lines, first_lines = by_text.flatten(), by_text.offsets.to_numpy().astype(np.int64)
+        words, line_starts = _words(lines)
         numbers = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-        first_blocks = blocks.offsets.to_numpy().astype(np.int64)
-        text_starts = block_starts[first_blocks]
+        block_of_word = np.repeat(self._blocks(lines, first_lines), np.diff(line_starts))
+        text_starts = line_starts[first_lines]
         return struct_array(
             n_words=np.diff(text_starts),
             places=self._places(numbers, text_starts),
-            blocks=self._word_sets(numbers, block_starts, first_blocks),
+            blocks=self._word_sets(numbers, block_of_word, first_lines),
         )
 
+    def _blocks(self, lines: pa.Array, first_lines: np.ndarray) -> np.ndarray:
+        """For each line, the line at which its block starts."""
+        is_long = pc.greater(pc.utf8_length(lines), self.wrap_width)
+        is_first = np.append(True, pc.or_(is_long, pc.match_substring_regex(lines, _FINISHED_LINE)))
+        is_first[first_lines] = True
+        return np.maximum.accumulate(np.arange(len(lines)) * is_first[:-1])
+
     def _places(self, numbers: np.ndarray, text_starts: np.ndarray) -> pa.Array:
         found = [np.empty((2, 0), np.int64)]
         for phrase, (words, _) in enumerate(self.phrases):
@@ -127,17 +143,16 @@ class _Reader:
         return list_array(np.searchsorted(starts, text_starts), places)
 
     def _word_sets(
-        self, numbers: np.ndarray, block_starts: np.ndarray, first_blocks: np.ndarray
+        self, numbers: np.ndarray, block_of_word: np.ndarray, first_lines: np.ndarray
     ) -> pa.Array:
-        block_of_word = np.repeat(np.arange(len(block_starts) - 1), np.diff(block_starts))
         pairs = np.sort((block_of_word << 32 | numbers)[numbers >= 0])
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         blocks, starts = np.unique(pairs >> 32, return_index=True)
         sets = struct_array(
-            block=blocks - first_blocks[np.searchsorted(first_blocks, blocks, "right") - 1],
+            block=blocks - first_lines[np.searchsorted(first_lines, blocks, "right") - 1],
             words=list_array(np.append(starts, len(pairs)), pairs.astype(np.int32)),
         )
-        return list_array(np.searchsorted(blocks, first_blocks), sets)
+        return list_array(np.searchsorted(blocks, first_lines), sets)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

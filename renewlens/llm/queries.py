@@ -93,8 +93,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names or quotes."""
-    return scan_licenses(read_table(spark, data_dir, DOCUMENTS)).drop("matches")
+    """The licences that each document names or quotes, on one line or wrapped over several."""
+    return scan_licenses(read_table(spark, data_dir, DOCUMENTS), wrap_width=120).drop("matches")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:

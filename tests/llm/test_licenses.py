@@ -1,10 +1,11 @@
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
 
-from renewlens.llm.license_notices import PHRASES
+from renewlens.llm.license_notices import PHRASES, TEMPLATES
 from renewlens.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import bag, tuples
@@ -77,5 +78,37 @@ def test_a_notice_takes_the_label_that_explains_it_best(spark):
     ]
 
 
+def test_every_notice_is_found_however_it_is_wrapped(spark):
+    cases = [
+        (label, "\r\n".join(textwrap.wrap(notice, width, break_long_words=False)), mark)
+        for notice, label in TEMPLATES.items()
+        for width, mark in [(24, ""), (40, "# "), (72, " * ")]
+    ]
+    rows = [
+        (doc_id, f"Intro\n{mark}\n{textwrap.indent(wrapped, mark)}\n{mark}\nimport os")
+        for doc_id, (_, wrapped, mark) in enumerate(cases)
+    ]
+    scanned = scan_licenses(documents(spark, rows), phrases={}, wrap_width=80)
+    found = scanned.selectExpr("doc_id", "labels", "score", "array_max(matches.block)")
+    assert bag(found) == Counter((doc_id, case[0], 1.0, 2) for doc_id, case in enumerate(cases))
+
+
+def test_a_wrapped_block_ends_with_its_sentence_paragraph_or_document(spark):
+    rows = [
+        (1, "all\nrights\nreserved"),
+        (2, 'That is "all."\nRights reserved'),
+        (3, "all\n//\nrights reserved"),
+        (4, f"{'long ' * 20}all\nrights reserved"),
+        (5, "all rights"),
+        (6, "reserved"),
+        *ODD_ROWS,
+    ]
+    docs = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    found = scan_licenses(docs, wrap_width=80).select("doc_id", "n_words", "labels")
+    assert bag(found) == Counter(
+        (doc_id, len(words(text)), "all-rights-reserved" * (doc_id == 1)) for doc_id, text in rows
+    )
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
