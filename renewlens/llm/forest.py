@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.llm.arrays import flat_bytes, whole_groups
-from renewlens.llm.frames import stored
+from renewlens.llm.frames import stored, stored_step
 from renewlens.llm.shingles import SIGNATURE_TYPE
 
 # The chance that a pair at the threshold is dismissed because its signatures agree too little.
@@ -45,6 +45,7 @@ class Forest:
         """The length of a signature."""
         return self.trees * self.min_depth
 
+    @stored_step
     def regions(self, nodes: DataFrame) -> DataFrame:
         """For each `node` and `tree` in which it has company, its `region` and their `members`."""
         width = self.min_depth * SIGNATURE_TYPE.itemsize

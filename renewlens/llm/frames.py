@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -11,10 +13,13 @@ from pyspark.sql.types import NumericType, StringType
 
 from renewlens.llm.arrays import SLICE_BYTES, bounded_slices
 from renewlens.operators.dedup import keep_best
-from renewlens.session import materialize
+from renewlens.session import discard, materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The tables stored so far by the innermost step that runs under `stored_step`.
+_step_tables: ContextVar[list[DataFrame]] = ContextVar("step_tables")
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """`materialize`, after which Spark frees the step's shuffle files.
@@ -25,9 +30,36 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        table = materialize(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+    _step_tables.get([]).append(table)
+    return table
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result, and then delete the other tables that it `stored`.
+
+    The result is all that recovery needs, so the shared folder does not grow with the number of
+    steps. A step that fails deletes its tables too. Its inputs are never touched.
+    """
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _step_tables.set(tables := [])
+        try:
+            result = step(*args, **kwargs)
+            if result not in tables:
+                result = stored(result)
+            tables.remove(result)
+        finally:
+            _step_tables.reset(outer)
+            for table in tables:
+                discard(table)
+        _step_tables.get([]).append(result)
+        return result
+
+    return run
 
 
 def in_slices(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from renewlens.llm.components import as_pairs, connected_components, merge_roots, with_root
 from renewlens.llm.forest import Forest
-from renewlens.llm.frames import stored, text_hash, with_document
+from renewlens.llm.frames import stored, stored_step, text_hash, with_document
 from renewlens.llm.prefix_filter import PrefixFilter, reaches
 from renewlens.llm.shingles import shingle_set, sketch
 from renewlens.operators.dedup import keep_best
@@ -42,9 +42,7 @@ def group_near_duplicates(
     nodes = stored(keep_best(rows.where(F.col("size") > 0), ["fingerprint"], by_id))
     roots = _link(docs, nodes, forest, shingle_words, Fraction(threshold).limit_denominator(10**6))
 
-    members = with_root(nodes.select("fingerprint", "node", "doc_id"), roots, "node", "root")
-    names = stored(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    named = members.join(names, "root").select("fingerprint", "component_id")
+    named = _name_components(nodes, roots)
     component_id = F.coalesce("component_id", "doc_id")
     return join_many_to_one(rows.drop("signature"), named, "fingerprint", "left").select(
         "doc_id",
@@ -55,11 +53,21 @@ def group_near_duplicates(
     )
 
 
+@stored_step
+def _name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `component_id` of each `fingerprint`. The members of a huge component are salted."""
+    members = with_root(nodes.select("fingerprint", "node", "doc_id"), roots, "node", "root")
+    members = stored(members.drop("node"))
+    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return join_many_to_one(members, names, "root").select("fingerprint", "component_id")
+
+
+@stored_step
 def _link(
     docs: DataFrame, nodes: DataFrame, forest: Forest, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
     """The `root` of each `node` that is linked, directly or not, with a lesser one."""
-    regions = stored(forest.regions(nodes))
+    regions = forest.regions(nodes)
     candidates = stored(forest.candidates(nodes, regions, float(threshold)))
     crowded = forest.crowded(regions)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from renewlens.llm.arrays import bounded_slices, whole_groups
-from renewlens.llm.frames import in_slices, stored
+from renewlens.llm.frames import in_slices, stored, stored_step
 from renewlens.llm.windows import (
     SPANS,
     STRETCH,
@@ -48,6 +48,16 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, block_rows: int = 1024
         raise ValueError("length must be positive, and block_rows at least 2.")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    marked = texts.join(_spans_by_digest(texts, length, block_rows), "digest", "left")
+    outcome = StructType.fromDDL(f"n_bytes long, spans {SPANS}, remaining binary")
+    return marked.select("doc_id", "text", "spans").mapInArrow(
+        _cut, StructType([docs.schema["doc_id"], *outcome])
+    )
+
+
+@stored_step
+def _spans_by_digest(texts: DataFrame, length: int, block_rows: int) -> DataFrame:
+    """The `spans` to cut from each `digest` that has any. They may overlap."""
     find = in_slices(
         partial(find_stretches, length=length),
         f"stretches array<struct<{STRETCH}>>, periodic {SPANS}",
@@ -68,10 +78,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, *, block_rows: int = 1024
     by_text = spans.groupBy("text_id").agg(
         F.collect_list(_span(F.col("start"), F.col("stop"))).alias("spans")
     )
-    by_digest = by_text.join(distinct.select("text_id", "digest"), "text_id")
-    marked = texts.join(stored(by_digest), "digest", "left").select("doc_id", "text", "spans")
-    outcome = StructType.fromDDL(f"n_bytes long, spans {SPANS}, remaining binary")
-    return marked.mapInArrow(_cut, StructType([docs.schema["doc_id"], *outcome]))
+    return by_text.join(distinct.select("text_id", "digest"), "text_id").drop("text_id")
 
 
 def _span(start: Column, stop: Column) -> Column:
