@@ -12,12 +12,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from renewlens.llm.digest_index import DigestIndex
-from renewlens.llm.frames import kept_documents, stored
+from renewlens.llm.frames import kept_documents, stored_step
 from renewlens.llm.language import fit_profiles, keep_recognized
 from renewlens.llm.mixing import mix, resample
 from renewlens.llm.near_duplicates import group_near_duplicates
 from renewlens.llm.queries import DOCUMENTS, DOMAIN_WEIGHTS, encode_and_verify, label_classifier
-from renewlens.session import build_session, new_workspace
+from renewlens.session import build_session, discard, new_workspace
 from renewlens.sources.tables import read_table
 
 
@@ -56,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    A stage's tables are deleted once the next has stored its own, so two stages' worth suffice.
+    """
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        given, docs = docs, stored_step(stage)(spark, docs, sf_dir)
+        discard(given)
     return docs
 
 
