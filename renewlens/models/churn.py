@@ -7,10 +7,10 @@ the outcome away, and the customer key serves only to hold out a test set.
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewlens import rules
@@ -21,7 +21,7 @@ from renewlens.operators.aggregates import summarize
 from renewlens.operators.ordering import with_position
 from renewlens.reports.segments import COMPANY_ATTRIBUTES
 from renewlens.reports.tally import has_outcome
-from renewlens.session import materialize
+from renewlens.session import materialize, new_workspace
 
 _MISSING = "(missing)"
 
@@ -124,10 +124,24 @@ def _fit_and_score(
         weightCol="weight", regParam=ridge / decided, standardization=False, tol=1e-4
     )
     model = Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(cells)
+    model.stages[-1] = _without_summary(cells.sparkSession, model.stages[-1])
     probability = vector_to_array("probability")[1]
     return model.transform(examples).withColumn("loss_probability", probability)
 
 
+def _without_summary(
+    spark: SparkSession, fitted: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model without its training summary, which saving leaves out.
+
+    Scoring sends the model to the executors. The summary holds the session, and that can't be
+    serialised once any of its jobs has used an `Observation`, as the cleaning job does.
+    """
+    path = new_workspace(spark)
+    fitted.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def _vocabularies(cells: DataFrame, levels: Sequence[str], fewest: float) -> dict[str, list[str]]:
     """Each category's missing value, and its values that at least `fewest` customers have."""
     counts = summarize(

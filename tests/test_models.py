@@ -123,6 +123,22 @@ def test_churn_model_with_a_single_outcome_predicts_the_smoothed_rate(spark):
     assert tuples(scores.select("loss_probability")) == [(0.8,)] * 4
 
 
+def test_churn_model_scores_after_the_cleaning_job_in_the_same_session(spark, make_book):
+    renewals = [
+        {"coref": f"{price} {outcome} {n}", "prospectoutcome": outcome, "price": price}
+        for price, usual in (("100", "Lost"), ("6400", "Won"))
+        for outcome in (usual, "Pending")
+        for n in range(10)
+    ]
+    data_dir = make_book(raw_renewals=renewals).data_dir
+    QUERIES["build_clean_layer"](spark, data_dir).collect()
+    rows = queries.churn_model(spark, data_dir).toPandas()
+    assert Counter(rows.data_split) == {"train": 16, "test": 4, "open": 20}
+    cheap = rows.coref.str.startswith("100 ")
+    assert rows.loss_probability[cheap].between(0.75, 1).all()
+    assert rows.loss_probability[~cheap].between(0, 0.25).all()
+
+
 def test_churn_model_scores_every_awkward_row(spark, awkward_dir):
     assert queries.churn_model(spark, awkward_dir).toPandas().loss_probability.between(0, 1).all()
 
