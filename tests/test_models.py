@@ -94,6 +94,16 @@ def test_forecast_counts_the_revenue_won_without_a_key(spark, make_book):
     assert tuples(queries.churn_model(spark, data_dir).select("coref")) == [("a",)]
 
 
+def test_forecast_runs_after_the_cleaning_job_in_the_same_session(spark, make_book):
+    outcomes = {"a": "Won", "b": "Won", "c": "Won", "d": "Lost", "e": "Pending", "f": "Pending"}
+    renewals = [{"coref": c, "prospectoutcome": o, "price": "200"} for c, o in outcomes.items()]
+    data_dir = make_book(raw_renewals=renewals).data_dir
+    QUERIES["build_clean_layer"](spark, data_dir).collect()
+    # The customers are all alike, so each pending one stays with a chance of three in four.
+    forecast = tuples(queries.revenue_forecast(spark, data_dir))
+    assert forecast == [(None, 600, 2, 400, pytest.approx(1.5), 300)]
+
+
 def test_churn_model_tells_all_sectors_and_long_tenures_apart(spark):
     sectors = ["Insulation", "Demolition", *(f"Trade {n}" for n in range(298))]
     customers = [
